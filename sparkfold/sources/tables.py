@@ -108,3 +108,50 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+class SnapshotTable:
+    """A table kept as numbered Parquet snapshots under one folder.
+
+    Plain Parquet cannot rewrite rows in place, so a merge writes the next snapshot from
+    the current one plus the incoming rows and readers always open the newest complete
+    snapshot. A snapshot only becomes current once its write has finished, so a failed
+    merge leaves the previous state readable.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: T.StructType):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.schema = schema
+
+    def _fs(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _versions(self) -> list[int]:
+        fs = self._fs()
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        if not fs.exists(root):
+            return []
+        versions = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            done = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith("v") and name[1:].isdigit() and fs.exists(done):
+                versions.append(int(name[1:]))
+        return sorted(versions)
+
+    def read(self) -> DataFrame:
+        versions = self._versions()
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(
+            f"{self.location}/v{versions[-1]:06d}")
+
+    def commit(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next snapshot and return it read back."""
+        versions = self._versions()
+        target = f"{self.location}/v{(versions[-1] + 1 if versions else 1):06d}"
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .write.mode("errorifexists").parquet(target)
+        return self.spark.read.schema(self.schema).parquet(target)
