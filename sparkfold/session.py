@@ -67,11 +67,13 @@ def run_location(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and return it read back.
 
     Used inside iterative jobs so plans stay small and a lost executor recomputes from
-    the checkpoint rather than from the start.
+    the written stage rather than from the start. One write job per call, unlike an eager
+    RDD checkpoint, which computes its input twice.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    location = f"{shared_dir(df.sparkSession)}/sparkfold/stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
 
