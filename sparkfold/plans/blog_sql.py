@@ -114,3 +114,64 @@ SELECT i.member_id,
   CAST((SELECT count(*) FROM pairs p WHERE p.following_id = i.member_id) AS BIGINT) AS followers,
   CAST((SELECT count(*) FROM pairs p WHERE p.follower_id = i.member_id) AS BIGINT) AS following
 FROM ids i"""
+
+
+def _rule_counts(batch_filter: dict[str, str] | None = None) -> str:
+    """Per-table rule counts of the blog load; ``batch_filter`` limits the counted rows
+    to a batch while keys and references are judged against every row."""
+    where = batch_filter or {}
+
+    def count(table: str, rule: str, condition: str) -> str:
+        scope = f" AND ({where[table]})" if table in where else ""
+        return (f"SELECT '{table}' AS table_name, '{rule}' AS rule, "
+                f"CAST(count(*) FILTER (WHERE ({condition}){scope}) AS BIGINT) AS violations "
+                f"FROM {table} t")
+
+    def pk(table: str, key: str) -> str:
+        return (f"t.{key} IS NULL OR (SELECT count(*) FROM {table} o WHERE o.{key} = t.{key}) > 1")
+
+    def fk(column: str, parent: str, key: str) -> str:
+        return (f"(t.{column} IS NOT NULL AND NOT EXISTS "
+                f"(SELECT 1 FROM {parent} p WHERE p.{key} = t.{column}))")
+
+    def nulls(columns: tuple[str, ...]) -> str:
+        return " OR ".join(f"t.{c} IS NULL" for c in columns)
+
+    flag_ok = ("lower(trim(t.published_flag)) IN ('true', 'false') "
+               "OR regexp_full_match(trim(t.published_flag), '[+-]?[0-9]*')")
+    parts = [
+        count("members", "not_null", nulls(("member_id", "username", "email", "registered_at"))),
+        count("members", "primary_key", pk("members", "member_id")),
+        count("members", "max_length", "coalesce(length(t.username) > 50, false) "
+                                       "OR coalesce(length(t.email) > 50, false)"),
+        count("posts", "not_null", nulls(("post_id", "title", "body", "published_at",
+                                          "published_flag", "member_id"))),
+        count("posts", "primary_key", pk("posts", "post_id")),
+        count("posts", "foreign_key", fk("member_id", "members", "member_id")),
+        count("posts", "flag", f"t.published_flag IS NULL OR NOT ({flag_ok})"),
+        count("posts", "max_length", "coalesce(length(t.title) > 100, false)"),
+        count("follows", "not_null", nulls(("follow_id", "followed_at", "follower_id",
+                                            "following_id"))),
+        count("follows", "primary_key", pk("follows", "follow_id")),
+        count("follows", "foreign_key", fk("follower_id", "members", "member_id") + " OR "
+              + fk("following_id", "members", "member_id")),
+        count("follows", "not_self", "coalesce(t.follower_id = t.following_id, false)"),
+        count("comments", "not_null", nulls(("comment_id", "body", "commented_at", "member_id",
+                                             "post_id"))),
+        count("comments", "primary_key", pk("comments", "comment_id")),
+        count("comments", "foreign_key", fk("member_id", "members", "member_id") + " OR "
+              + fk("post_id", "posts", "post_id")),
+        count("comments", "reply", fk("reply_to_id", "comments", "comment_id")),
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATED_LOAD_SQL = _rule_counts()
+
+_CUTOFF = "TIMESTAMP '2024-01-01 00:00:00'"
+VALIDATED_LOAD_INCREMENT_SQL = _rule_counts({
+    "members": f"t.registered_at IS NULL OR t.registered_at >= {_CUTOFF}",
+    "posts": f"t.published_at IS NULL OR t.published_at >= {_CUTOFF}",
+    "follows": f"t.followed_at IS NULL OR t.followed_at >= {_CUTOFF}",
+    "comments": f"t.commented_at IS NULL OR t.commented_at >= {_CUTOFF}",
+})
