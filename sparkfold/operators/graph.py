@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.session import cut_lineage
+from sparkfold.session import cut_lineage_observed
 
 _OPEN, _DONE, _BROKEN = 0, 1, 2
 
@@ -33,11 +33,11 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         F.when(F.col("ptr").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         F.when(F.col("ptr").isNull(), F.col("node")).alias("root"),
     )
-    state = cut_lineage(state)
-    total = state.count()
-    max_rounds = max(1, math.ceil(math.log2(max(total, 2)))) + 1
+    state, seen = cut_lineage_observed(
+        state, nodes=F.count(F.lit(1)), open=F.count_if(F.col("status") == _OPEN))
+    max_rounds = max(1, math.ceil(math.log2(max(seen["nodes"], 2)))) + 1
     for _ in range(max_rounds):
-        if state.where(F.col("status") == _OPEN).limit(1).count() == 0:
+        if seen["open"] == 0:
             break
         lookup = state.select(
             F.col("node").alias("ptr"), F.col("status").alias("p_status"),
@@ -53,7 +53,8 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             (F.col("dist") + F.coalesce(F.col("p_dist"), F.lit(0))).alias("dist"),
             F.when(F.col("p_status") == _DONE, F.col("p_root")).alias("root"),
         )
-        state = cut_lineage(settled.unionByName(stepped))
+        state, seen = cut_lineage_observed(settled.unionByName(stepped),
+                                           open=F.count_if(F.col("status") == _OPEN))
     return state.select(
         F.col("node").alias(node),
         F.when(F.col("status") == _DONE, F.col("root")).alias("root_id"),

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.expressions import squared_distance
 from sparkfold.operators.relational import top_k_per_group
-from sparkfold.session import cut_lineage
+from sparkfold.session import cut_lineage, cut_lineage_observed
 from sparkfold.sources.tables import union_all
 
 NEIGHBOUR_TYPE = "array<struct<rank:int,train_id:bigint,label:string,score:double>>"
@@ -184,10 +184,14 @@ def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k
     for _ in range(spec.max_rounds if exact else 1):
         if not levels_used:
             break
-        step = cut_lineage(_search_round(state, train, spec, k, levels_used, lows, highs, exact))
+        open_level = F.when(~F.col("_resolved"), F.col("_e"))
+        step, seen = cut_lineage_observed(
+            _search_round(state, train, spec, k, levels_used, lows, highs, exact),
+            low=F.min(open_level), high=F.max(open_level))
         done.append(step.where("_resolved").select(*feats, "neighbours"))
         state = step.where(~F.col("_resolved")).select(*feats, (F.col("_e") + 1).alias("_e"))
-        levels_used = sorted(r[0] for r in state.select("_e").distinct().collect())
+        levels_used = [] if seen["low"] is None else list(range(seen["low"] + 1,
+                                                                seen["high"] + 2))
     if levels_used:
         raise RuntimeError("nearest-neighbour search did not converge")
     return union_all(done)

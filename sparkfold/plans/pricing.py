@@ -14,8 +14,9 @@ the previous year:
 Plan shape (both layouts): the small dimension tables are filtered first (territories by
 country, products joined to subcategories) and are broadcast by Spark's size check; order
 headers are reduced to their latest revision and semi-joined to the kept customers; the
-one large shuffle is order lines by ``order_id``. Re-sent line copies are dropped on
-``(order_id, line_id)`` so the de-duplication reuses that shuffle. The category-year
+large shuffles are order lines by ``line_id`` (re-sent copies are dropped, evenly spread
+even when one order is huge) and, when the headers are too large to broadcast, by
+``order_id`` for the header join, where adaptive execution splits a skewed order. The category-year
 aggregate combines map-side, so everything after it is tiny.
 """
 
@@ -37,7 +38,7 @@ from sparkfold.functions.expressions import (
     year_of,
 )
 from sparkfold.operators.relational import densify_grid, pivot_columns
-from sparkfold.session import table_location
+from sparkfold.session import cut_lineage, table_location
 from sparkfold.sources.tables import latest_per_key, read_table, union_all, write_table
 
 # Country filters of the standard reports: ISO codes on the order layout, country names
@@ -85,10 +86,18 @@ def product_categories(products: DataFrame, subcategories: DataFrame) -> DataFra
             .drop("subcategory_id"))
 
 
-def _dedupe_lines(joined: DataFrame) -> DataFrame:
-    # Copies share line_id and every column, order_id included, so de-duplicating on
-    # (order_id, line_id) is exact and is satisfied by the join's order_id partitioning.
-    return joined.dropDuplicates(["order_id", "line_id"])
+LINE_COLUMNS = ("line_id", "order_id", "product_id", "order_qty", "unit_price",
+                "unit_price_discount")
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per line_id (re-sent copies are identical).
+
+    The de-duplication is keyed by line_id alone, so an order holding a large share of
+    the lines is still spread over every task; keeping only fixed-width columns keeps it
+    a hash aggregate.
+    """
+    return lines.select(*LINE_COLUMNS).dropDuplicates(["line_id"])
 
 
 # ---------------------------------------------------------------------------------------
@@ -114,11 +123,9 @@ def order_line_perimeter(t: SalesTables,
                .join(rates, "currency_rate_id", "left")
                .select("order_id", year_of("order_date").alias("order_year"),
                        F.col("average_rate").alias("currency_rate")))
-    lines = t.order_lines.select("line_id", "order_id", "product_id", "order_qty",
-                                 "unit_price", "unit_price_discount")
-    joined = (lines.join(headers, "order_id")
+    joined = (distinct_lines(t.order_lines).join(headers, "order_id")
               .join(product_categories(t.products, t.product_subcategories), "product_id"))
-    return _dedupe_lines(joined).select(
+    return joined.select(
         "line_id", "order_qty", "unit_price", "unit_price_discount",
         adjusted_price("unit_price", "unit_price_discount",
                        F.coalesce(F.col("currency_rate"), F.lit(1.0)))
@@ -185,9 +192,7 @@ def warehouse_sales_facts(t: SalesTables) -> DataFrame:
     """
     headers = current_headers(t.order_headers).select(
         "order_id", "online_order", "order_date", "currency_code", "territory_id")
-    lines = t.order_lines.select("line_id", "order_id", "product_id", "order_qty",
-                                 "unit_price", "unit_price_discount")
-    joined = _dedupe_lines(lines.join(headers, "order_id"))
+    joined = distinct_lines(t.order_lines).join(headers, "order_id")
     return joined.select(
         "line_id",
         F.when(F.col("online_order"), F.lit("internet")).otherwise(F.lit("reseller"))
@@ -309,9 +314,14 @@ def row_count(rows: DataFrame) -> DataFrame:
 
 def category_year_grid(t: SalesTables,
                        country_names: Sequence[str] = WAREHOUSE_COUNTRY_NAMES) -> DataFrame:
-    """Every observed category name by every observed year, null where nothing sold."""
-    return densify_grid(warehouse_averages(t, country_names), "category_name", "year",
-                        "avg_price")
+    """Every observed category name by every observed year, null where nothing sold.
+
+    The yearly averages are written once to the shared stage folder, so discovering the
+    observed years and filling the grid both read that small table instead of recomputing
+    the sales pipeline.
+    """
+    averages = cut_lineage(warehouse_averages(t, country_names))
+    return densify_grid(averages, "category_name", "year", "avg_price")
 
 
 def category_year_pivot(grid: DataFrame, years: Sequence[int] = PIVOT_YEARS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "sparkfold",
@@ -77,3 +77,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     df.write.mode("errorifexists").parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
+
+
+def cut_lineage_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`cut_lineage`, also returning aggregate ``metrics`` computed by the same write
+    job (for example how many rows are still open), so no second job reads them."""
+    observation = Observation(f"stage_{uuid.uuid4().hex[:8]}")
+    observed = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
+    staged = cut_lineage(observed)
+    return staged, observation.get
