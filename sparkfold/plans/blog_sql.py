@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the blog checks."""
+"""DuckDB statements for the blog checks."""
 
 
 def _nulls(table: str, columns: tuple[str, ...]) -> list[str]:

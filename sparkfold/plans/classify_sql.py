@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the flower classifier: a brute-force scan of every
+"""DuckDB statements for the flower classifier: a brute-force scan of every
 (probe, training row) pair. Fine for checking small tables; the Spark jobs never form
 all pairs."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the price-trend jobs, written independently of the
+"""DuckDB statements for the price-trend jobs, written independently of the
 Spark plans. Each statement reads the raw tables registered as views under their own
 names. The tests run both and compare rows."""
 

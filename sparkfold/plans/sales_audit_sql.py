@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales profiles and audits."""
+"""DuckDB statements for the sales profiles and audits."""
 
 _CURRENT_HEADERS = """
 headers AS (

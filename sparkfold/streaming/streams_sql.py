@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the streaming loaders."""
+"""DuckDB statements for the final state of the streaming loaders."""
 
 from sparkfold.plans.pricing_sql import CATEGORY_YEAR_AVERAGES_SQL, PRICE_RISE_ORDERS_SQL
 

@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_final_state_matches_reference_sql(spark, sf001, job, sql):
+def test_final_state_matches_duckdb(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
