@@ -19,8 +19,9 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     ``nodes`` holds one row per node with its parent (null for a root). Each round, every
     unresolved node jumps to its pointer's pointer, so a chain of length ``d`` resolves in
     about ``log2(d)`` rounds, each one join of the open nodes with the node states. A
-    chain that reaches a missing parent, or that is still open after the pointer distance
-    exceeds the node count (it must loop), gets a null root and depth. Every round is
+    chain that reaches a missing parent, or that leads into a loop, gets a null root and
+    depth; loops are recognised by a round that resolves no node (or, at the latest, by
+    the pointer distance exceeding the node count). Every round is
     checkpointed so the plan stays small and a lost executor recomputes one round only.
 
     Returns (node, root_id, depth).
@@ -36,9 +37,13 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     state, seen = cut_lineage_observed(
         state, nodes=F.count(F.lit(1)), open=F.count_if(F.col("status") == _OPEN))
     max_rounds = max(1, math.ceil(math.log2(max(seen["nodes"], 2)))) + 1
+    previous_open = None
     for _ in range(max_rounds):
-        if seen["open"] == 0:
+        # Every round resolves at least one node of each open chain that ends at a root
+        # or a missing parent; a round that resolves nothing leaves only loops.
+        if seen["open"] == 0 or seen["open"] == previous_open:
             break
+        previous_open = seen["open"]
         lookup = state.select(
             F.col("node").alias("ptr"), F.col("status").alias("p_status"),
             F.col("ptr").alias("p_ptr"), F.col("dist").alias("p_dist"),

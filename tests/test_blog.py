@@ -118,3 +118,13 @@ def test_follow_counts_ignore_self_and_repeats(spark):
     got = {r.member_id: (r.followers, r.following)
            for r in B.member_follow_counts(members, follows).collect()}
     assert got == {1: (3, 0), 2: (0, 1), 3: (0, 1)}
+
+
+def test_long_chain_resolves_fully(spark):
+    rows = [(1, "a", T0, 1, 1, None)] + [(i, "r", T0, 1, 1, i - 1) for i in range(2, 61)]
+    rows += [(100, "x", T0, 1, 1, 101), (101, "y", T0, 1, 1, 100), (102, "z", T0, 1, 1, 58)]
+    comments = spark.createDataFrame(rows, schema_of("comments"))
+    got = {r.comment_id: (r.root_id, r.depth) for r in B.thread_roots(comments).collect()}
+    assert all(got[i] == (1, i - 1) for i in range(1, 61))
+    assert got[100] == (None, None) and got[101] == (None, None)
+    assert got[102] == (1, 58)
