@@ -9,6 +9,7 @@ every count is zero.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,7 @@ from sparkfold.operators.quality import (
 )
 from sparkfold.session import run_location
 from sparkfold.sources.schemas import schema_of
-from sparkfold.sources.tables import append_rows, read_table, read_written, union_all
+from sparkfold.sources.tables import read_table, read_written, union_all
 
 BLOG_TABLES = ("members", "posts", "follows", "comments")
 
@@ -268,25 +269,47 @@ def _stored_form(name: str, df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BlogStore:
-    """Stored blog tables as Parquet folders under one root."""
+    """Stored blog tables as Parquet folders under one root.
+
+    Each load writes its rows under ``<table>/load_id=<id>`` for every table and then
+    publishes the load with one marker file, ``_loads/<id>``. Readers only see published
+    loads, so a load that stops half way (for example, the application is lost between
+    two tables) leaves the stored tables as they were.
+    """
     spark: SparkSession
     root: str
 
     def location(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.location(name))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+    def _fs_path(self, location: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def stored(self, name: str) -> DataFrame:
-        if not self._exists(name):
-            return self.spark.createDataFrame([], STORED_SCHEMAS[name])
-        return read_written(self.spark, self.location(name), STORED_SCHEMAS[name])
+    def published(self) -> list[str]:
+        fs, path = self._fs_path(self.location("_loads"))
+        if not fs.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in fs.listStatus(path))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        append_rows(_stored_form(name, rows), self.location(name))
+    def stored(self, name: str) -> DataFrame:
+        loads = self.published()
+        schema = STORED_SCHEMAS[name]
+        if not loads:
+            return self.spark.createDataFrame([], schema)
+        with_load = T.StructType(schema.fields + [T.StructField("load_id", T.StringType())])
+        rows = read_written(self.spark, self.location(name), with_load)
+        return rows.where(F.col("load_id").isin(loads)).drop("load_id")
+
+    def load(self, tables: "BlogTables") -> str:
+        """Write all four tables of one load, then publish it; returns the load id."""
+        load_id = uuid.uuid4().hex
+        for name in BLOG_TABLES:
+            _stored_form(name, tables.get(name)).write.mode("overwrite").parquet(
+                f"{self.location(name)}/load_id={load_id}")
+        fs, marker = self._fs_path(f"{self.location('_loads')}/{load_id}")
+        fs.create(marker, False).close()
+        return load_id
 
 
 def _as_context(store: BlogStore, batch: BlogTables) -> BlogTables:
@@ -314,8 +337,7 @@ def validated_load(store: BlogStore, batch: BlogTables) -> DataFrame:
     summary = store.spark.createDataFrame(
         summary_rows, "table_name string, rule string, violations bigint")
     if all(row["violations"] == 0 for row in summary_rows):
-        for name in BLOG_TABLES:
-            store.append(name, batch.get(name))
+        store.load(batch)
     return summary
 
 

@@ -128,3 +128,14 @@ def test_long_chain_resolves_fully(spark):
     assert all(got[i] == (1, i - 1) for i in range(1, 61))
     assert got[100] == (None, None) and got[101] == (None, None)
     assert got[102] == (1, 58)
+
+
+def test_unpublished_load_stays_invisible(spark, scratch):
+    store = B.BlogStore(spark, f"{scratch}/blog-partial")
+    rows = _tables(spark, members=[(1, "ann", "a@example.com", T0)])
+    # A load whose rows were written but never published, as after a crash mid-load.
+    B._stored_form("members", rows.members).write.parquet(
+        f"{store.location('members')}/load_id=unfinished")
+    assert store.stored("members").count() == 0
+    store.load(rows)
+    assert store.stored("members").count() == 1
