@@ -180,6 +180,33 @@ def category_price_changes(t: SalesTables,
     return price_changes(averages, ["category_id", "category_name"], series=["category_id"])
 
 
+def category_revenue_shares(perimeter: DataFrame) -> DataFrame:
+    """Adjusted revenue per category-year and its share of that year's revenue.
+
+    revenue = sum(unit_price_adjusted * order_qty) over the category's lines of the year;
+    share = revenue / the year's revenue over all categories (null when that is zero, and
+    for lines without a year).
+    Both aggregates combine map-side; the per-year totals are a few rows joined back.
+    Columns: category_id, category_name, year, revenue, year_revenue, share.
+    """
+    revenue = (perimeter.groupBy("category_id", "category_name",
+                                 F.col("order_year").alias("year"))
+               .agg(F.sum(F.col("unit_price_adjusted") * F.col("order_qty")).alias("revenue")))
+    totals = revenue.where(F.col("year").isNotNull()).groupBy("year").agg(
+        F.sum("revenue").alias("year_revenue"))
+    return revenue.join(totals, "year", "left").select(
+        "category_id", "category_name", "year", "revenue", "year_revenue",
+        F.when(F.col("year_revenue") != 0, F.col("revenue") / F.col("year_revenue"))
+        .alias("share"))
+
+
+def category_share_of_revenue(t: SalesTables,
+                              countries: Sequence[str] = ORDER_COUNTRY_CODES) -> DataFrame:
+    """Each category's share of adjusted revenue per year (order layout), the volume
+    view that goes with the average-price rises."""
+    return category_revenue_shares(order_line_perimeter(t, countries))
+
+
 # ---------------------------------------------------------------------------------------
 # Warehouse layout
 
@@ -377,6 +404,10 @@ def price_rise_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_rise_orders(SalesTables.read(spark, folder), calendar=True)
 
 
+def category_share_of_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    return category_share_of_revenue(SalesTables.read(spark, folder))
+
+
 def category_price_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return category_price_changes(SalesTables.read(spark, folder))
 

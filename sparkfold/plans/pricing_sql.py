@@ -67,6 +67,18 @@ SELECT * FROM changes"""
 PRICE_RISE_ORDERS_SQL = "WITH " + _ORDER_CHANGES + """
 SELECT * FROM changes WHERE change > 0.2"""
 
+CATEGORY_SHARE_OF_REVENUE_SQL = "WITH " + _ORDER_PERIMETER + """,
+revenue AS (
+  SELECT category_id, category_name, order_year AS year,
+         sum(unit_price_adjusted * order_qty) AS revenue
+  FROM perimeter GROUP BY category_id, category_name, order_year
+)
+SELECT r.category_id, r.category_name, r.year, r.revenue, y.year_revenue,
+       CASE WHEN y.year_revenue <> 0 THEN r.revenue / y.year_revenue END AS share
+FROM revenue r
+LEFT JOIN (SELECT year, sum(revenue) AS year_revenue FROM revenue GROUP BY year) y
+  ON r.year = y.year"""
+
 PRICE_RISE_CALENDAR_SQL = "WITH " + _ORDER_PERIMETER + """,
 calendar AS (
   SELECT a.category_id, a.category_name, a.year, a.avg_price, b.avg_price AS previous_avg_price,

@@ -130,6 +130,23 @@ def category_namesakes(subcategories: DataFrame) -> DataFrame:
             .where(F.col("ids") >= 2))
 
 
+def revision_status_changes(headers: DataFrame) -> DataFrame:
+    """Orders whose current (highest) revision carries another status than their first
+    (lowest) revision, counted per (first_status, current_status) pair.
+
+    Each order's first and last status come from one grouping by order_id with
+    min/max over (revision, status) structs, which combine map-side, so an order with a
+    very large number of stored revisions costs one row per partition. Rows without an
+    order_id or a revision cannot be placed in an order's history and are left out.
+    """
+    history = headers.where(F.col("order_id").isNotNull() & F.col("revision").isNotNull())
+    ends = history.groupBy("order_id").agg(
+        F.min(F.struct("revision", "status")).getField("status").alias("first_status"),
+        F.max(F.struct("revision", "status")).getField("status").alias("current_status"))
+    changed = ends.where(~F.col("first_status").eqNullSafe(F.col("current_status")))
+    return value_counts(changed, ["first_status", "current_status"], "orders")
+
+
 def merge_latest_revision(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Current-state orders: per order_id the row of highest revision among both inputs.
 
@@ -190,6 +207,10 @@ def category_namesakes_job(spark: SparkSession, folder: str) -> DataFrame:
     return category_namesakes(read_table(spark, folder, "product_subcategories"))
 
 
+def order_revision_status_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return revision_status_changes(read_table(spark, folder, "order_headers"))
+
+
 def order_header_upsert_job(spark: SparkSession, folder: str,
                             location: str | None = None) -> DataFrame:
     """Merge all stored header rows into a current-state table that starts empty."""

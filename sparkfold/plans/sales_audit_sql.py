@@ -106,3 +106,22 @@ GROUP BY category_name HAVING count(DISTINCT category_id) >= 2"""
 ORDER_HEADER_UPSERT_SQL = """
 SELECT * FROM order_headers WHERE order_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC NULLS LAST) = 1"""
+
+ORDER_REVISION_STATUS_CHANGES_SQL = """
+WITH ranked AS (
+  SELECT order_id, status,
+         row_number() OVER (PARTITION BY order_id ORDER BY revision, status NULLS FIRST) AS up,
+         row_number() OVER (PARTITION BY order_id ORDER BY revision DESC, status DESC NULLS LAST)
+           AS down
+  FROM order_headers WHERE order_id IS NOT NULL AND revision IS NOT NULL
+),
+ends AS (
+  SELECT order_id,
+         max(CASE WHEN up = 1 THEN status END) AS first_status,
+         max(CASE WHEN down = 1 THEN status END) AS current_status
+  FROM ranked GROUP BY order_id
+)
+SELECT CAST(first_status AS INTEGER) AS first_status,
+       CAST(current_status AS INTEGER) AS current_status, CAST(count(*) AS BIGINT) AS orders
+FROM ends WHERE first_status IS DISTINCT FROM current_status
+GROUP BY first_status, current_status"""

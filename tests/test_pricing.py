@@ -25,6 +25,7 @@ CASES = [
     (P.category_year_pivot_job, Q.CATEGORY_YEAR_PIVOT_SQL),
     (P.validate_territory_job, Q.VALIDATE_TERRITORY_SQL),
     (P.join_count_audit_job, Q.JOIN_COUNT_AUDIT_SQL),
+    (P.category_share_of_revenue_job, Q.CATEGORY_SHARE_OF_REVENUE_SQL),
 ]
 
 
@@ -82,3 +83,15 @@ def test_channels_are_disjoint_and_complete(spark, sf001):
     facts = P.warehouse_sales_facts_job(spark, sf001)
     assert facts.select("line_id").distinct().count() == facts.count()
     assert set(r[0] for r in facts.select("channel").distinct().collect()) <= {"internet", "reseller"}
+
+
+def test_revenue_shares_of_a_year_add_up_to_one(spark, sf001):
+    shares = P.category_share_of_revenue_job(spark, sf001)
+    sums = shares.where(F.col("year").isNotNull()).groupBy("year").agg(
+        F.sum("share").alias("total")).collect()
+    assert sums and all(abs(r.total - 1.0) < 1e-9 for r in sums)
+
+
+def test_revenue_shares_on_odd_rows(spark, odd_dir):
+    assert_same_rows(P.category_share_of_revenue_job(spark, odd_dir), odd_dir,
+                     Q.CATEGORY_SHARE_OF_REVENUE_SQL)

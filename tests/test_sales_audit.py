@@ -21,6 +21,7 @@ CASES = [
     (A.sale_territory_mismatch_job, Q.SALE_TERRITORY_MISMATCH_SQL),
     (A.category_namesakes_job, Q.CATEGORY_NAMESAKES_SQL),
     (A.order_header_upsert_job, Q.ORDER_HEADER_UPSERT_SQL),
+    (A.order_revision_status_changes_job, Q.ORDER_REVISION_STATUS_CHANGES_SQL),
 ]
 
 
@@ -54,3 +55,25 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001, scratch):
     again = A.upsert_order_headers(spark, location, headers)
     assert_frames_equal(once, again)
     assert once.count() == headers.select("order_id").distinct().count()
+
+
+def test_status_changes_compare_first_and_current_revision(spark):
+    from sparkfold.sources.schemas import schema_of
+    fields = schema_of("order_headers").fieldNames()
+
+    def header(order_id, revision, status):
+        row = dict.fromkeys(fields)
+        row.update(order_id=order_id, revision=revision, status=status)
+        return tuple(row[f] for f in fields)
+
+    # Made-up revisions: order 1 goes 1 -> 5 through 3, order 2 returns to its first
+    # status, order 3 has a re-sent copy and one revision, order 4 lacks a revision
+    # number on its later row, and a row without an order is ignored.
+    rows = [header(1, 1, 1), header(1, 2, 3), header(1, 3, 5),
+            header(2, 1, 1), header(2, 2, 6), header(2, 3, 1),
+            header(3, 1, 2), header(3, 1, 2),
+            header(4, 1, 1), header(4, None, 6),
+            header(None, 1, 4), header(5, 7, 2), header(5, 2, 6)]
+    headers = spark.createDataFrame(rows, schema_of("order_headers"))
+    got = sorted(tuple(r) for r in A.revision_status_changes(headers).collect())
+    assert got == [(1, 5, 1), (6, 2, 1)]
