@@ -75,8 +75,9 @@ def _offset(index: Column, axis: int) -> Column:
     return (F.floor(index / F.lit(3 ** axis)) % 3 - 1).cast("long")
 
 
-def _level_range(levels: list[int]) -> Column:
-    return F.explode(F.sequence(F.lit(min(levels)), F.lit(max(levels))))
+def _each_level(levels: list[int]) -> Column:
+    """One row per listed level (a short list: at most the ladder length)."""
+    return F.explode(F.array(*[F.lit(int(e)) for e in sorted(set(levels))]))
 
 
 def reduce_locations(train: DataFrame, spec: SearchSpec, keep: int) -> DataFrame:
@@ -97,7 +98,7 @@ def _bounds(train: DataFrame, spec: SearchSpec) -> tuple[list[float], list[float
 
 def _pyramid(train: DataFrame, spec: SearchSpec, levels: list[int]) -> DataFrame:
     """Training points per cube at each pyramid level: (_e, _c0.., _count)."""
-    exploded = train.select(*spec.features, _level_range(levels).alias("_e"))
+    exploded = train.select(*spec.features, _each_level(levels).alias("_e"))
     cells = exploded.select("_e", *_cells(spec, F.col("_e")))
     return cells.groupBy(*cells.columns).agg(F.count(F.lit(1)).alias("_count"))
 
@@ -106,7 +107,7 @@ def _start_levels(probes: DataFrame, pyramid: DataFrame, spec: SearchSpec, level
                   top: int) -> DataFrame:
     """Finest level whose own cube around the probe holds at least k training points."""
     feats = list(spec.features)
-    exploded = probes.select(*feats, _level_range(levels).alias("_e"))
+    exploded = probes.select(*feats, _each_level(levels).alias("_e"))
     cells = exploded.select(*feats, "_e", *_cells(spec, F.col("_e")))
     dense = pyramid.where(F.col("_count") >= spec.k).drop("_count")
     joined = cells.join(dense, ["_e"] + [f"_c{i}" for i in range(len(feats))])
@@ -130,7 +131,7 @@ def _search_round(open_probes: DataFrame, train: DataFrame, spec: SearchSpec, k:
                                 *_cells(spec, F.col("_e")), _block_index(dims).alias("_off"))
     blocks = blocks.select(*probe_cols, "_e", *[(F.col(c) + _offset(F.col("_off"), i)).alias(c)
                                                 for i, c in enumerate(cube)])
-    train_cells = (train.select("train_id", "label", *feats, _level_range(levels_used).alias("_e"))
+    train_cells = (train.select("train_id", "label", *feats, _each_level(levels_used).alias("_e"))
                    .select("train_id", "label", *feats, "_e", *_cells(spec, F.col("_e"))))
     pairs = blocks.join(train_cells, ["_e"] + cube)
     scored = pairs.select(*probe_cols, "_e", "train_id", "label",
@@ -175,11 +176,16 @@ def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k
     spread = max(max(h - lo for lo, h in zip(lows, highs)), 1e-9)
     top = math.ceil(math.log2(spread)) + 1
     levels = list(range(top - spec.levels + 1, top + 1))
-    # The first round chooses each location's level and searches it in the same job, so
-    # its training side carries every pyramid level; later rounds carry only the levels
-    # still in use.
-    state = _start_levels(locations, _pyramid(train, spec, levels), spec, levels, top)
-    levels_used = levels
+    # Start levels are written first, observing the set of levels in use, so every
+    # round's training side is copied only to the levels its open probes sit at (not to
+    # all pyramid levels, which would multiply the largest shuffle by the ladder length).
+    state, seen = cut_lineage_observed(
+        _start_levels(locations, _pyramid(train, spec, levels), spec, levels, top),
+        levels=F.collect_set("_e"))
+    levels_used = list(seen["levels"] or [])
+    if not levels_used:
+        return locations.select(*feats).withColumn("neighbours",
+                                                   F.array().cast(NEIGHBOUR_TYPE))
     done = []
     for _ in range(spec.max_rounds if exact else 1):
         if not levels_used:
@@ -187,11 +193,10 @@ def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k
         open_level = F.when(~F.col("_resolved"), F.col("_e"))
         step, seen = cut_lineage_observed(
             _search_round(state, train, spec, k, levels_used, lows, highs, exact),
-            low=F.min(open_level), high=F.max(open_level))
+            levels=F.collect_set(open_level))
         done.append(step.where("_resolved").select(*feats, "neighbours"))
         state = step.where(~F.col("_resolved")).select(*feats, (F.col("_e") + 1).alias("_e"))
-        levels_used = [] if seen["low"] is None else list(range(seen["low"] + 1,
-                                                                seen["high"] + 2))
+        levels_used = [e + 1 for e in (seen["levels"] or [])]
     if levels_used:
         raise RuntimeError("nearest-neighbour search did not converge")
     return union_all(done)
