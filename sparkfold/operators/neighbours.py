@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.expressions import squared_distance
 from sparkfold.operators.relational import top_k_per_group
-from sparkfold.session import cut_lineage, cut_lineage_observed
+from sparkfold.session import cut_lineage_observed
 from sparkfold.sources.tables import union_all
 
 NEIGHBOUR_TYPE = "array<struct<rank:int,train_id:bigint,label:string,score:double>>"
@@ -86,14 +86,24 @@ def reduce_locations(train: DataFrame, spec: SearchSpec, keep: int) -> DataFrame
         .drop("_loc_rank")
 
 
+def _bound_metrics(spec: SearchSpec) -> dict[str, Column]:
+    """Per-feature minimum and maximum, as aggregate expressions."""
+    metrics = {}
+    for i, f in enumerate(spec.features):
+        metrics[f"min{i}"] = F.min(f)
+        metrics[f"max{i}"] = F.max(f)
+    return metrics
+
+
+def _bounds_of(seen: dict, spec: SearchSpec) -> tuple[list[float], list[float]]:
+    dims = range(len(spec.features))
+    return [seen[f"min{i}"] for i in dims], [seen[f"max{i}"] for i in dims]
+
+
 def _bounds(train: DataFrame, spec: SearchSpec) -> tuple[list[float], list[float]]:
-    aggs = []
-    for f in spec.features:
-        aggs += [F.min(f).alias(f"min_{f}"), F.max(f).alias(f"max_{f}")]
-    row = train.agg(*aggs).first()
-    lows = [row[f"min_{f}"] for f in spec.features]
-    highs = [row[f"max_{f}"] for f in spec.features]
-    return lows, highs
+    """Bounding box of the training points (one aggregate row)."""
+    row = train.agg(*[c.alias(n) for n, c in _bound_metrics(spec).items()]).first()
+    return _bounds_of(row.asDict(), spec)
 
 
 def _pyramid(train: DataFrame, spec: SearchSpec, levels: list[int]) -> DataFrame:
@@ -162,7 +172,8 @@ def _search_round(open_probes: DataFrame, train: DataFrame, spec: SearchSpec, k:
 
 
 def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k: int,
-                     exact: bool = True) -> DataFrame:
+                     exact: bool = True,
+                     bounds: tuple[list[float], list[float]] | None = None) -> DataFrame:
     """Neighbours of each distinct probe location.
 
     ``train``: (train_id, label, *features) without null features. ``locations``: distinct
@@ -170,7 +181,7 @@ def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k
     of at most ``k`` (rank, train_id, label, score).
     """
     feats = list(spec.features)
-    lows, highs = _bounds(train, spec)
+    lows, highs = bounds if bounds is not None else _bounds(train, spec)
     if any(v is None for v in lows):
         return locations.select(*feats).withColumn("neighbours", F.array().cast(NEIGHBOUR_TYPE))
     spread = max(max(h - lo for lo, h in zip(lows, highs)), 1e-9)
@@ -217,8 +228,11 @@ def nearest_neighbours(train: DataFrame, probes: DataFrame, spec: SearchSpec,
     train = train.select("train_id", "label", *feats).where(has_all)
     probes = probes.select("probe_id", *feats).where(has_all)
     search_k = spec.k + 1 if exclude_self else spec.k
-    reduced = cut_lineage(reduce_locations(train, spec, search_k))
-    found = search_locations(reduced, probes.select(*feats).distinct(), spec, search_k, exact)
+    # The bounding box is observed while the reduced training rows are written.
+    reduced, seen = cut_lineage_observed(reduce_locations(train, spec, search_k),
+                                         **_bound_metrics(spec))
+    found = search_locations(reduced, probes.select(*feats).distinct(), spec, search_k, exact,
+                             _bounds_of(seen, spec))
     per_probe = probes.join(found, feats).select("probe_id", "neighbours")
     if not exclude_self:
         return per_probe
