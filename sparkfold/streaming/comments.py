@@ -18,18 +18,21 @@ from pyspark.sql import types as T
 from sparkfold.session import run_location
 from sparkfold.sources.schemas import schema_of
 from sparkfold.sources.tables import read_table
-from sparkfold.streaming.common import read_batches, read_stream, run_to_end, write_batch
+from sparkfold.streaming.common import (
+    flag_known,
+    read_batches,
+    read_stream,
+    run_to_end,
+    write_batch,
+)
 
 COLUMNS = [f.name for f in schema_of("comments").fields]
 UNRESOLVED_REPLY = "reply_to_id matches no comment"
 
 
 def _reason(batch: DataFrame, members: DataFrame, posts: DataFrame) -> DataFrame:
-    known_members = members.select("member_id").where(F.col("member_id").isNotNull()) \
-        .distinct().withColumn("_member", F.lit(True))
-    known_posts = posts.select("post_id").where(F.col("post_id").isNotNull()).distinct() \
-        .withColumn("_post", F.lit(True))
-    checked = batch.join(known_members, "member_id", "left").join(known_posts, "post_id", "left")
+    checked = flag_known(batch, "member_id", members, "member_id", "_member")
+    checked = flag_known(checked, "post_id", posts, "post_id", "_post")
     reason = F.lit(None).cast("string")
     for column in ("post_id", "member_id", "commented_at", "body"):
         reason = F.when(F.col(column).isNull(), F.lit(f"null {column}")).otherwise(reason)
@@ -49,12 +52,13 @@ class CommentTables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, before: int | None = None) -> DataFrame:
+        """Rows of table ``name``; with ``before``, only those of earlier micro-batches."""
         schemas = {"loaded": schema_of("comments"), "pending": schema_of("comments"),
                    "seen": T.StructType([T.StructField("comment_id", T.LongType(), True)]),
                    "rejected": T.StructType(schema_of("comments").fields + [
                        T.StructField("reason", T.StringType(), True)])}
-        return read_batches(self.spark, self.path(name), schemas[name])
+        return read_batches(self.spark, self.path(name), schemas[name], before)
 
     def loaded(self) -> DataFrame:
         return self.read("loaded")
@@ -76,15 +80,18 @@ def load_comments(spark: SparkSession, source: str, members: DataFrame, posts: D
     def load(batch: DataFrame, batch_id: int) -> None:
         checked = _reason(batch, members, posts).persist()
         ids = batch.select("comment_id").where(F.col("comment_id").isNotNull()).distinct()
-        seen_before = tables.read("seen")
-        seen = seen_before.unionByName(ids).distinct().withColumn("_seen", F.lit(True))
-        loaded_ids = tables.read("loaded").select("comment_id")
+        # State is read from earlier batches only, so a replay of this batch (after a
+        # failure between its writes and the commit) repeats the same decisions.
+        seen = tables.read("seen", batch_id).unionByName(ids)
+        loaded = tables.read("loaded", batch_id)
         fresh = checked.where(F.col("reason").isNull()).drop("reason")
-        waiting = tables.read("pending").join(loaded_ids, "comment_id", "left_anti")
-        candidates = fresh.unionByName(waiting).dropDuplicates(["comment_id"]) \
-            .join(loaded_ids, "comment_id", "left_anti")
-        judged = candidates.join(
-            seen.select(F.col("comment_id").alias("reply_to_id"), "_seen"), "reply_to_id", "left")
+        waiting = (flag_known(tables.read("pending", batch_id), "comment_id", loaded,
+                              "comment_id", "_loaded")
+                   .where(F.col("_loaded").isNull()).drop("_loaded"))
+        candidates = flag_known(fresh.unionByName(waiting).dropDuplicates(["comment_id"]),
+                                "comment_id", loaded, "comment_id", "_loaded") \
+            .where(F.col("_loaded").isNull()).drop("_loaded")
+        judged = flag_known(candidates, "reply_to_id", seen, "comment_id", "_seen")
         ready = F.col("reply_to_id").isNull() | F.col("_seen").isNotNull()
         judged = judged.persist()
         write_batch(judged.where(ready).select(*COLUMNS), tables.path("loaded"), batch_id)

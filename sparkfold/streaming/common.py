@@ -4,6 +4,7 @@ idempotent writes and reading the batch-partitioned tables back."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,12 +48,20 @@ def write_batch(df: DataFrame, location: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """All rows written by :func:`write_batch`, without the batch column."""
+def read_batches(spark: SparkSession, location: str, schema: T.StructType,
+                 before: int | None = None) -> DataFrame:
+    """Rows written by :func:`write_batch`, without the batch column.
+
+    ``before`` keeps only batches with a smaller id (a pruned partition filter), so a
+    micro-batch that reads state written by earlier batches never sees its own output,
+    and a replayed batch computes exactly what its first attempt did.
+    """
     if not exists(spark, location):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(T.StructType(schema.fields + [
         T.StructField("batch_id", T.LongType(), True)])).parquet(location)
+    if before is not None:
+        df = df.where(F.col("batch_id") < F.lit(before))
     return df.select(*[f.name for f in schema.fields])
 
 
@@ -62,3 +71,20 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream {query.name} failed: {error}")
+
+
+def flag_known(batch: DataFrame, column: str, stored: DataFrame, key: str,
+               flag: str) -> DataFrame:
+    """Add boolean ``flag`` to ``batch``: its ``column`` value occurs as ``stored[key]``
+    (null when it does not, or when the value is null).
+
+    Only the batch's distinct values are looked up: they are semi-joined against the
+    stored table, so Spark can broadcast the (small) values and stream the stored rows
+    through once, instead of de-duplicating or shuffling the whole stored table in every
+    micro-batch.
+    """
+    wanted = batch.select(column).where(F.col(column).isNotNull()).distinct()
+    found = (stored.select(F.col(key).alias(column))
+             .join(wanted, column, "left_semi").distinct()
+             .withColumn(flag, F.lit(True)))
+    return batch.join(found, column, "left")

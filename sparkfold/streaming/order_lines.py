@@ -28,7 +28,13 @@ from sparkfold.plans.pricing import (
 from sparkfold.session import run_location
 from sparkfold.sources.schemas import schema_of
 from sparkfold.sources.tables import SnapshotTable, read_table
-from sparkfold.streaming.common import read_batches, read_stream, run_to_end, write_batch
+from sparkfold.streaming.common import (
+    flag_known,
+    read_batches,
+    read_stream,
+    run_to_end,
+    write_batch,
+)
 
 QUARANTINE_SCHEMA = "line_id bigint, order_id bigint, line_number int, product_id bigint, " \
     "order_qty int, unit_price double, unit_price_discount double, " \
@@ -37,12 +43,8 @@ QUARANTINE_SCHEMA = "line_id bigint, order_id bigint, line_number int, product_i
 
 def _rejection(orders: DataFrame, products: DataFrame, batch: DataFrame) -> DataFrame:
     """Add ``reason``: null for a clean line, else why it is quarantined."""
-    known_orders = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct() \
-        .withColumn("_order_known", F.lit(True))
-    known_products = products.select("product_id").where(F.col("product_id").isNotNull()) \
-        .distinct().withColumn("_product_known", F.lit(True))
-    checked = (batch.join(known_orders, "order_id", "left")
-               .join(known_products, "product_id", "left"))
+    checked = flag_known(batch, "order_id", orders, "order_id", "_order_known")
+    checked = flag_known(checked, "product_id", products, "product_id", "_product_known")
     reason = (F.when(F.col("order_id").isNull(), F.lit("null order_id"))
               .when(F.col("_order_known").isNull(), F.lit("unknown order_id"))
               .when(F.col("product_id").isNull(), F.lit("null product_id"))

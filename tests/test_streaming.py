@@ -94,3 +94,18 @@ def test_replies_wait_for_a_later_parent(spark, sf001, scratch):
     assert_same_rows(tables.loaded(), sf001, Q.COMMENTS_STREAM_LOAD_SQL)
     comments = read_table(spark, sf001, "comments")
     assert tables.loaded().count() + tables.quarantine().count() == comments.count()
+
+    # Forget the last batch's commit, as if the application died after writing its
+    # output: the restart replays that batch, which must leave every table as it was.
+    before = (tables.loaded(), tables.quarantine())
+    before = tuple(df.toPandas() for df in before)
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    SC.load_comments(spark, incoming, members, posts, tables, f"{root}/checkpoint")
+    assert os.path.exists(os.path.join(commits, str(last)))
+    assert_same_rows(tables.loaded(), sf001, Q.COMMENTS_STREAM_LOAD_SQL)
+    assert len(tables.loaded().toPandas()) == len(before[0])
+    assert len(tables.quarantine().toPandas()) == len(before[1])
