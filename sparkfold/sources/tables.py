@@ -128,7 +128,8 @@ class SnapshotTable:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _versions(self) -> list[int]:
+    def _versions(self, complete: bool = True) -> list[int]:
+        """Snapshot numbers present; with ``complete`` only those whose write finished."""
         fs = self._fs()
         root = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
         if not fs.exists(root):
@@ -137,7 +138,8 @@ class SnapshotTable:
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             done = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(done):
+            if name.startswith("v") and name[1:].isdigit() and (not complete
+                                                                or fs.exists(done)):
                 versions.append(int(name[1:]))
         return sorted(versions)
 
@@ -149,8 +151,12 @@ class SnapshotTable:
             f"{self.location}/v{versions[-1]:06d}")
 
     def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next snapshot and return it read back."""
-        versions = self._versions()
+        """Write ``df`` as the next snapshot and return it read back.
+
+        The number follows every snapshot folder present, finished or not, so a retry
+        after a write that died half way never collides with the unfinished folder.
+        """
+        versions = self._versions(complete=False)
         target = f"{self.location}/v{(versions[-1] + 1 if versions else 1):06d}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
             .write.mode("errorifexists").parquet(target)
