@@ -170,6 +170,24 @@ def thread_roots(comments: DataFrame) -> DataFrame:
     return resolve_roots(nodes, "comment_id", "reply_to_id")
 
 
+def thread_sizes(comments: DataFrame) -> DataFrame:
+    """Size and depth of every thread: (root_id, post_id, comments, max_depth).
+
+    One row per top-level comment (null reply_to_id); ``comments`` counts the comments
+    whose reply chain ends there, the top-level one included, and ``max_depth`` is the
+    deepest reply. Comments on broken or looping chains belong to no thread. The count
+    per root combines map-side, so one very large thread costs one row per partition.
+    """
+    resolved = thread_roots(comments).where(F.col("root_id").isNotNull())
+    sizes = resolved.groupBy("root_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("comments"),
+        F.max("depth").cast("int").alias("max_depth"))
+    posts = (comments.select(F.col("comment_id").alias("root_id"), "post_id")
+             .where(F.col("root_id").isNotNull()).dropDuplicates(["root_id"]))
+    return sizes.join(posts, "root_id", "left").select("root_id", "post_id", "comments",
+                                                       "max_depth")
+
+
 def member_follow_counts(members: DataFrame, follows: DataFrame) -> DataFrame:
     """Distinct followers and followed accounts per member: (member_id, followers, following)."""
     ids = members.select("member_id").where(F.col("member_id").isNotNull()).distinct()
@@ -385,6 +403,10 @@ def comment_thread_roots_job(spark: SparkSession, folder: str) -> DataFrame:
     return thread_roots(read_table(spark, folder, "comments"))
 
 
+def comment_thread_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return thread_sizes(read_table(spark, folder, "comments"))
+
+
 def member_follow_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return member_follow_counts(read_table(spark, folder, "members"),
                                 read_table(spark, folder, "follows"))

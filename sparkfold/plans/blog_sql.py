@@ -104,6 +104,22 @@ SELECT n.comment_id,
 FROM nodes n LEFT JOIN walk w ON w.comment_id = n.comment_id
 GROUP BY n.comment_id"""
 
+COMMENT_THREAD_SIZES_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT DISTINCT ON (comment_id) comment_id, reply_to_id, post_id FROM comments
+  WHERE comment_id IS NOT NULL
+),
+down(root_id, comment_id, depth) AS (
+  SELECT comment_id, comment_id, 0 FROM nodes WHERE reply_to_id IS NULL
+  UNION ALL
+  SELECT d.root_id, n.comment_id, d.depth + 1
+  FROM down d JOIN nodes n ON n.reply_to_id = d.comment_id
+)
+SELECT d.root_id, r.post_id, CAST(count(*) AS BIGINT) AS comments,
+       CAST(max(d.depth) AS INTEGER) AS max_depth
+FROM down d JOIN nodes r ON r.comment_id = d.root_id
+GROUP BY d.root_id, r.post_id"""
+
 MEMBER_FOLLOW_COUNTS_SQL = """
 WITH ids AS (SELECT DISTINCT member_id FROM members WHERE member_id IS NOT NULL),
 pairs AS (

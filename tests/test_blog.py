@@ -24,6 +24,7 @@ CASES = [
     (B.filter_unicode_eq_job, Q.FILTER_UNICODE_EQ_SQL),
     (B.comment_thread_roots_job, Q.COMMENT_THREAD_ROOTS_SQL),
     (B.member_follow_counts_job, Q.MEMBER_FOLLOW_COUNTS_SQL),
+    (B.comment_thread_sizes_job, Q.COMMENT_THREAD_SIZES_SQL),
 ]
 
 
@@ -109,6 +110,15 @@ def test_thread_roots_handle_missing_parents_and_cycles(spark):
     assert got[6] == (None, None) and got[8] == (None, None)
 
 
+def test_thread_sizes_count_resolved_comments_only(spark):
+    comments = spark.createDataFrame(
+        [(1, "a", T0, 1, 10, None), (2, "b", T0, 1, 10, 1), (3, "c", T0, 1, 10, 2),
+         (9, "i", T0, 1, 10, 1), (4, "d", T0, 1, 11, 77), (6, "f", T0, 1, 12, 7),
+         (7, "g", T0, 1, 12, 6), (5, "e", T0, 1, 13, None)], schema_of("comments"))
+    got = sorted(tuple(r) for r in B.thread_sizes(comments).collect())
+    assert got == [(1, 10, 4, 2), (5, 13, 1, 0)]
+
+
 def test_follow_counts_ignore_self_and_repeats(spark):
     members = spark.createDataFrame([(1, "a", None, T0), (2, "b", None, T0), (3, "c", None, T0)],
                                     schema_of("members"))
