@@ -53,6 +53,24 @@ def missing_values(child: DataFrame, column: str, parent: DataFrame, key: str) -
     return values.join(keys, "value", "left_anti")
 
 
+def flag_known(batch: DataFrame, column: str, stored: DataFrame, key: str,
+               flag: str) -> DataFrame:
+    """Add boolean ``flag`` to ``batch``: its ``column`` value occurs as ``stored[key]``
+    (null when it does not, or when the value is null).
+
+    Only the batch's distinct values are looked up: they are semi-joined against the
+    stored table, so Spark can broadcast the (small) values and stream the stored rows
+    through once, instead of de-duplicating or shuffling the whole stored table for every
+    incoming batch. For a batch as large as the stored table the joins are planned as
+    shuffles like any other.
+    """
+    wanted = batch.select(column).where(F.col(column).isNotNull()).distinct()
+    found = (stored.select(F.col(key).alias(column))
+             .join(wanted, column, "left_semi").distinct()
+             .withColumn(flag, F.lit(True)))
+    return batch.join(found, column, "left")
+
+
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, key: str, rule: str,
                 row_id: str) -> DataFrame:
     """Child rows whose non-null reference matches no parent: (rule, row_id, missing_id)."""

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from sparkfold.functions.text import flag_rejected, narrow_text, parse_flag
 from sparkfold.operators.graph import distinct_neighbour_counts, resolve_roots
 from sparkfold.operators.quality import (
+    flag_known,
     missing_values,
     null_counts,
     orphan_rows,
@@ -220,7 +221,10 @@ def _flagged(name: str, batch: DataFrame, context: BlogTables) -> DataFrame:
     key = PRIMARY_KEY[name]
     df = batch
     flags = {"not_null": _any([F.col(c).isNull() for c in REQUIRED[name]])}
-    key_counts = (context.get(name).where(F.col(key).isNotNull())
+    # Only the batch's own keys and references are looked up in the context, so the
+    # stored rows are read once per check and never grouped or shuffled as a whole.
+    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    key_counts = (context.get(name).select(key).join(batch_keys, key, "left_semi")
                   .groupBy(key).agg(F.count(F.lit(1)).alias("_holders")))
     df = df.join(key_counts, key, "left")
     flags["primary_key"] = F.col(key).isNull() | (F.coalesce(F.col("_holders"), F.lit(0)) > 1)
@@ -229,10 +233,8 @@ def _flagged(name: str, batch: DataFrame, context: BlogTables) -> DataFrame:
         if child != name:
             continue
         flag = f"_fk_{column}"
-        missing = (missing_values(df, column, context.get(parent), PRIMARY_KEY[parent])
-                   .select(F.col("value").alias(column), F.lit(True).alias(flag)))
-        df = df.join(missing, column, "left")
-        fk_flags.append(F.coalesce(F.col(flag), F.lit(False)))
+        df = flag_known(df, column, context.get(parent), PRIMARY_KEY[parent], flag)
+        fk_flags.append(F.col(column).isNotNull() & F.col(flag).isNull())
     if fk_flags:
         flags["foreign_key"] = _any(fk_flags)
     if name == "posts":
@@ -241,10 +243,8 @@ def _flagged(name: str, batch: DataFrame, context: BlogTables) -> DataFrame:
         flags["not_self"] = F.coalesce(F.col("follower_id") == F.col("following_id"),
                                        F.lit(False))
     if name == "comments":
-        missing = (missing_values(df, "reply_to_id", context.comments, "comment_id")
-                   .select(F.col("value").alias("reply_to_id"), F.lit(True).alias("_bad_reply")))
-        df = df.join(missing, "reply_to_id", "left")
-        flags["reply"] = F.coalesce(F.col("_bad_reply"), F.lit(False))
+        df = flag_known(df, "reply_to_id", context.comments, "comment_id", "_reply_known")
+        flags["reply"] = F.col("reply_to_id").isNotNull() & F.col("_reply_known").isNull()
     if name in MAX_LENGTH:
         flags["max_length"] = _any([F.coalesce(F.length(c) > n, F.lit(False))
                                     for c, n in MAX_LENGTH[name].items()])

@@ -18,13 +18,8 @@ from pyspark.sql import types as T
 from sparkfold.session import run_location
 from sparkfold.sources.schemas import schema_of
 from sparkfold.sources.tables import read_table
-from sparkfold.streaming.common import (
-    flag_known,
-    read_batches,
-    read_stream,
-    run_to_end,
-    write_batch,
-)
+from sparkfold.operators.quality import flag_known
+from sparkfold.streaming.common import read_batches, read_stream, run_to_end, write_batch
 
 COLUMNS = [f.name for f in schema_of("comments").fields]
 UNRESOLVED_REPLY = "reply_to_id matches no comment"

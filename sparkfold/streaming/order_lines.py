@@ -28,13 +28,8 @@ from sparkfold.plans.pricing import (
 from sparkfold.session import run_location
 from sparkfold.sources.schemas import schema_of
 from sparkfold.sources.tables import SnapshotTable, read_table
-from sparkfold.streaming.common import (
-    flag_known,
-    read_batches,
-    read_stream,
-    run_to_end,
-    write_batch,
-)
+from sparkfold.operators.quality import flag_known
+from sparkfold.streaming.common import read_batches, read_stream, run_to_end, write_batch
 
 QUARANTINE_SCHEMA = "line_id bigint, order_id bigint, line_number int, product_id bigint, " \
     "order_qty int, unit_price double, unit_price_discount double, " \
