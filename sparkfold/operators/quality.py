@@ -87,15 +87,6 @@ def orphan_count(child: DataFrame, column: str, parent: DataFrame, key: str) ->
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
 
 
-def flag_orphans(child: DataFrame, column: str, parent: DataFrame, key: str,
-                 flag: str) -> DataFrame:
-    """Add boolean ``flag``: the row's non-null reference matches no parent."""
-    missing = (missing_values(child, column, parent, key)
-               .select(F.col("value").alias(column), F.lit(True).alias(flag)))
-    return (child.join(missing, column, "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
-
-
 def rule_violations(df: DataFrame, rule: Column) -> DataFrame:
     """Rows that break ``rule``; a null outcome passes, as a check constraint does."""
     return df.where(F.coalesce(~rule, F.lit(False)))
