@@ -78,9 +78,17 @@ def current_headers(headers: DataFrame) -> DataFrame:
                           [F.col("revision").desc_nulls_last()])
 
 
-def product_categories(products: DataFrame, subcategories: DataFrame) -> DataFrame:
-    """``product_id -> (category_id, category_name)``; products without a subcategory drop."""
-    return (products.select("product_id", "subcategory_id")
+def with_categories(lines: DataFrame, products: DataFrame,
+                    subcategories: DataFrame) -> DataFrame:
+    """Add ``category_id`` and ``category_name`` to rows keyed by ``product_id``; rows whose
+    product has no subcategory drop.
+
+    The lines meet each dimension on its own, products first, so Spark's size check sees
+    two plain table scans and broadcasts each when it is small. Joining the dimensions to
+    each other first would give a join whose estimated size is the product of both,
+    which makes Spark shuffle the lines by product instead.
+    """
+    return (lines.join(products.select("product_id", "subcategory_id"), "product_id")
             .join(subcategories.select("subcategory_id", "category_id", "category_name"),
                   "subcategory_id")
             .drop("subcategory_id"))
@@ -123,8 +131,8 @@ def order_line_perimeter(t: SalesTables,
                .join(rates, "currency_rate_id", "left")
                .select("order_id", year_of("order_date").alias("order_year"),
                        F.col("average_rate").alias("currency_rate")))
-    joined = (distinct_lines(t.order_lines).join(headers, "order_id")
-              .join(product_categories(t.products, t.product_subcategories), "product_id"))
+    joined = with_categories(distinct_lines(t.order_lines).join(headers, "order_id"),
+                             t.products, t.product_subcategories)
     return joined.select(
         "line_id", "order_qty", "unit_price", "unit_price_discount",
         adjusted_price("unit_price", "unit_price_discount",
@@ -254,14 +262,13 @@ def warehouse_lines(t: SalesTables, facts: DataFrame,
     if country_names is not None:
         territories = territories.where(F.col("country").isin(
             sorted({c.lower().rstrip(" ") for c in country_names})))
-    categories = product_categories(t.products, t.product_subcategories).drop("category_id")
     is_base = F.col("currency_code") == BASE_CURRENCY
-    return (facts.select("product_id", "order_date_key", "currency_code", "territory_id",
-                         "order_qty", "unit_price", "unit_price_discount")
-            .join(territories, "territory_id")
-            .join(daily_rates(t.currency_rates), ["currency_code", "order_date_key"], "left")
-            .where(is_base | F.col("_has_rate"))
-            .join(categories, "product_id")
+    priced = (facts.select("product_id", "order_date_key", "currency_code", "territory_id",
+                           "order_qty", "unit_price", "unit_price_discount")
+              .join(territories, "territory_id")
+              .join(daily_rates(t.currency_rates), ["currency_code", "order_date_key"], "left")
+              .where(is_base | F.col("_has_rate")))
+    return (with_categories(priced, t.products, t.product_subcategories)
             .select("country", "category_name",
                     (F.col("order_date_key") / 10000).cast("int").alias("order_year"),
                     "order_qty",

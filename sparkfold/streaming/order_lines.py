@@ -22,8 +22,8 @@ from sparkfold.plans.pricing import (
     SalesTables,
     current_headers,
     price_changes,
-    product_categories,
     rises_above,
+    with_categories,
 )
 from sparkfold.session import run_location
 from sparkfold.sources.schemas import schema_of
@@ -99,8 +99,8 @@ def _line_values(t: SalesTables, lines: DataFrame, countries: Sequence[str]) ->
                .join(customers, "customer_id", "left_semi")
                .join(rates, "currency_rate_id", "left")
                .select("order_id", year_of("order_date").alias("year"), "average_rate"))
-    return (lines.join(headers, "order_id")
-            .join(product_categories(t.products, t.product_subcategories), "product_id")
+    return (with_categories(lines.join(headers, "order_id"), t.products,
+                            t.product_subcategories)
             .select("category_id", "category_name", "year", "order_qty",
                     adjusted_price("unit_price", "unit_price_discount",
                                    F.coalesce(F.col("average_rate"), F.lit(1.0)))
