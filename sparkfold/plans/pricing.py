@@ -367,36 +367,73 @@ def category_year_pivot(grid: DataFrame, years: Sequence[int] = PIVOT_YEARS) ->
 # Join audit
 
 
+def _match_counts(table: DataFrame, key: str, carried: Sequence[str], step: int) -> DataFrame:
+    """Rows of ``table`` per non-null ``key`` and the ``carried`` columns later joins use:
+    (key, *carried, _w<step>, _f<step>).
+
+    ``_f<step>`` marks one group per key (the first by the carried columns), so a row that
+    the groups of one key fan out can be counted once for the steps before this one. The
+    counts combine map-side before the shuffle, so a key held by many rows is no burden.
+    """
+    groups = (table.where(F.col(key).isNotNull()).groupBy(key, *carried)
+              .agg(F.count(F.lit(1)).alias(f"_w{step}")))
+    if not carried:
+        return groups.withColumn(f"_f{step}", F.lit(True))
+    first = F.row_number().over(Window.partitionBy(key).orderBy(*carried)) == 1
+    return groups.withColumn(f"_f{step}", first)
+
+
+JOIN_AUDIT_STEPS = ("order_lines", "order_headers", "products", "product_subcategories",
+                    "customer_accounts", "territories", "currency_rates")
+
+
 def join_count_audit(t: SalesTables) -> DataFrame:
     """Row count after each join of the order-layout query, on the stored rows as they are.
 
-    Each prefix of the join chain is counted in one union, so the scans and exchanges it
-    shares are planned once and reused.
+    The lines are read once. Every table they are joined to is first reduced to its row
+    count per join key (keeping only the columns later joins need), and the lines are
+    left-joined through the whole chain. A row matched by ``m`` rows of a table would
+    become ``m`` rows after an inner join (none when ``m`` is 0), so the rows after step
+    ``i`` are the sum of the products of the match counts up to ``i``; the final left
+    join keeps an unmatched row once. Where a key's rows differ in a carried column the
+    chain holds one row per group, and step ``i`` is counted only on the rows whose later
+    steps sit on their key's first group (or matched nothing), so nothing is counted
+    twice. All seven counts come out of one aggregate: no prefix of the chain is joined
+    twice and the lines are never copied per step.
     """
-    steps = [
-        ("order_headers", t.order_headers.select("order_id", "customer_id", "currency_rate_id"),
-         "order_id", "inner"),
-        ("products", t.products.select("product_id", "subcategory_id"), "product_id", "inner"),
-        ("product_subcategories", t.product_subcategories.select("subcategory_id"),
-         "subcategory_id", "inner"),
-        ("customer_accounts", t.customer_accounts.select("customer_id", "territory_id"),
-         "customer_id", "inner"),
-        ("territories", t.territories.select("territory_id"), "territory_id", "inner"),
-        ("currency_rates", t.currency_rates.select("currency_rate_id"), "currency_rate_id",
-         "left"),
-    ]
-    current = t.order_lines.select("order_id", "product_id")
-    counts = [current.agg(F.count(F.lit(1)).alias("n"))
-              .select(F.lit(1).alias("step_no"), F.lit("order_lines").alias("step"), "n")]
-    for number, (name, table, key, how) in enumerate(steps, start=2):
-        current = current.join(table, key, how)
-        counts.append(current.agg(F.count(F.lit(1)).alias("n"))
-                      .select(F.lit(number).alias("step_no"), F.lit(name).alias("step"), "n"))
-    window = Window.orderBy("step_no")
-    return (union_all(counts)
-            .withColumn("delta", F.coalesce(F.col("n") - F.lag("n").over(window), F.lit(0)))
-            .select(F.col("step_no").cast("int"), "step", F.col("n").cast("bigint"),
-                    F.col("delta").cast("bigint")))
+    chain = (t.order_lines.select("order_id", "product_id")
+             .join(_match_counts(t.order_headers, "order_id",
+                                 ["customer_id", "currency_rate_id"], 2), "order_id", "left")
+             .join(_match_counts(t.products, "product_id", ["subcategory_id"], 3),
+                   "product_id", "left")
+             .join(_match_counts(t.product_subcategories, "subcategory_id", [], 4),
+                   "subcategory_id", "left")
+             .join(_match_counts(t.customer_accounts, "customer_id", ["territory_id"], 5),
+                   "customer_id", "left")
+             .join(_match_counts(t.territories, "territory_id", [], 6),
+                   "territory_id", "left")
+             .join(_match_counts(t.currency_rates, "currency_rate_id", [], 7),
+                   "currency_rate_id", "left"))
+    rows_after = [F.lit(1).cast("bigint")]
+    for step in range(2, 8):
+        matched = F.coalesce(F.col(f"_w{step}"), F.lit(1 if step == 7 else 0))
+        rows_after.append(rows_after[-1] * matched)
+    totals = []
+    for i, rows in enumerate(rows_after, start=1):
+        once = F.lit(True)
+        for later in range(i + 1, 8):
+            once = once & F.coalesce(F.col(f"_f{later}"), F.lit(True))
+        totals.append(F.coalesce(F.sum(F.when(once, rows)), F.lit(0)).cast("bigint")
+                      .alias(f"n{i}"))
+    steps = F.array(*[
+        F.struct(F.lit(i).alias("step_no"), F.lit(name).alias("step"),
+                 F.col(f"n{i}").alias("n"),
+                 (F.col(f"n{i}") - F.col(f"n{i - 1}") if i > 1 else F.lit(0).cast("bigint"))
+                 .alias("delta"))
+        for i, name in enumerate(JOIN_AUDIT_STEPS, start=1)])
+    return chain.agg(*totals).select(F.inline(steps)).select(
+        F.col("step_no").cast("int"), "step", F.col("n").cast("bigint"),
+        F.col("delta").cast("bigint"))
 
 
 # ---------------------------------------------------------------------------------------

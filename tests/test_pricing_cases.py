@@ -109,3 +109,63 @@ def test_densify_keeps_missing_years_missing(spark):
     df = spark.createDataFrame([("x", 2019, 1.0), ("y", 2021, 2.0)], "k string, year int, v double")
     got = _rows(densify_grid(df, "k", "year", "v"))
     assert got == [("x", 2019, 1.0), ("x", 2021, None), ("y", 2019, None), ("y", 2021, 2.0)]
+
+
+def _prefix_join_counts(t: P.SalesTables) -> list[int]:
+    """Brute force: join each prefix of the chain with plain joins and count its rows."""
+    steps = [
+        (t.order_headers.select("order_id", "customer_id", "currency_rate_id"), "order_id",
+         "inner"),
+        (t.products.select("product_id", "subcategory_id"), "product_id", "inner"),
+        (t.product_subcategories.select("subcategory_id"), "subcategory_id", "inner"),
+        (t.customer_accounts.select("customer_id", "territory_id"), "customer_id", "inner"),
+        (t.territories.select("territory_id"), "territory_id", "inner"),
+        (t.currency_rates.select("currency_rate_id"), "currency_rate_id", "left"),
+    ]
+    current = t.order_lines.select("order_id", "product_id")
+    counts = [current.count()]
+    for table, key, how in steps:
+        current = current.join(table, key, how)
+        counts.append(current.count())
+    return counts
+
+
+def test_join_count_audit_counts_fan_out_once(spark):
+    # Made-up sales where every table of the chain repeats keys with different values:
+    # order 1 has two revisions with different customers (and a copied revision), product
+    # 7 sits in two subcategories, customer 2 in two territories, rate 100 is stored three
+    # times; order 2 has no header, order 3's header has no customer and product 9 no
+    # subcategory.
+    def df(name, rows):
+        return spark.createDataFrame([_row(name, **r) for r in rows], schema_of(name))
+
+    lines = df("order_lines", [dict(line_id=i, order_id=o, product_id=p)
+                               for i, (o, p) in enumerate(
+                                   [(1, 7), (1, 8), (1, 9), (2, 7), (3, 8), (4, 7), (4, 7)])])
+    headers = df("order_headers", [
+        dict(order_id=1, revision=1, customer_id=1, currency_rate_id=100),
+        dict(order_id=1, revision=2, customer_id=2, currency_rate_id=None),
+        dict(order_id=1, revision=2, customer_id=2, currency_rate_id=None),
+        dict(order_id=3, revision=1, customer_id=None, currency_rate_id=100),
+        dict(order_id=4, revision=1, customer_id=2, currency_rate_id=101),
+        dict(order_id=4, revision=2, customer_id=2, currency_rate_id=100)])
+    products = df("products", [dict(product_id=7, subcategory_id=10),
+                               dict(product_id=7, subcategory_id=20),
+                               dict(product_id=8, subcategory_id=10),
+                               dict(product_id=9, subcategory_id=None)])
+    subcategories = df("product_subcategories", [dict(subcategory_id=10, category_id=1),
+                                                 dict(subcategory_id=20, category_id=1)])
+    customers = df("customer_accounts", [dict(customer_id=1, territory_id=5),
+                                         dict(customer_id=2, territory_id=5),
+                                         dict(customer_id=2, territory_id=6)])
+    territories = df("territories", [dict(territory_id=5), dict(territory_id=6)])
+    rates = df("currency_rates", [dict(currency_rate_id=100), dict(currency_rate_id=100),
+                                  dict(currency_rate_id=100)])
+    t = P.SalesTables(lines, headers, products, subcategories, customers, territories, rates)
+
+    got = P.join_count_audit(t).orderBy("step_no").collect()
+    want = _prefix_join_counts(t)
+    assert [r.n for r in got] == want
+    assert [r.delta for r in got] == [0] + [b - a for a, b in zip(want, want[1:])]
+    assert [r.step for r in got] == list(P.JOIN_AUDIT_STEPS)
+    assert want[1] > want[0] and want[-1] > want[-2]
