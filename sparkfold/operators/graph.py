@@ -66,15 +66,20 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         F.when(F.col("status") == _DONE, F.col("dist")).cast("int").alias("depth"))
 
 
-def distinct_neighbour_counts(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """Per target node, the number of distinct other source nodes pointing at it.
+def distinct_degrees(edges: DataFrame, source: str, target: str) -> DataFrame:
+    """Per node, the number of distinct other nodes pointing at it (``in_n``) and that it
+    points at (``out_n``). Self edges and nulls are ignored.
 
-    Self edges and nulls are ignored. Pairs are de-duplicated first (spread by the pair, so
-    a very popular target does not land on one task), then counted per target with a
-    map-side combine. Returns (target, n).
+    Pairs are de-duplicated once (spread by the pair, so a very popular node does not
+    land on one task); each pair then counts once for each of its two ends in a single
+    aggregate that combines map-side. Returns (node, in_n, out_n) for nodes with an edge.
     """
-    pairs = (edges.select(source, target)
-             .where(F.col(source).isNotNull() & F.col(target).isNotNull()
-                    & (F.col(source) != F.col(target)))
+    pairs = (edges.select(F.col(source).alias("_s"), F.col(target).alias("_t"))
+             .where(F.col("_s").isNotNull() & F.col("_t").isNotNull()
+                    & (F.col("_s") != F.col("_t")))
              .distinct())
-    return pairs.groupBy(target).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    ends = pairs.select(F.inline(F.array(
+        F.struct(F.col("_t").alias("node"), F.lit(1).alias("_in"), F.lit(0).alias("_out")),
+        F.struct(F.col("_s").alias("node"), F.lit(0).alias("_in"), F.lit(1).alias("_out")))))
+    return ends.groupBy("node").agg(F.sum("_in").cast("bigint").alias("in_n"),
+                                    F.sum("_out").cast("bigint").alias("out_n"))

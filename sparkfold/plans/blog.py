@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfold.functions.text import flag_rejected, narrow_text, parse_flag
-from sparkfold.operators.graph import distinct_neighbour_counts, resolve_roots
+from sparkfold.operators.graph import distinct_degrees, resolve_roots
 from sparkfold.operators.quality import (
     flag_known,
     missing_values,
@@ -192,11 +192,10 @@ def thread_sizes(comments: DataFrame) -> DataFrame:
 def member_follow_counts(members: DataFrame, follows: DataFrame) -> DataFrame:
     """Distinct followers and followed accounts per member: (member_id, followers, following)."""
     ids = members.select("member_id").where(F.col("member_id").isNotNull()).distinct()
-    followers = distinct_neighbour_counts(follows, "follower_id", "following_id").select(
-        F.col("following_id").alias("member_id"), F.col("n").alias("followers"))
-    following = distinct_neighbour_counts(follows, "following_id", "follower_id").select(
-        F.col("follower_id").alias("member_id"), F.col("n").alias("following"))
-    return (ids.join(followers, "member_id", "left").join(following, "member_id", "left")
+    degrees = distinct_degrees(follows, "follower_id", "following_id").select(
+        F.col("node").alias("member_id"), F.col("in_n").alias("followers"),
+        F.col("out_n").alias("following"))
+    return (ids.join(degrees, "member_id", "left")
             .select("member_id",
                     F.coalesce("followers", F.lit(0)).cast("bigint").alias("followers"),
                     F.coalesce("following", F.lit(0)).cast("bigint").alias("following")))
