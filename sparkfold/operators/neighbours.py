@@ -126,9 +126,27 @@ def _start_levels(probes: DataFrame, pyramid: DataFrame, spec: SearchSpec, level
             .withColumn("_e", F.coalesce(F.col("_e"), F.lit(top))))
 
 
-def _search_round(open_probes: DataFrame, train: DataFrame, spec: SearchSpec, k: int,
-                  levels_used: list[int], lows: list[float], highs: list[float],
-                  exact: bool) -> DataFrame:
+# Block rows (probe location x neighbouring cube) one task scores in a search round.
+BLOCK_ROWS_PER_TASK = 20_000
+
+
+def _spread(open_probes: DataFrame, open_count: int, dims: int) -> DataFrame:
+    """Spread the open probes over enough tasks for the pairs they will form.
+
+    The probe state is compact (a few columns per location), so a written round is read
+    back in few partitions, yet each location fans out into 3^d cubes and many candidate
+    pairs. The partition count follows the block rows to score, up to the session's
+    parallelism; an explicit count keeps adaptive execution from merging the small state
+    back into one task.
+    """
+    tasks = min(open_probes.sparkSession.sparkContext.defaultParallelism,
+                math.ceil(open_count * 3 ** dims / BLOCK_ROWS_PER_TASK))
+    return open_probes.repartition(tasks) if tasks > 1 else open_probes
+
+
+def _search_round(open_probes: DataFrame, open_count: int, train: DataFrame,
+                  spec: SearchSpec, k: int, levels_used: list[int], lows: list[float],
+                  highs: list[float], exact: bool) -> DataFrame:
     """One block search for probe locations at their current level ``_e``.
 
     Returns (*features, _e, neighbours, _resolved).
@@ -137,7 +155,7 @@ def _search_round(open_probes: DataFrame, train: DataFrame, spec: SearchSpec, k:
     dims = len(feats)
     cube = [f"_c{i}" for i in range(dims)]
     probe_cols = [f"_p{i}" for i in range(dims)]
-    blocks = open_probes.select(*[F.col(f).alias(p) for f, p in zip(feats, probe_cols)], "_e",
+    blocks = _spread(open_probes, open_count, dims).select(*[F.col(f).alias(p) for f, p in zip(feats, probe_cols)], "_e",
                                 *_cells(spec, F.col("_e")), _block_index(dims).alias("_off"))
     blocks = blocks.select(*probe_cols, "_e", *[(F.col(c) + _offset(F.col("_off"), i)).alias(c)
                                                 for i, c in enumerate(cube)])
@@ -192,7 +210,7 @@ def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k
     # all pyramid levels, which would multiply the largest shuffle by the ladder length).
     state, seen = cut_lineage_observed(
         _start_levels(locations, _pyramid(train, spec, levels), spec, levels, top),
-        levels=F.collect_set("_e"))
+        levels=F.collect_set("_e"), open=F.count(F.lit(1)))
     levels_used = list(seen["levels"] or [])
     if not levels_used:
         return locations.select(*feats).withColumn("neighbours",
@@ -203,8 +221,9 @@ def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k
             break
         open_level = F.when(~F.col("_resolved"), F.col("_e"))
         step, seen = cut_lineage_observed(
-            _search_round(state, train, spec, k, levels_used, lows, highs, exact),
-            levels=F.collect_set(open_level))
+            _search_round(state, seen["open"], train, spec, k, levels_used, lows, highs,
+                          exact),
+            levels=F.collect_set(open_level), open=F.count_if(~F.col("_resolved")))
         done.append(step.where("_resolved").select(*feats, "neighbours"))
         state = step.where(~F.col("_resolved")).select(*feats, (F.col("_e") + 1).alias("_e"))
         levels_used = [e + 1 for e in (seen["levels"] or [])]
