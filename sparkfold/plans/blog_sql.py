@@ -132,9 +132,10 @@ SELECT i.member_id,
 FROM ids i"""
 
 
-def _rule_counts(batch_filter: dict[str, str] | None = None) -> str:
-    """Per-table rule counts of the blog load; ``batch_filter`` limits the counted rows
-    to a batch while keys and references are judged against every row."""
+def rule_counts_sql(batch_filter: dict[str, str] | None = None) -> str:
+    """Per-table rule counts of the blog load; ``batch_filter`` (a condition on alias ``t``
+    per table) limits the counted rows to a batch while keys and references are judged
+    against every row, as when a batch is checked against rows already stored."""
     where = batch_filter or {}
 
     def count(table: str, rule: str, condition: str) -> str:
@@ -182,12 +183,4 @@ def _rule_counts(batch_filter: dict[str, str] | None = None) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-VALIDATED_LOAD_SQL = _rule_counts()
-
-_CUTOFF = "TIMESTAMP '2024-01-01 00:00:00'"
-VALIDATED_LOAD_INCREMENT_SQL = _rule_counts({
-    "members": f"t.registered_at IS NULL OR t.registered_at >= {_CUTOFF}",
-    "posts": f"t.published_at IS NULL OR t.published_at >= {_CUTOFF}",
-    "follows": f"t.followed_at IS NULL OR t.followed_at >= {_CUTOFF}",
-    "comments": f"t.commented_at IS NULL OR t.commented_at >= {_CUTOFF}",
-})
+VALIDATED_LOAD_SQL = rule_counts_sql()
