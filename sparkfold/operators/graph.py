@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.session import cut_lineage_observed
+from sparkfold.sources.tables import union_all
 
 _OPEN, _DONE, _BROKEN = 0, 1, 2
 
@@ -18,11 +19,16 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
     ``nodes`` holds one row per node with its parent (null for a root). Each round, every
     unresolved node jumps to its pointer's pointer, so a chain of length ``d`` resolves in
-    about ``log2(d)`` rounds, each one join of the open nodes with the node states. A
-    chain that reaches a missing parent, or that leads into a loop, gets a null root and
-    depth; loops are recognised by a round that resolves no node (or, at the latest, by
-    the pointer distance exceeding the node count). Every round is
-    checkpointed so the plan stays small and a lost executor recomputes one round only.
+    about ``log2(d)`` rounds. A chain that reaches a missing parent, or that leads into a
+    loop, gets a null root and depth; loops are recognised by a round that resolves no
+    node (or, at the latest, by the pointer distance exceeding the node count).
+
+    Nodes that are settled stay in the part that settled them; a round writes only the
+    nodes it stepped, and looks up only the nodes that open nodes point at (a semi-join
+    with their distinct pointers, which Spark can broadcast once few nodes are open), so
+    the late rounds of a large forest neither rewrite nor shuffle the settled majority.
+    Every round is written to the shared checkpoint folder, so the plan stays small and a
+    lost executor recomputes one round only.
 
     Returns (node, root_id, depth).
     """
@@ -37,6 +43,8 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     state, seen = cut_lineage_observed(
         state, nodes=F.count(F.lit(1)), open=F.count_if(F.col("status") == _OPEN))
     max_rounds = max(1, math.ceil(math.log2(max(seen["nodes"], 2)))) + 1
+    settled = [state.where(F.col("status") != _OPEN)]
+    open_nodes = state.where(F.col("status") == _OPEN)
     previous_open = None
     for _ in range(max_rounds):
         # Every round resolves at least one node of each open chain that ends at a root
@@ -44,12 +52,11 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         if seen["open"] == 0 or seen["open"] == previous_open:
             break
         previous_open = seen["open"]
-        lookup = state.select(
-            F.col("node").alias("ptr"), F.col("status").alias("p_status"),
-            F.col("ptr").alias("p_ptr"), F.col("dist").alias("p_dist"),
-            F.col("root").alias("p_root"))
-        open_nodes = state.where(F.col("status") == _OPEN)
-        settled = state.where(F.col("status") != _OPEN)
+        targets = open_nodes.select(F.col("ptr").alias("node")).distinct()
+        lookup = (union_all(settled + [open_nodes]).join(targets, "node", "left_semi")
+                  .select(F.col("node").alias("ptr"), F.col("status").alias("p_status"),
+                          F.col("ptr").alias("p_ptr"), F.col("dist").alias("p_dist"),
+                          F.col("root").alias("p_root")))
         stepped = open_nodes.join(lookup, "ptr", "left").select(
             "node",
             F.when(F.col("p_status").isNull(), F.lit(_BROKEN))
@@ -58,9 +65,11 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             (F.col("dist") + F.coalesce(F.col("p_dist"), F.lit(0))).alias("dist"),
             F.when(F.col("p_status") == _DONE, F.col("p_root")).alias("root"),
         )
-        state, seen = cut_lineage_observed(settled.unionByName(stepped),
-                                           open=F.count_if(F.col("status") == _OPEN))
-    return state.select(
+        stepped, seen = cut_lineage_observed(stepped,
+                                             open=F.count_if(F.col("status") == _OPEN))
+        settled.append(stepped.where(F.col("status") != _OPEN))
+        open_nodes = stepped.where(F.col("status") == _OPEN)
+    return union_all(settled + [open_nodes]).select(
         F.col("node").alias(node),
         F.when(F.col("status") == _DONE, F.col("root")).alias("root_id"),
         F.when(F.col("status") == _DONE, F.col("dist")).cast("int").alias("depth"))

@@ -149,3 +149,19 @@ def test_unpublished_load_stays_invisible(spark, scratch):
     assert store.stored("members").count() == 0
     store.load(rows)
     assert store.stored("members").count() == 1
+
+
+def test_hot_parent_resolves_every_comment_once(spark):
+    # Made-up thread: 300 direct replies to comment 1, a reply chain of 12 under reply 2,
+    # a second root 1000 and a comment whose parent is missing.
+    rows = [(1, "root", T0, 1, 1, None), (1000, "root", T0, 1, 2, None),
+            (1001, "lost", T0, 1, 2, 999)]
+    rows += [(i, "r", T0, 1, 1, 1) for i in range(2, 302)]
+    rows += [(400 + i, "c", T0, 1, 1, 2 if i == 0 else 399 + i) for i in range(12)]
+    comments = spark.createDataFrame(rows, schema_of("comments"))
+    resolved = B.thread_roots(comments)
+    got = {r.comment_id: (r.root_id, r.depth) for r in resolved.collect()}
+    assert resolved.count() == len(rows) == len(got)
+    assert got[1] == (1, 0) and got[1000] == (1000, 0) and got[1001] == (None, None)
+    assert all(got[i] == (1, 1) for i in range(2, 302))
+    assert all(got[400 + i] == (1, i + 2) for i in range(12))
