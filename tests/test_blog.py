@@ -130,7 +130,7 @@ def test_follow_counts_ignore_self_and_repeats(spark):
     assert got == {1: (3, 0), 2: (0, 1), 3: (0, 1)}
 
 
-def test_long_chain_resolves_fully(spark):
+def test_long_chain_resolves_fully(spark, broadcast_setting):
     rows = [(1, "a", T0, 1, 1, None)] + [(i, "r", T0, 1, 1, i - 1) for i in range(2, 61)]
     rows += [(100, "x", T0, 1, 1, 101), (101, "y", T0, 1, 1, 100), (102, "z", T0, 1, 1, 58)]
     comments = spark.createDataFrame(rows, schema_of("comments"))
@@ -151,7 +151,17 @@ def test_unpublished_load_stays_invisible(spark, scratch):
     assert store.stored("members").count() == 1
 
 
-def test_hot_parent_resolves_every_comment_once(spark):
+@pytest.fixture(params=["10MB", "1k"], ids=["whole-lookup", "restricted-lookup"])
+def broadcast_setting(spark, request):
+    """Run once with the default broadcast limit and once with a limit small enough that
+    reply-chain rounds restrict their lookup to the pointed-at comments."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_hot_parent_resolves_every_comment_once(spark, broadcast_setting):
     # Made-up thread: 300 direct replies to comment 1, a reply chain of 12 under reply 2,
     # a second root 1000 and a comment whose parent is missing.
     rows = [(1, "root", T0, 1, 1, None), (1000, "root", T0, 1, 2, None),
