@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparkfold.operators.quality import key_profile, null_counts, orphan_count
 from sparkfold.operators.relational import value_counts
 from sparkfold.plans.pricing import BASE_CURRENCY, SalesTables, current_headers
-from sparkfold.session import run_location
+from sparkfold.session import cut_lineage, run_location
 from sparkfold.sources.schemas import schema_of
 from sparkfold.sources.tables import (
     SnapshotTable,
@@ -150,12 +150,34 @@ def revision_status_changes(headers: DataFrame) -> DataFrame:
 def merge_latest_revision(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Current-state orders: per order_id the row of highest revision among both inputs.
 
+    Incoming rows are reduced to their latest revision per order and written to the
+    shared stage folder once, so every later step reads the same rows and Spark's size
+    check sees how small the batch is; only those orders' revisions are looked up in the
+    current table (a semi-join on the batch's keys, broadcast when small). An
+    incoming row replaces the current one only on a higher revision (a missing revision
+    counts lowest, so equal or lower ones are ignored); the rest of the current table is
+    copied as it is, so a batch that touches few orders never shuffles the whole table.
     Rows equal in (order_id, revision) are identical, so a rerun or any split of the
     input into batches gives the same table. Rows without an order_id are not loaded.
     """
     columns = current.columns
-    both = current.unionByName(incoming.select(*columns)).where(F.col("order_id").isNotNull())
-    return latest_per_key(both, ["order_id"], [F.col("revision").desc_nulls_last()])
+    latest = cut_lineage(latest_per_key(
+        incoming.select(*columns).where(F.col("order_id").isNotNull()), ["order_id"],
+        [F.col("revision").desc_nulls_last()]))
+    stored = (current.select("order_id", "revision")
+              .join(latest.select("order_id"), "order_id", "left_semi")
+              .select(F.col("order_id").alias("_stored_order"),
+                      F.col("revision").alias("_stored_revision")))
+    # An incoming row loses to a stored row of its order at an equal or higher revision.
+    # Written as anti-joins, the winners keep the batch's size estimate, so the copy of
+    # the current table can broadcast their keys instead of shuffling itself.
+    loses = (F.col("order_id") == F.col("_stored_order")) & (
+        F.col("revision").isNull()
+        | (F.col("_stored_revision").isNotNull()
+           & (F.col("revision") <= F.col("_stored_revision"))))
+    winners = latest.join(stored, loses, "left_anti")
+    kept = current.join(winners.select("order_id"), "order_id", "left_anti")
+    return kept.unionByName(winners)
 
 
 def upsert_order_headers(spark: SparkSession, location: str, incoming: DataFrame) -> DataFrame:

@@ -77,3 +77,40 @@ def test_status_changes_compare_first_and_current_revision(spark):
     headers = spark.createDataFrame(rows, schema_of("order_headers"))
     got = sorted(tuple(r) for r in A.revision_status_changes(headers).collect())
     assert got == [(1, 5, 1), (6, 2, 1)]
+
+
+def _header_rows(spark, rows):
+    from sparkfold.sources.schemas import schema_of
+    fields = schema_of("order_headers").fieldNames()
+    out = []
+    for order_id, revision, status in rows:
+        row = dict.fromkeys(fields)
+        row.update(order_id=order_id, revision=revision, status=status)
+        out.append(tuple(row[f] for f in fields))
+    return spark.createDataFrame(out, schema_of("order_headers"))
+
+
+def test_merge_replaces_only_on_a_higher_revision(spark, scratch):
+    # Made-up revisions. Stored: order 1 at revision 2, order 2 at 3, order 3 without a
+    # revision. Incoming: a lower and an equal revision of order 1 (ignored), a higher
+    # one of order 2 next to a lower copy, a numbered revision of order 3, a revision-less
+    # row of order 2 (ignored), a new order 4 and a row without an order.
+    location = f"{scratch}/merge-rules"
+    A.upsert_order_headers(spark, location, _header_rows(spark, [(1, 2, 10), (2, 3, 20),
+                                                                 (3, None, 30)]))
+    merged = A.upsert_order_headers(spark, location, _header_rows(spark, [
+        (1, 1, 11), (1, 2, 10), (2, 5, 21), (2, 4, 22), (2, None, 23), (3, 1, 31),
+        (4, 1, 40), (None, 9, 99)]))
+    got = sorted((r.order_id, r.revision, r.status) for r in merged.collect())
+    assert got == [(1, 2, 10), (2, 5, 21), (3, 1, 31), (4, 1, 40)]
+
+
+def test_small_merge_does_not_shuffle_the_stored_table(spark, sf001):
+    stored = read_table(spark, sf001, "order_headers")
+    batch = _header_rows(spark, [(1, 99, 5), (2, 1, 5), (10 ** 12, 1, 1)])
+    plan = A.merge_latest_revision(stored, batch)._jdf.queryExecution().executedPlan() \
+        .toString()
+    # The batch is staged, so Spark sees its size: the stored table streams past the
+    # broadcast batch keys and is written without being repartitioned.
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
