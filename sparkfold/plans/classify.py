@@ -101,6 +101,30 @@ def neighbour_votes(samples: DataFrame, spec: SearchSpec = SPEC) -> DataFrame:
             .select("sample_id", F.col("t.label").alias("label"), F.col("t.votes").alias("votes")))
 
 
+def neighbour_distances(samples: DataFrame, spec: SearchSpec = SPEC) -> DataFrame:
+    """How far each test sample's nearest training samples lie, to flag predictions that
+    rest on distant neighbours: (sample_id, actual, neighbours, nearest_score, kth_score,
+    mean_score).
+
+    ``neighbours`` is how many were found (at most k), ``kth_score`` the k-th smallest
+    score (null when fewer than k training samples exist) and ``mean_score`` the mean over
+    the neighbours found. Test samples without any neighbour give no row.
+    """
+    prepared = prepare_samples(samples)
+    probes = probe_rows(prepared)
+    found = nearest_neighbours(training_rows(prepared), probes, spec)
+    scores = F.transform("neighbours", lambda n: n["score"])
+    count = F.size(scores)
+    return (probes.select("probe_id", "label").join(found, "probe_id")
+            .where(count > 0)
+            .select(F.col("probe_id").alias("sample_id"), F.col("label").alias("actual"),
+                    count.cast("int").alias("neighbours"),
+                    F.element_at(scores, 1).alias("nearest_score"),
+                    F.when(count >= spec.k, F.element_at(scores, spec.k)).alias("kth_score"),
+                    (F.aggregate(scores, F.lit(0.0), lambda total, x: total + x) / count)
+                    .alias("mean_score")))
+
+
 def accuracy(predictions: DataFrame) -> DataFrame:
     """(classified, correct, accuracy) of (actual, prediction) rows."""
     return predictions.agg(
@@ -247,6 +271,10 @@ def knn_neighbour_votes_job(spark: SparkSession, folder: str) -> DataFrame:
     return neighbour_votes(_samples(spark, folder))
 
 
+def knn_neighbour_distances_job(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbour_distances(_samples(spark, folder))
+
+
 def knn_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
     return accuracy(labelled_predictions(_samples(spark, folder)))
 

@@ -71,6 +71,12 @@ SELECT probe AS sample_id, label AS prediction, actual FROM winner"""
 KNN_NEIGHBOUR_VOTES_SQL = "WITH " + _SAMPLES + "," + _neighbours(_TEST, 5) + """
 SELECT probe AS sample_id, label, CAST(votes AS BIGINT) AS votes FROM votes"""
 
+KNN_NEIGHBOUR_DISTANCES_SQL = "WITH " + _SAMPLES + "," + _neighbours(_TEST, 5) + """
+SELECT probe AS sample_id, actual, CAST(count(*) AS INTEGER) AS neighbours,
+       min(score) AS nearest_score, max(score) FILTER (WHERE rank = 5) AS kth_score,
+       avg(score) AS mean_score
+FROM near GROUP BY probe, actual"""
+
 KNN_ACCURACY_SQL = "WITH " + _SAMPLES + "," + _neighbours(_TEST, 5) + """
 SELECT CAST(count(*) AS BIGINT) AS classified,
        CAST(count(*) FILTER (WHERE label = actual) AS BIGINT) AS correct,

@@ -27,6 +27,7 @@ CASES = [
     (C.knn_neighbours_job, Q.KNN_NEIGHBOURS_SQL),
     (C.knn_single_job, Q.KNN_SINGLE_SQL),
     (C.knn_single_unrounded_job, Q.KNN_SINGLE_UNROUNDED_SQL),
+    (C.knn_neighbour_distances_job, Q.KNN_NEIGHBOUR_DISTANCES_SQL),
 ]
 
 
@@ -35,7 +36,8 @@ def test_matches_brute_force(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:2] + CASES[7:9], ids=lambda c: getattr(c, "__name__", "sql"))
+@pytest.mark.parametrize("job,sql", CASES[:2] + CASES[7:9] + CASES[-1:],
+                         ids=lambda c: getattr(c, "__name__", "sql"))
 def test_matches_brute_force_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
@@ -106,3 +108,17 @@ def test_plan_has_partial_group_limit_and_no_python(spark, sf001):
     text = reduce_locations(train, C.SPEC, 5)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text and "Partial" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_neighbour_distances_with_few_training_samples(spark):
+    # Made-up samples: three training rows, a test row at 0, one far away at 10 and one
+    # with a missing measurement (it takes no part).
+    samples = _samples(spark, [(1, "train", 1.0, "a"), (2, "train", 2.0, "b"),
+                               (3, "train", 4.0, "a"), (4, "test", 0.0, "a"),
+                               (5, "test", 10.0, "b"), (6, "test", None, "a")])
+    got = {r.sample_id: r for r in C.neighbour_distances(samples).collect()}
+    assert sorted(got) == [4, 5]
+    assert (got[4].neighbours, got[4].nearest_score, got[4].kth_score) == (3, 1.0, None)
+    assert got[4].mean_score == pytest.approx((1.0 + 4.0 + 16.0) / 3)
+    assert (got[5].nearest_score, got[5].actual) == (36.0, "b")
+    assert got[5].mean_score == pytest.approx((36.0 + 64.0 + 81.0) / 3)
