@@ -7,6 +7,8 @@ session and live on storage every executor can reach.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -128,27 +130,61 @@ class SnapshotTable:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _versions(self, complete: bool = True) -> list[int]:
-        """Snapshot numbers present; with ``complete`` only those whose write finished."""
+    def _folders(self) -> list[tuple[int, str, bool]]:
+        """(version, folder name, write finished) of every snapshot folder present.
+
+        A version may have several folders: ``v<n>`` and, when an earlier attempt at
+        writing that version stopped half way, ``v<n>.<attempt>`` beside it.
+        """
         fs = self._fs()
-        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        root = jvm_path(self.location)
         if not fs.exists(root):
             return []
-        versions = []
+        folders = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            done = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v") and name[1:].isdigit() and (not complete
-                                                                or fs.exists(done)):
-                versions.append(int(name[1:]))
-        return sorted(versions)
+            match = re.fullmatch(r"v(\d+)(?:\.\w+)?", name)
+            if match:
+                done = fs.exists(jvm_path(status.getPath(), "_SUCCESS"))
+                folders.append((int(match.group(1)), name, done))
+        return sorted(folders)
+
+    def _versions(self, complete: bool = True) -> list[int]:
+        """Snapshot numbers present; with ``complete`` only those whose write finished."""
+        return sorted({v for v, _, done in self._folders() if done or not complete})
+
+    def _read_folder(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.location}/{name}")
+
+    def _finished(self, version: int) -> str | None:
+        names = [n for v, n, done in self._folders() if v == version and done]
+        return names[0] if names else None
 
     def read(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
+        return self.read_before(None)
+
+    def read_before(self, version: int | None) -> DataFrame:
+        """The newest finished snapshot numbered below ``version`` (any, when None)."""
+        finished = [(v, n) for v, n, done in self._folders()
+                    if done and (version is None or v < version)]
+        if not finished:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(
-            f"{self.location}/v{versions[-1]:06d}")
+        return self._read_folder(finished[-1][1])
+
+    def has_version(self, version: int) -> bool:
+        return self._finished(version) is not None
+
+    def read_version(self, version: int) -> DataFrame:
+        name = self._finished(version)
+        if name is None:
+            raise LookupError(f"no finished snapshot v{version} at {self.location}")
+        return self._read_folder(name)
+
+    def _write(self, df: DataFrame, name: str) -> DataFrame:
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .write.mode("errorifexists").parquet(f"{self.location}/{name}")
+        return self._read_folder(name)
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next snapshot and return it read back.
@@ -157,7 +193,21 @@ class SnapshotTable:
         after a write that died half way never collides with the unfinished folder.
         """
         versions = self._versions(complete=False)
-        target = f"{self.location}/v{(versions[-1] + 1 if versions else 1):06d}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(self.schema).parquet(target)
+        return self._write(df, f"v{(versions[-1] + 1 if versions else 1):06d}")
+
+    def commit_version(self, version: int, df: DataFrame) -> DataFrame:
+        """Write ``df`` as snapshot number ``version`` unless a finished one exists, and
+        return that snapshot.
+
+        For writers that number snapshots themselves (one per stream micro-batch): a
+        replayed step finds its snapshot finished and reuses it, and a folder left
+        unfinished by an earlier attempt stays untouched beside a fresh attempt folder.
+        """
+        name = self._finished(version)
+        if name is not None:
+            return self._read_folder(name)
+        taken = {n for v, n, _ in self._folders() if v == version}
+        name = f"v{version:06d}"
+        if name in taken:
+            name = f"{name}.{uuid.uuid4().hex[:12]}"
+        return self._write(df, name)

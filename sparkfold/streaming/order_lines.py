@@ -25,7 +25,7 @@ from sparkfold.plans.pricing import (
     rises_above,
     with_categories,
 )
-from sparkfold.session import run_location
+from sparkfold.session import cut_lineage, run_location
 from sparkfold.sources.schemas import schema_of
 from sparkfold.sources.tables import SnapshotTable, read_table
 from sparkfold.operators.quality import flag_known
@@ -85,21 +85,33 @@ AVERAGE_SCHEMA = ("category_id int, category_name string, year int, weighted_sum
                   "quantity bigint")
 
 
-def _line_values(t: SalesTables, lines: DataFrame, countries: Sequence[str]) -> DataFrame:
-    """Stream-static enrichment of order lines: (category_id, category_name, year,
-    order_qty, unit_price_adjusted), for customers in ``countries``."""
+def _batch_line_values(t: SalesTables, lines: DataFrame,
+                       countries: Sequence[str]) -> DataFrame:
+    """Enrich one staged micro-batch of distinct lines: (category_id, category_name, year,
+    order_qty, unit_price_adjusted), for customers in ``countries``.
+
+    Only the batch's orders are looked up. Their header rows are found by a semi-join
+    with the batch's order ids (broadcast, as the batch is staged and small), reduced to
+    the highest revision and staged in turn, and the customers are narrowed to those
+    headers' customers the same way, so the stored headers and customers are scanned but
+    never shuffled, however long the stream runs.
+    """
+    orders = lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    headers = cut_lineage(
+        current_headers(t.order_headers.join(orders, "order_id", "left_semi"))
+        .select("order_id", "customer_id", "order_date", "currency_rate_id"))
     territories = t.territories.where(ci_in("country_region_code", countries)) \
         .select("territory_id")
-    customers = t.customer_accounts.select("customer_id", "territory_id") \
-        .join(territories, "territory_id", "left_semi")
+    customers = (t.customer_accounts.select("customer_id", "territory_id")
+                 .join(headers.select("customer_id").distinct(), "customer_id", "left_semi")
+                 .join(territories, "territory_id", "left_semi")
+                 .select("customer_id").distinct())
     rates = t.currency_rates.select("currency_rate_id", "average_rate") \
         .dropDuplicates(["currency_rate_id"])
-    headers = (current_headers(t.order_headers)
-               .select("order_id", "customer_id", "order_date", "currency_rate_id")
-               .join(customers, "customer_id", "left_semi")
-               .join(rates, "currency_rate_id", "left")
-               .select("order_id", year_of("order_date").alias("year"), "average_rate"))
-    return (with_categories(lines.join(headers, "order_id"), t.products,
+    priced = (headers.join(customers, "customer_id", "left_semi")
+              .join(rates, "currency_rate_id", "left")
+              .select("order_id", year_of("order_date").alias("year"), "average_rate"))
+    return (with_categories(lines.join(priced, "order_id"), t.products,
                             t.product_subcategories)
             .select("category_id", "category_name", "year", "order_qty",
                     adjusted_price("unit_price", "unit_price_discount",
@@ -123,35 +135,44 @@ def maintain_category_tables(spark: SparkSession, source: str, t: SalesTables,
                              max_files_per_trigger: int | None = None) -> None:
     """Keep per category-year running totals current as order lines arrive.
 
-    The streaming aggregate holds one small state row per category-year and emits the
-    groups a batch changed (update mode); each batch merges them into the totals table
-    (one snapshot per batch). When ``alerts`` is given, the price-rise table is rebuilt
-    from the totals after every batch, so a late line can add, change or remove an alert,
-    including the next year's. Lines count once per ``line_id``.
+    Re-sent lines are dropped with streaming state (each line_id counts once). Each
+    micro-batch is staged, enriched by looking up only its own orders, and summed per
+    category-year; the sums are added to the totals of the previous snapshot and written
+    as the snapshot numbered after the batch. When ``alerts`` is given, the price-rise
+    table is rebuilt from those totals under the same number, so a late line can add,
+    change or remove an alert, including the next year's. A replayed batch (after a stop
+    between its writes and the stream's commit) finds its snapshots finished and reuses
+    them, so nothing is counted twice.
     """
     lines = read_stream(spark, source, "order_lines", max_files_per_trigger) \
         .dropDuplicates(["line_id"])
-    values = _line_values(t, lines, countries)
-    totals = values.groupBy("category_id", "category_name", "year").agg(
-        F.sum(F.col("unit_price_adjusted") * F.col("order_qty")).alias("weighted_sum"),
-        F.sum("order_qty").cast("bigint").alias("quantity"))
     schema = spark.createDataFrame([], AVERAGE_SCHEMA).schema
     table = SnapshotTable(spark, averages, schema)
     alert_table = None
     if alerts is not None:
         alert_table = SnapshotTable(spark, alerts, price_rise_schema(spark))
+    keys = ["category_id", "category_name", "year"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        keys = ["category_id", "category_name", "year"]
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        merged = table.commit(kept.unionByName(batch.select(*schema.fieldNames())))
-        if alert_table is not None:
-            changes = price_changes(averages_from_totals(merged), keys[:2],
-                                    series=["category_id"])
-            alert_table.commit(rises_above(changes, threshold))
-
-    query = (totals.writeStream.outputMode("update").foreachBatch(merge)
+        version = batch_id + 1
+        # Staging reads the whole batch, which also lets the de-duplication state commit
+        # when a replayed batch has nothing left to write.
+        staged = cut_lineage(batch)
+        if not table.has_version(version):
+            values = _batch_line_values(t, staged, countries)
+            sums = values.groupBy(*keys).agg(
+                F.sum(F.col("unit_price_adjusted") * F.col("order_qty")).alias("weighted_sum"),
+                F.sum("order_qty").cast("bigint").alias("quantity"))
+            combined = (table.read_before(version).unionByName(sums.select(*schema.fieldNames()))
+                        .groupBy(*keys).agg(F.sum("weighted_sum").alias("weighted_sum"),
+                                            F.sum("quantity").cast("bigint").alias("quantity")))
+            table.commit_version(version, combined)
+        if alert_table is not None and not alert_table.has_version(version):
+            changes = price_changes(averages_from_totals(table.read_version(version)),
+                                    keys[:2], series=["category_id"])
+            alert_table.commit_version(version, rises_above(changes, threshold))
+
+    query = (lines.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)
