@@ -322,7 +322,7 @@ class BlogStore:
         """Write all four tables of one load, then publish it; returns the load id."""
         load_id = uuid.uuid4().hex
         for name in BLOG_TABLES:
-            _stored_form(name, tables.get(name)).write.mode("overwrite").parquet(
+            _stored_form(name, tables.get(name)).write.mode("errorifexists").parquet(
                 f"{self.location(name)}/load_id={load_id}")
         fs, marker = self._fs_path(f"{self.location('_loads')}/{load_id}")
         fs.create(marker, False).close()

@@ -1,10 +1,12 @@
 """Shared pieces of the streaming loaders: file sources with a fixed schema, batch-keyed
-idempotent writes and reading the batch-partitioned tables back."""
+idempotent writes (one finished attempt per micro-batch, nothing ever replaced) and reading
+the batch-partitioned tables back."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,30 +41,54 @@ def read_stream(spark: SparkSession, location: str, table: str,
     return reader.parquet(stream_path(spark, location))
 
 
-def write_batch(df: DataFrame, location: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``location/batch_id=<id>``.
-
-    A replayed batch (after a failure between writing and committing) overwrites its own
-    folder, so the table never holds a batch twice.
+def _finished_attempts(spark: SparkSession, location: str) -> dict[int, str]:
+    """Per micro-batch id, the folder of one finished write of it (the first by name)."""
+    fs, root = _fs_and_path(spark, location)
+    if not fs.exists(root):
+        return {}
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/batch_id=*/attempt=*/_SUCCESS")
+    found: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        batch = attempt.getParent().getName()[len("batch_id="):]
+        if batch.isdigit():
+            folder = attempt.toString()
+            found[int(batch)] = min(found.get(int(batch), folder), folder)
+    return found
+
+
+def write_batch(df: DataFrame, location: str, batch_id: int) -> bool:
+    """Write one micro-batch's rows under ``location/batch_id=<id>/attempt=<new id>``.
+
+    A replayed batch (after a stop between writing and the stream's commit) finds its
+    finished write and writes nothing, so the table never holds a batch twice; a write
+    that stopped half way stays where it is, unread, beside the new attempt. Returns
+    whether rows were written.
     """
-    df.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
+    if batch_id in _finished_attempts(df.sparkSession, location):
+        return False
+    df.write.mode("errorifexists").parquet(
+        f"{location}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:16]}")
+    return True
 
 
 def read_batches(spark: SparkSession, location: str, schema: T.StructType,
                  before: int | None = None) -> DataFrame:
-    """Rows written by :func:`write_batch`, without the batch column.
+    """Rows written by :func:`write_batch`, one finished attempt per batch, without the
+    batch columns.
 
-    ``before`` keeps only batches with a smaller id (a pruned partition filter), so a
-    micro-batch that reads state written by earlier batches never sees its own output,
-    and a replayed batch computes exactly what its first attempt did.
+    ``before`` keeps only batches with a smaller id, so a micro-batch that reads state
+    written by earlier batches never sees its own output, and a replayed batch computes
+    exactly what its first attempt did.
     """
-    if not exists(spark, location):
+    folders = [folder for batch, folder in sorted(_finished_attempts(spark, location).items())
+               if before is None or batch < before]
+    if not folders:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(T.StructType(schema.fields + [
-        T.StructField("batch_id", T.LongType(), True)])).parquet(location)
-    if before is not None:
-        df = df.where(F.col("batch_id") < F.lit(before))
-    return df.select(*[f.name for f in schema.fields])
+    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True),
+                                               T.StructField("attempt", T.StringType(), True)])
+    return (spark.read.schema(with_batch).option("basePath", location).parquet(*folders)
+            .select(*[f.name for f in schema.fields]))
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -60,8 +60,14 @@ def ingest_order_lines(spark: SparkSession, source: str, headers: DataFrame,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         checked = _rejection(headers, products, batch).persist()
-        write_batch(checked.where(F.col("reason").isNull()).drop("reason"), clean, batch_id)
-        write_batch(checked.where(F.col("reason").isNotNull()), quarantine, batch_id)
+        wrote = write_batch(checked.where(F.col("reason").isNull()).drop("reason"), clean,
+                            batch_id)
+        wrote = write_batch(checked.where(F.col("reason").isNotNull()), quarantine,
+                            batch_id) or wrote
+        if not wrote:
+            # A replayed batch whose rows are already stored is still read in full, so
+            # the de-duplication state of the batch can commit.
+            checked.write.format("noop").mode("overwrite").save()
         checked.unpersist()
 
     query = (lines.writeStream.foreachBatch(load)

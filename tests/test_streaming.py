@@ -64,6 +64,39 @@ def test_ingest_restarts_without_loss_or_repeats(spark, sf001, scratch):
     assert clean.count() + quarantine.count() == lines.select("line_id").distinct().count()
     assert_same_rows(clean, sf001, Q.ORDER_LINES_STREAM_INGEST_SQL)
 
+    # Forget the last batch's commit, as if the application died after writing both
+    # tables: the replay finds the batch stored and writes nothing twice.
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    SO.ingest_order_lines(spark, incoming, *args)
+    assert os.path.exists(os.path.join(commits, str(last)))
+    assert SO.clean_lines(spark, f"{root}/clean").count() == clean.count()
+    assert SO.quarantined_lines(spark, f"{root}/quarantine").count() == quarantine.count()
+
+
+def test_unfinished_batch_write_is_ignored_and_kept(spark, scratch):
+    from sparkfold.streaming.common import read_batches, write_batch
+    location = os.path.join(scratch, "batches-unfinished")
+    schema = "n long"
+    write_batch(spark.createDataFrame([(1,), (2,)], schema), location, 0)
+    # A made-up write of batch 1 that stopped before finishing: files but no marker.
+    unfinished = os.path.join(location, "batch_id=1", "attempt=stopped")
+    spark.createDataFrame([(99,)], schema).write.parquet(unfinished)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
+
+    def rows():
+        stored = read_batches(spark, location, spark.createDataFrame([], schema).schema)
+        return sorted(r.n for r in stored.collect())
+
+    assert rows() == [1, 2]
+    assert write_batch(spark.createDataFrame([(3,)], schema), location, 1)
+    assert not write_batch(spark.createDataFrame([(4,)], schema), location, 1)
+    assert rows() == [1, 2, 3]
+    assert os.path.isdir(unfinished)
+
 
 def test_averages_and_alerts_survive_restarts(spark, sf001, scratch):
     root = os.path.join(scratch, "alerts-restart")
