@@ -1,10 +1,13 @@
-"""Job-written tables: snapshot numbering after an unfinished write, typed creation and
-appends."""
+"""Job-written tables: snapshot numbering after an unfinished write, numbered snapshots,
+typed creation and appends, and reading the broadcast limit."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
+
+from sparkfold.session import broadcast_limit
 from sparkfold.sources.tables import SnapshotTable, append_rows, create_table, literal_row
 
 
@@ -28,3 +31,30 @@ def test_create_table_then_append_literal_rows(spark, scratch):
     append_rows(literal_row(spark, {"id": 8}, schema), location)
     again = create_table(spark, location, schema)
     assert sorted(tuple(r) for r in again.collect()) == [(7, "x"), (8, None)]
+
+
+@pytest.mark.parametrize("setting,expected", [("10485760b", 10485760), ("10MB", 10 << 20),
+                                              ("1k", 1024), ("2g", 2 << 30), ("-1", -1)])
+def test_broadcast_limit_reads_the_session_setting(spark, setting, expected):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+    try:
+        assert broadcast_limit(spark) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_numbered_snapshots_are_written_once(spark, scratch):
+    location = os.path.join(scratch, "numbered")
+    schema = spark.createDataFrame([], "k int, v string").schema
+    table = SnapshotTable(spark, location, schema)
+    table.commit_version(1, spark.createDataFrame([(1, "a")], schema))
+    # A made-up write of version 2 that stopped before finishing: no _SUCCESS marker.
+    os.makedirs(os.path.join(location, "v000002"))
+    assert not table.has_version(2)
+    table.commit_version(2, spark.createDataFrame([(2, "b")], schema))
+    again = table.commit_version(2, spark.createDataFrame([(9, "z")], schema))
+    assert [tuple(r) for r in again.collect()] == [(2, "b")]
+    assert os.path.isdir(os.path.join(location, "v000002"))
+    assert [tuple(r) for r in table.read_before(2).collect()] == [(1, "a")]
+    assert [tuple(r) for r in table.read().collect()] == [(2, "b")]
