@@ -78,14 +78,17 @@ def load_comments(spark: SparkSession, source: str, members: DataFrame, posts: D
         # State is read from earlier batches only, so a replay of this batch (after a
         # failure between its writes and the commit) repeats the same decisions.
         seen = tables.read("seen", batch_id).unionByName(ids)
-        loaded = tables.read("loaded", batch_id)
         fresh = checked.where(F.col("reason").isNull()).drop("reason")
-        waiting = (flag_known(tables.read("pending", batch_id), "comment_id", loaded,
-                              "comment_id", "_loaded")
-                   .where(F.col("_loaded").isNull()).drop("_loaded"))
-        candidates = flag_known(fresh.unionByName(waiting).dropDuplicates(["comment_id"]),
-                                "comment_id", loaded, "comment_id", "_loaded") \
-            .where(F.col("_loaded").isNull()).drop("_loaded")
+        pending = tables.read("pending", batch_id)
+        # Waiting replies and fresh rows are looked up in the loaded history together, so
+        # it is scanned once per micro-batch; rows already loaded drop out of both.
+        wanted = (pending.select("comment_id").unionByName(fresh.select("comment_id"))
+                  .where(F.col("comment_id").isNotNull()).distinct())
+        already = (tables.read("loaded", batch_id).select("comment_id")
+                   .join(wanted, "comment_id", "left_semi").distinct())
+        waiting = pending.join(already, "comment_id", "left_anti")
+        candidates = (fresh.unionByName(waiting).dropDuplicates(["comment_id"])
+                      .join(already, "comment_id", "left_anti"))
         judged = flag_known(candidates, "reply_to_id", seen, "comment_id", "_seen")
         ready = F.col("reply_to_id").isNull() | F.col("_seen").isNotNull()
         judged = judged.persist()
