@@ -46,7 +46,8 @@ class ByteBPE:
         self.shorter = {rank: self._longest_prefix(token) for token, rank in ranks.items()}
         self.compatible: dict[int, bool] = {}
         self.memo = Memo(lambda pieces: [
-            np.array(self.encode_piece(piece.encode()), "<u4").tobytes() for piece in pieces])
+            np.array(self.encode_piece(piece.encode()), "<u4").tobytes() for piece in pieces],
+            limit=500_000)
 
     def _longest_prefix(self, token: bytes) -> int | None:
         """The longest other token that ``token`` begins with."""
@@ -101,8 +102,7 @@ class ByteBPE:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         for part in blocks(texts):
             pieces, offsets = pretokens(texts[part])
-            self.memo.learn(pieces)
-            encoded = list(map(self.memo.__getitem__, pieces))
+            encoded = self.memo.lookup(pieces)
             for begin, end in zip(offsets, offsets[1:]):
                 yield b"".join(encoded[begin:end])
 

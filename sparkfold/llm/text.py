@@ -146,7 +146,7 @@ class Memo(dict):
     when it holds more than ``limit`` strings, which bounds a worker's memory.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 800_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
@@ -160,3 +160,13 @@ class Memo(dict):
             missing = list(distinct)
         if missing:
             self.update(zip(missing, self.compute(missing)))
+
+    def lookup(self, strings: Sequence[str]) -> list:
+        """Results for ``strings``, in order."""
+        results = list(map(self.get, strings))
+        missing = [string for string, result in zip(strings, results) if result is None]
+        if missing:
+            self.learn(missing)
+            results = [self[string] if result is None else result
+                       for string, result in zip(strings, results)]
+        return results

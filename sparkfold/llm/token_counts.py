@@ -30,9 +30,11 @@ def load(path: str) -> PieceTokenizer:
 
 def count(texts: list[str], path: str) -> list[int]:
     """Tokens of each text; a special string inside a text is one token."""
-    counter = load(path)
-    return [sum(times * counter.memo[piece] for piece, times in Counter(pieces).items())
-            for pieces in counter.pieces(texts)]
+    counts = []
+    for pieces, tokens in load(path).pieces(texts):
+        each = dict(zip(pieces, tokens))
+        counts.append(sum(times * each[piece] for piece, times in Counter(pieces).items()))
+    return counts
 
 
 def token_count(text: Column, path: str) -> Column:

@@ -94,8 +94,8 @@ def write_records(docs: DataFrame, tokenizer_path: str, location: str, end_id: i
                 for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                     rows = batch.slice(first, ROWS_AT_ONCE)
                     index = []
-                    for pieces in tokenizer.pieces(rows["text"].to_pylist()):
-                        payload = b"".join(map(tokenizer.memo.__getitem__, pieces)) + end
+                    for _, ids in tokenizer.pieces(rows["text"].to_pylist()):
+                        payload = b"".join(ids) + end
                         record, count = frame(payload), len(payload) // len(end)
                         out.write(record)
                         index.append((part, file, offset, before, count))

@@ -34,12 +34,14 @@ class PieceTokenizer:
         return [piece for i, part in enumerate(parts)
                 for piece in ([part] if i % 2 else pretokens([part])[0])]
 
-    def pieces(self, texts: list[str]) -> Iterator[list[str]]:
-        """The pieces of each text; all of them can then be looked up in ``memo``."""
+    def pieces(self, texts: list[str]) -> Iterator[tuple[list[str], list]]:
+        """The pieces of each text, and what ``keep`` made of them."""
         for part in blocks(texts):
             found, offsets = pretokens(texts[part])
-            cut = {i: self._around_special(text) for i, text in enumerate(texts[part])
-                   if self.special and self.special.search(text)}
-            self.memo.learn(found + [piece for pieces in cut.values() for piece in pieces])
-            for i, (begin, end) in enumerate(zip(offsets, offsets[1:])):
-                yield cut[i] if i in cut else found[begin:end]
+            kept = self.memo.lookup(found)
+            for text, begin, end in zip(texts[part], offsets, offsets[1:]):
+                if self.special and self.special.search(text):
+                    pieces = self._around_special(text)
+                    yield pieces, self.memo.lookup(pieces)
+                else:
+                    yield found[begin:end], kept[begin:end]
