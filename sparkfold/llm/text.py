@@ -164,9 +164,9 @@ class Memo(dict):
     def lookup(self, strings: Sequence[str]) -> list:
         """Results for ``strings``, in order."""
         results = list(map(self.get, strings))
-        missing = [string for string, result in zip(strings, results) if result is None]
+        missing = [i for i, result in enumerate(results) if result is None]
         if missing:
-            self.learn(missing)
-            results = [self[string] if result is None else result
-                       for string, result in zip(strings, results)]
+            self.learn([strings[i] for i in missing])
+            for i in missing:
+                results[i] = self[strings[i]]
         return results

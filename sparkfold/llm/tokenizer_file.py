@@ -26,7 +26,7 @@ class PieceTokenizer:
                    for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(special) + ")") if special else None
         self.memo = Memo(lambda pieces: [keep(one.ids) for one in self.tokenizer.encode_batch_fast(
-            pieces, add_special_tokens=False)])
+            pieces, add_special_tokens=False)], limit=1_200_000)
 
     def _around_special(self, text: str) -> list[str]:
         """Pieces of a text that holds special tokens."""
