@@ -59,11 +59,14 @@ def random_strings(count: int = 3000) -> list[str]:
 
 
 def transitions(samples: Sequence[str]) -> np.ndarray:
-    """Log-probability of each symbol after each other one; row 0 is the beginning."""
-    counts = np.full((len(SYMBOLS) + 1, len(SYMBOLS)), 0.1)
+    """Log-probability of each symbol after each other one; row 0 is the beginning. Rare
+    predecessors fall back on how common the symbols are."""
+    counts = np.zeros((len(SYMBOLS) + 1, len(SYMBOLS)))
     for sample in samples:
         symbols = [SYMBOLS.index(c) for c in sample]
         np.add.at(counts, ([0] + [s + 1 for s in symbols[:-1]], symbols), 1)
+    common = counts.sum(axis=0) + 0.1
+    counts += 5 * common / common.sum()
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
