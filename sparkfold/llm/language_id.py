@@ -50,16 +50,16 @@ def features(texts: list[str]) -> np.ndarray:
 
 def codewords(languages: int, bits: int = BITS) -> np.ndarray:
     """Rows of +1 and -1, chosen among random ones to lie as far apart as possible."""
-    rng, best, apart = np.random.default_rng(0), None, -1
+    rng, best, apart = np.random.default_rng(0), None, -1.0
     for _ in range(500):
         code = rng.choice([-1, 1], (languages, bits)).astype(np.float32)
+        if languages > 1:
+            # A bit that is the same for all languages tells nothing.
+            code[0, np.abs(code.sum(axis=0)) == languages] *= -1
         different = (bits - code @ code.T) / 2 + np.eye(languages) * bits
-        useful = np.abs(code.sum(axis=0)) < languages
-        if languages > 1 and not useful.all():
-            continue
-        if best is None or different.min() > apart:
+        if different.min() > apart:
             best, apart = code, different.min()
-    return best if best is not None else np.ones((languages, bits), np.float32)
+    return best
 
 
 @dataclass
