@@ -17,7 +17,7 @@ def normalize_label(label: Column | str) -> Column:
 
 
 # Text accepted as a bit: an optional sign then digits only (the empty text included).
-_NUMERIC_FLAG = r"^[+-]?[0-9]*$"
+_NUMERIC_FLAG = r"\A[+-]?[0-9]*\z"
 
 
 def parse_flag(raw: Column | str) -> Column:

@@ -37,6 +37,8 @@ from sparkfold.operators.relational import top_k_per_group
 from sparkfold.session import cut_lineage_observed
 from sparkfold.sources.tables import union_all
 
+# Lowest and highest value of each feature, and the widest middle range.
+Bounds = tuple[list[float], list[float], float]
 NEIGHBOUR_TYPE = "array<struct<rank:int,train_id:bigint,label:string,score:double>>"
 
 
@@ -47,7 +49,6 @@ class SearchSpec:
     k: int = 5
     scale: int | None = 4
     levels: int = 16
-    max_rounds: int = 80
 
     def score(self, left: Sequence[Column | str], right: Sequence[Column | str]) -> Column:
         raw = squared_distance(left, right)
@@ -61,10 +62,19 @@ class SearchSpec:
 
 def _cells(spec: SearchSpec, level: Column, prefix: str = "") -> list[Column]:
     side = F.pow(F.lit(2.0), level.cast("double"))
-    return [F.floor(F.col(f"{prefix}{f}") / side).alias(f"_c{i}")
+    return [_cube(F.col(f"{prefix}{f}"), side).alias(f"_c{i}")
             for i, f in enumerate(spec.features)]
 
 
+# Cube numbers stay within what a double counts exactly; points further out share the last.
+_FARTHEST = 2.0 ** 52
+
+
+def _cube(value: Column, side: Column) -> Column:
+    """Number of the cube that ``value`` lies in along one axis."""
+    return F.floor(F.greatest(F.least(value / side, F.lit(_FARTHEST)), F.lit(-_FARTHEST)))
+
+
 def _block_index(dims: int) -> Column:
     """One row per cube of the 3^d block around a cube: an index 0 .. 3^d - 1."""
     return F.explode(F.sequence(F.lit(0), F.lit(3 ** dims - 1)))
@@ -87,20 +97,23 @@ def reduce_locations(train: DataFrame, spec: SearchSpec, keep: int) -> DataFrame
 
 
 def _bound_metrics(spec: SearchSpec) -> dict[str, Column]:
-    """Per-feature minimum and maximum, as aggregate expressions."""
+    """Per-feature minimum, maximum and range of the middle nine tenths, as aggregates."""
     metrics = {}
     for i, f in enumerate(spec.features):
         metrics[f"min{i}"] = F.min(f)
         metrics[f"max{i}"] = F.max(f)
+        metrics[f"mid{i}"] = F.percentile_approx(f, [0.05, 0.95], 1000)
     return metrics
 
 
-def _bounds_of(seen: dict, spec: SearchSpec) -> tuple[list[float], list[float]]:
+def _bounds_of(seen: dict, spec: SearchSpec) -> Bounds:
     dims = range(len(spec.features))
-    return [seen[f"min{i}"] for i in dims], [seen[f"max{i}"] for i in dims]
+    middles = [seen[f"mid{i}"] or [0.0, 0.0] for i in dims]
+    return ([seen[f"min{i}"] for i in dims], [seen[f"max{i}"] for i in dims],
+            max(high - low for low, high in middles))
 
 
-def _bounds(train: DataFrame, spec: SearchSpec) -> tuple[list[float], list[float]]:
+def _bounds(train: DataFrame, spec: SearchSpec) -> Bounds:
     """Bounding box of the training points (one aggregate row)."""
     row = train.agg(*[c.alias(n) for n, c in _bound_metrics(spec).items()]).first()
     return _bounds_of(row.asDict(), spec)
@@ -149,7 +162,8 @@ def _search_round(open_probes: DataFrame, open_count: int, train: DataFrame,
                   highs: list[float], exact: bool) -> DataFrame:
     """One block search for probe locations at their current level ``_e``.
 
-    Returns (*features, _e, neighbours, _resolved).
+    Returns (*features, _e, neighbours, _resolved, _next): a location that is not resolved
+    goes on at level ``_next``, which covers all training points if none was found.
     """
     feats = list(spec.features)
     dims = len(feats)
@@ -175,23 +189,27 @@ def _search_round(open_probes: DataFrame, open_count: int, train: DataFrame,
     result = open_probes.select(*feats, "_e").join(found, feats, "left")
     result = result.withColumn("neighbours", F.coalesce(
         F.col("neighbours"), F.array().cast(NEIGHBOUR_TYPE)))
-    if not exact:
-        return result.select(*feats, "_e", "neighbours", F.lit(True).alias("_resolved"))
     side = F.pow(F.lit(2.0), F.col("_e").cast("double"))
     covers_all = F.lit(True)
     for f, lo, hi in zip(feats, lows, highs):
-        own = F.floor(F.col(f) / side)
-        covers_all = covers_all & (own - 1 <= F.floor(F.lit(lo) / side)) \
-            & (F.floor(F.lit(hi) / side) <= own + 1)
+        own = _cube(F.col(f), side)
+        covers_all = covers_all & (own - 1 <= _cube(F.lit(lo), side)) \
+            & (_cube(F.lit(hi), side) <= own + 1)
     full = F.size("neighbours") >= k
     kth = F.element_at("neighbours", -1).getField("score")
-    proven = full & (kth < spec.bound(side))
-    return result.select(*feats, "_e", "neighbours", (proven | covers_all).alias("_resolved"))
+    enough = full & (kth < spec.bound(side)) if exact else F.size("neighbours") > 0
+    reach = F.greatest(*[F.greatest(F.abs(F.col(f) - lo), F.abs(F.col(f) - hi))
+                         for f, lo, hi in zip(feats, lows, highs)], F.lit(1e-9))
+    covering = F.ceil(F.log2(reach)).cast("int")
+    following = F.when(F.size("neighbours") == 0, F.greatest(F.col("_e") + 1, covering)) \
+        .otherwise(F.col("_e") + 1)
+    return result.select(*feats, "_e", "neighbours", (enough | covers_all).alias("_resolved"),
+                         following.alias("_next"))
 
 
 def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k: int,
                      exact: bool = True,
-                     bounds: tuple[list[float], list[float]] | None = None) -> DataFrame:
+                     bounds: Bounds | None = None) -> DataFrame:
     """Neighbours of each distinct probe location.
 
     ``train``: (train_id, label, *features) without null features. ``locations``: distinct
@@ -199,11 +217,11 @@ def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k
     of at most ``k`` (rank, train_id, label, score).
     """
     feats = list(spec.features)
-    lows, highs = bounds if bounds is not None else _bounds(train, spec)
+    lows, highs, middle = bounds if bounds is not None else _bounds(train, spec)
     if any(v is None for v in lows):
         return locations.select(*feats).withColumn("neighbours", F.array().cast(NEIGHBOUR_TYPE))
-    spread = max(max(h - lo for lo, h in zip(lows, highs)), 1e-9)
-    top = math.ceil(math.log2(spread)) + 1
+    # The ladder fits where most training points lie; a few far ones do not coarsen it.
+    top = math.ceil(math.log2(max(middle, 1e-9))) + 1
     levels = list(range(top - spec.levels + 1, top + 1))
     # Start levels are written first, observing the set of levels in use, so every
     # round's training side is copied only to the levels its open probes sit at (not to
@@ -216,19 +234,15 @@ def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k
         return locations.select(*feats).withColumn("neighbours",
                                                    F.array().cast(NEIGHBOUR_TYPE))
     done = []
-    for _ in range(spec.max_rounds if exact else 1):
-        if not levels_used:
-            break
-        open_level = F.when(~F.col("_resolved"), F.col("_e"))
+    while levels_used:
+        open_level = F.when(~F.col("_resolved"), F.col("_next"))
         step, seen = cut_lineage_observed(
             _search_round(state, seen["open"], train, spec, k, levels_used, lows, highs,
                           exact),
             levels=F.collect_set(open_level), open=F.count_if(~F.col("_resolved")))
         done.append(step.where("_resolved").select(*feats, "neighbours"))
-        state = step.where(~F.col("_resolved")).select(*feats, (F.col("_e") + 1).alias("_e"))
-        levels_used = [e + 1 for e in (seen["levels"] or [])]
-    if levels_used:
-        raise RuntimeError("nearest-neighbour search did not converge")
+        state = step.where(~F.col("_resolved")).select(*feats, F.col("_next").alias("_e"))
+        levels_used = list(seen["levels"] or [])
     return union_all(done)
 
 

@@ -38,7 +38,7 @@ from sparkfold.functions.expressions import (
     year_of,
 )
 from sparkfold.operators.relational import densify_grid, pivot_columns
-from sparkfold.session import cut_lineage, table_location
+from sparkfold.session import cut_lineage
 from sparkfold.sources.tables import latest_per_key, read_table, union_all, write_table
 
 # Country filters of the standard reports: ISO codes on the order layout, country names
@@ -219,14 +219,29 @@ def category_share_of_revenue(t: SalesTables,
 # Warehouse layout
 
 
-def warehouse_sales_facts(t: SalesTables) -> DataFrame:
+def named_territories(t: SalesTables, country_names: Sequence[str] | None) -> DataFrame:
+    """Ids and country keys of the territories of ``country_names`` (None: all)."""
+    territories = t.territories.select("territory_id", ci_key("country_name").alias("country"))
+    if country_names is None:
+        return territories
+    return territories.where(F.col("country").isin(
+        sorted({c.lower().rstrip(" ") for c in country_names})))
+
+
+def warehouse_sales_facts(t: SalesTables,
+                          country_names: Sequence[str] | None = None) -> DataFrame:
     """Sales facts on the warehouse's shared columns, one row per distinct line.
 
+    With ``country_names`` only sales in their territories are kept; the headers are cut
+    down to them before the lines are joined.
+
     ``channel`` is 'internet' for online orders and 'reseller' otherwise; the date key is
     ``yyyymmdd`` of the order date. The two channels are disjoint.
     """
     headers = current_headers(t.order_headers).select(
         "order_id", "online_order", "order_date", "currency_code", "territory_id")
+    if country_names is not None:
+        headers = headers.join(named_territories(t, country_names), "territory_id", "left_semi")
     joined = distinct_lines(t.order_lines).join(headers, "order_id")
     return joined.select(
         "line_id",
@@ -258,14 +273,10 @@ def warehouse_lines(t: SalesTables, facts: DataFrame,
     Lines of a foreign currency without a rate on their day are dropped; the base
     currency has rate 1. ``country_names=None`` keeps every territory.
     """
-    territories = t.territories.select("territory_id", ci_key("country_name").alias("country"))
-    if country_names is not None:
-        territories = territories.where(F.col("country").isin(
-            sorted({c.lower().rstrip(" ") for c in country_names})))
     is_base = F.col("currency_code") == BASE_CURRENCY
     priced = (facts.select("product_id", "order_date_key", "currency_code", "territory_id",
                            "order_qty", "unit_price", "unit_price_discount")
-              .join(territories, "territory_id")
+              .join(named_territories(t, country_names), "territory_id")
               .join(daily_rates(t.currency_rates), ["currency_code", "order_date_key"], "left")
               .where(is_base | F.col("_has_rate")))
     return (with_categories(priced, t.products, t.product_subcategories)
@@ -282,7 +293,7 @@ def warehouse_averages(t: SalesTables,
                        by_country: bool = False) -> DataFrame:
     """Yearly weighted average price per category name (and country if ``by_country``)."""
     keys = ["country", "category_name"] if by_country else ["category_name"]
-    lines = warehouse_lines(t, warehouse_sales_facts(t), country_names)
+    lines = warehouse_lines(t, warehouse_sales_facts(t, country_names), country_names)
     return category_year_averages(lines, keys).drop("quantity")
 
 
@@ -461,21 +472,21 @@ def category_year_averages_job(spark: SparkSession, folder: str,
     """Write the yearly category averages as a named table and return it."""
     t = SalesTables.read(spark, folder)
     averages = category_year_averages(order_line_perimeter(t))
-    return write_table(averages, table_location(spark, table))
+    return write_table(averages, table)
 
 
 def order_line_perimeter_job(spark: SparkSession, folder: str,
                              table: str = "order_line_perimeter") -> DataFrame:
     """Write the enriched order lines as a named table and return it."""
     perimeter = order_line_perimeter(SalesTables.read(spark, folder))
-    return write_table(perimeter, table_location(spark, table))
+    return write_table(perimeter, table)
 
 
 def warehouse_sales_facts_job(spark: SparkSession, folder: str,
                               table: str = "warehouse_sales_facts") -> DataFrame:
     """Write the stacked sales facts as a table and return it."""
     facts = warehouse_sales_facts(SalesTables.read(spark, folder))
-    return write_table(facts, table_location(spark, table))
+    return write_table(facts, table)
 
 
 def price_rise_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfold.session import run_location
 from sparkfold.sources.schemas import schema_of
 
 
@@ -58,10 +59,18 @@ def distinct_copies(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def write_table(df: DataFrame, location: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as a Parquet table at ``location`` and return it read back."""
-    df.write.mode(mode).parquet(location)
-    return df.sparkSession.read.parquet(location)
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder, point table ``name`` at it, and return it read back.
+
+    Earlier runs keep their folders, so results read from them stay valid and a write that
+    fails leaves the table as it was.
+    """
+    spark = df.sparkSession
+    location = run_location(spark, name)
+    df.write.parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=location, source="parquet")
+    return spark.read.parquet(location)
 
 
 def read_written(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:

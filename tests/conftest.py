@@ -32,8 +32,6 @@ def spark(scratch):
         extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse",
                "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
     session.stop()
 
