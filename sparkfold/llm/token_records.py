@@ -68,8 +68,9 @@ def id_type(vocabulary: int) -> str:
 @functools.cache
 def load(path: str) -> tuple[PieceTokenizer, str]:
     """The tokenizer file at ``path`` with each pre-token's stored ids, and their type."""
-    tokenizer = PieceTokenizer(path, lambda ids: np.array(ids, kind).tobytes())
+    tokenizer = PieceTokenizer(path, lambda ids: struct.pack(f"<{len(ids)}{letter}", *ids))
     kind = id_type(tokenizer.tokenizer.get_vocab_size())
+    letter = "H" if kind == "<u2" else "I"
     return tokenizer, kind
 
 
