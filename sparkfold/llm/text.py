@@ -111,14 +111,19 @@ def _pretoken_starts(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
 def pretokens(texts: Sequence[str]) -> tuple[list[str], list[int]]:
     """Matches of ``SPLIT_PATTERN`` in every text, as one list, and where each text's
     matches begin in it (one more entry than texts)."""
-    joined, codes, offsets = _codes(texts)
+    _, codes, offsets = _codes(texts)
     if not len(codes):
         return [], [0] * (len(texts) + 1)
     first = np.zeros(len(codes) + 1, bool)
     first[offsets] = True
-    bounds = np.flatnonzero(np.append(_pretoken_starts(codes, first[:-1]), True))
-    cuts = bounds.tolist()
-    pieces = [joined[a:b] for a, b in zip(cuts, cuts[1:])]
+    bounds = np.flatnonzero(_pretoken_starts(codes, first[:-1]))
+    # Cutting at a character that no text holds is faster than taking slices one by one.
+    mark = next(code for code in range(len(codes) + 1) if not (codes == code).any())
+    spaced = np.full(len(codes) + len(bounds) - 1, mark, np.uint32)
+    text = np.ones(len(spaced), bool)
+    text[bounds[1:] + np.arange(len(bounds) - 1)] = False
+    spaced[text] = codes
+    pieces = spaced.tobytes().decode("utf-32-le", "surrogatepass").split(chr(mark))
     return pieces, np.searchsorted(bounds, offsets).tolist()
 
 

@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from sparkfold.llm.text import Memo, blocks, pretokens
@@ -25,8 +26,30 @@ class PieceTokenizer:
         special = [re.escape(token.content)
                    for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(special) + ")") if special else None
-        self.memo = Memo(lambda pieces: [keep(one.ids) for one in self.tokenizer.encode_batch_fast(
-            pieces, add_special_tokens=False)], limit=1_200_000)
+        # Whether a token begins with a blank, which the byte alphabet writes as this letter.
+        self.after_blank = np.array([(self.tokenizer.id_to_token(number) or "").startswith("\u0120")
+                                     for number in range(self.tokenizer.get_vocab_size())])
+        self.memo = Memo(lambda pieces: list(map(keep, self._encode(pieces))), limit=1_200_000)
+
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
+        """Token ids of each piece. Blanks with letters after them are encoded as one text,
+        which the library cuts at the blanks again; that saves a call for each."""
+        ids: list[list[int]] = [[]] * len(pieces)
+        plain = [i for i, piece in enumerate(pieces) if piece[0] == " " and piece[1:].isalpha()]
+        joined = "".join([pieces[i] for i in plain])
+        if self.special and self.special.search(joined):
+            plain, joined = [], ""
+        if plain:
+            together = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+            cuts = [*np.flatnonzero(self.after_blank[together]).tolist(), len(together)]
+            for i, begin, end in zip(plain, cuts, cuts[1:]):
+                ids[i] = together[begin:end]
+        others = sorted(set(range(len(pieces))).difference(plain))
+        encoded = self.tokenizer.encode_batch_fast([pieces[i] for i in others],
+                                                   add_special_tokens=False)
+        for i, one in zip(others, encoded):
+            ids[i] = one.ids
+        return ids
 
     def _around_special(self, text: str) -> list[str]:
         """Pieces of a text that holds special tokens."""
