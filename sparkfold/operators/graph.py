@@ -8,12 +8,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.session import broadcast_limit, cut_lineage_observed
+from sparkfold.session import cut_lineage_observed
 from sparkfold.sources.tables import union_all
 
 _OPEN, _DONE, _BROKEN = 0, 1, 2
-# Size of one node-state row (five fixed-width columns), for the broadcast check.
-_STATE_ROW_BYTES = 48
 
 
 def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -26,11 +24,9 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     node (or, at the latest, by the pointer distance exceeding the node count).
 
     Nodes that are settled stay in the part that settled them, and a round writes only
-    the nodes it stepped. When the node states are too large for the session's broadcast
-    limit, a round looks up only the nodes that open nodes point at (a semi-join with
-    their distinct pointers, which Spark can broadcast once few nodes are open), so the
-    late rounds of a large forest neither rewrite nor shuffle the settled majority; a
-    forest small enough to broadcast is looked up whole, without that extra stage.
+    the nodes it stepped. A round looks up only the nodes that open nodes point at (a
+    semi-join with their distinct pointers, which Spark can broadcast once few nodes are
+    open), so late rounds neither rewrite nor shuffle the settled majority.
     Every round is written to the shared checkpoint folder, so the plan stays small and a
     lost executor recomputes one round only.
 
@@ -47,8 +43,6 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     state, seen = cut_lineage_observed(
         state, nodes=F.count(F.lit(1)), open=F.count_if(F.col("status") == _OPEN))
     max_rounds = max(1, math.ceil(math.log2(max(seen["nodes"], 2)))) + 1
-    limit = broadcast_limit(nodes.sparkSession)
-    restrict = limit < 0 or seen["nodes"] * _STATE_ROW_BYTES > limit
     settled = [state.where(F.col("status") != _OPEN)]
     open_nodes = state.where(F.col("status") == _OPEN)
     previous_open = None
@@ -58,10 +52,8 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         if seen["open"] == 0 or seen["open"] == previous_open:
             break
         previous_open = seen["open"]
-        lookup = union_all(settled + [open_nodes])
-        if restrict:
-            targets = open_nodes.select(F.col("ptr").alias("node")).distinct()
-            lookup = lookup.join(targets, "node", "left_semi")
+        targets = open_nodes.select(F.col("ptr").alias("node")).distinct()
+        lookup = union_all(settled + [open_nodes]).join(targets, "node", "left_semi")
         lookup = lookup.select(F.col("node").alias("ptr"), F.col("status").alias("p_status"),
                                F.col("ptr").alias("p_ptr"), F.col("dist").alias("p_dist"),
                                F.col("root").alias("p_root"))

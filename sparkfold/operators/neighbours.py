@@ -275,6 +275,21 @@ def nearest_neighbours(train: DataFrame, probes: DataFrame, spec: SearchSpec,
     return per_probe.select("probe_id", renumbered.alias("neighbours"))
 
 
+def nearest_to_row(train: DataFrame, probe: DataFrame, spec: SearchSpec) -> DataFrame:
+    """Like :func:`nearest_neighbours` for a ``probe`` frame of one row: its values become
+    constants, and one pass over the training rows keeps the k best."""
+    row = probe.select("probe_id", *spec.features).first()
+    if row is None or any(row[f] is None for f in spec.features):
+        return probe.select("probe_id", F.array().cast(NEIGHBOUR_TYPE).alias("neighbours")).limit(0)
+    score = spec.score(spec.features, [F.lit(row[f]) for f in spec.features])
+    best = (train.select("train_id", "label", score.alias("score")).where(F.col("score").isNotNull())
+            .orderBy("score", "train_id").limit(spec.k))
+    found = best.agg(F.array_sort(F.collect_list(F.struct("score", "train_id", "label"))).alias("found"))
+    return found.select(F.lit(row["probe_id"]).alias("probe_id"), F.transform("found", lambda n, i: F.struct(
+        (i + 1).cast("int").alias("rank"), n["train_id"].alias("train_id"), n["label"].alias("label"),
+        n["score"].alias("score"))).cast(NEIGHBOUR_TYPE).alias("neighbours"))
+
+
 def vote(neighbours: Column, k: int | Column | None = None) -> Column:
     """The majority label of the first ``k`` neighbours (all by default), ties to the
     smallest label, as struct(label, votes); null when there are no neighbours."""

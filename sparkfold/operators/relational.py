@@ -90,14 +90,12 @@ def pivot_columns(df: DataFrame, key: str, pivot: str, value: str, values: Seque
 def densify_grid(df: DataFrame, row_key: str, col_key: str, value: str) -> DataFrame:
     """Fill the grid of observed ``row_key`` by observed ``col_key`` values.
 
-    Missing cells get a null ``value``. The grid is built by pivoting on the observed
-    column values (a bounded set, capped by ``spark.sql.pivotMaxValues``) and unpivoting
-    with nulls kept, so no pairing of unrelated rows is formed.
+    Missing cells get a null ``value``. The distinct column values travel as one array (a
+    scalar subquery) that every distinct row key unfolds, so no two tables are paired.
     """
-    col_type = df.schema[col_key].dataType
-    wide = df.groupBy(row_key).pivot(col_key).agg(F.first(value))
-    cells = [c for c in wide.columns if c != row_key]
-    if not cells:
-        return df.select(row_key, col_key, value).limit(0)
-    long = wide.unpivot([row_key], [F.col(f"`{c}`") for c in cells], "_cell", value)
-    return long.select(row_key, F.col("_cell").cast(col_type).alias(col_key), value)
+    values = df.select(col_key).distinct().agg(F.collect_list(F.struct(col_key))).scalar()
+    cells = df.select(row_key).distinct().select(row_key, F.inline(values))
+    filled = df.groupBy(row_key, col_key).agg(F.first(value).alias(value)).toDF("_row", "_col", value)
+    return cells.join(filled, F.col(row_key).eqNullSafe(F.col("_row"))
+                      & F.col(col_key).eqNullSafe(F.col("_col")), "left").select(
+        row_key, col_key, value)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from sparkfold.operators.quality import (
 )
 from sparkfold.session import run_location
 from sparkfold.sources.schemas import schema_of
-from sparkfold.sources.tables import read_table, read_written, union_all
+from sparkfold.sources.tables import read_table, read_written, union_all, write_table
 
 BLOG_TABLES = ("members", "posts", "follows", "comments")
 
@@ -164,6 +164,53 @@ def filter_unicode_eq(members: DataFrame) -> DataFrame:
         "member_id", "username")
 
 
+def member_feed(members: DataFrame, posts: DataFrame, follows: DataFrame,
+                size: int = 10) -> DataFrame:
+    """The newest published posts by the members that each member follows:
+    (member_id, position, post_id, author_id, published_at), at most ``size`` a member.
+
+    Only an author's newest ``size`` posts can reach a feed, so that many meet the followers
+    and a busy author costs no more than any other. Row-number limits cut before the shuffle.
+    """
+    def newest(df: DataFrame, key: str) -> DataFrame:
+        order = Window.partitionBy(key).orderBy(F.desc("published_at"), F.desc("post_id"))
+        return (df.withColumn("position", F.row_number().over(order))
+                .where(F.col("position") <= size))
+
+    known = members.select("member_id").distinct()
+    pairs = (follows.select(F.col("follower_id").alias("member_id"), F.col("following_id").alias("author_id"))
+             .where(F.col("member_id") != F.col("author_id")).distinct()
+             .join(known, "member_id", "left_semi")
+             .join(known.select(F.col("member_id").alias("author_id")), "author_id", "left_semi"))
+    published = (posts.where(parse_flag("published_flag"))
+                 .select("post_id", F.col("member_id").alias("author_id"), "published_at").distinct())
+    feed = newest(pairs.join(newest(published, "author_id").drop("position"), "author_id"), "member_id")
+    return feed.select("member_id", "position", "post_id", "author_id", "published_at")
+
+
+def posts_with_required_author(posts: DataFrame, table: str) -> DataFrame:
+    """Create ``table`` for posts without an author, add the required column ``member_id`` to
+    it, and append ``posts``. Fails before appending if any post lacks an author."""
+    spark = posts.sparkSession
+    columns = ["post_id", "title", "body", "published_at", "published_flag"]
+    write_table(posts.select(columns).limit(0), table)
+    spark.sql(f"ALTER TABLE `{table}` ADD COLUMNS (member_id BIGINT)")
+    if not posts.where(F.col("member_id").isNull()).isEmpty():
+        raise ValueError("posts without a member_id")
+    posts.select(*columns, "member_id").write.insertInto(table)
+    return spark.table(table)
+
+
+def stored_flags(posts: DataFrame, table: str, constants: tuple[str, ...] = ("-", "2")) -> DataFrame:
+    """Store the publish flags of ``posts`` as ``table``, append one row without a post for each
+    of the flag texts ``constants``, and read the table back: (post_id, published)."""
+    spark = posts.sparkSession
+    write_table(posts.select("post_id", parse_flag("published_flag").alias("published")), table)
+    rows = spark.createDataFrame([(None, text) for text in constants], "post_id long, flag string")
+    rows.select("post_id", parse_flag("flag").alias("published")).write.insertInto(table)
+    return spark.table(table)
+
+
 def thread_roots(comments: DataFrame) -> DataFrame:
     """Each comment's top-level ancestor and depth: (comment_id, root_id, depth)."""
     nodes = (comments.select("comment_id", "reply_to_id")
@@ -411,6 +458,20 @@ def member_follow_counts_job(spark: SparkSession, folder: str) -> DataFrame:
                                 read_table(spark, folder, "follows"))
 
 
+def member_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    return member_feed(*(read_table(spark, folder, name) for name in ("members", "posts", "follows")))
+
+
+def add_required_column_job(spark: SparkSession, folder: str,
+                            table: str = "authored_posts") -> DataFrame:
+    return posts_with_required_author(read_table(spark, folder, "posts"), table)
+
+
+def append_constant_rows_job(spark: SparkSession, folder: str,
+                             table: str = "publish_flags") -> DataFrame:
+    return stored_flags(read_table(spark, folder, "posts"), table)
+
+
 def validated_load_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Validate the four tables as one batch into an empty store and load them if clean."""
     store = BlogStore(spark, root or run_location(spark, "blog_store"))

@@ -184,3 +184,23 @@ def rule_counts_sql(batch_filter: dict[str, str] | None = None) -> str:
 
 
 VALIDATED_LOAD_SQL = rule_counts_sql()
+
+MEMBER_FEED_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT follower_id, following_id FROM follows
+  WHERE follower_id <> following_id
+    AND follower_id IN (SELECT member_id FROM members WHERE member_id IS NOT NULL)
+    AND following_id IN (SELECT member_id FROM members WHERE member_id IS NOT NULL)),
+published AS (
+  SELECT DISTINCT post_id, member_id, published_at FROM posts
+  WHERE lower(trim(published_flag)) = 'true'
+     OR (regexp_full_match(trim(published_flag), '[+-]?[0-9]*')
+         AND regexp_matches(published_flag, '[1-9]'))),
+feed AS (
+  SELECT follower_id AS member_id, row_number() OVER (
+           PARTITION BY follower_id ORDER BY published_at DESC NULLS LAST, post_id DESC NULLS LAST)
+           AS position,
+         post_id, following_id AS author_id, published_at
+  FROM pairs JOIN published ON published.member_id = following_id)
+SELECT member_id, CAST(position AS INTEGER) AS position, post_id, author_id, published_at
+FROM feed WHERE position <= 10"""

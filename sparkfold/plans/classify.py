@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.text import normalize_label
-from sparkfold.operators.neighbours import SearchSpec, label_tallies, nearest_neighbours, vote
+from sparkfold.operators.neighbours import SearchSpec, label_tallies, nearest_neighbours, nearest_to_row, vote
 from sparkfold.session import table_location
 from sparkfold.sources.tables import append_rows, create_table, read_table
 
@@ -86,12 +86,6 @@ def predict_ids(samples: DataFrame, ids: DataFrame, spec: SearchSpec = SPEC) ->
         F.col("probe_id").alias("sample_id"), F.col("label").alias("actual"), "prediction")
 
 
-def first_test_id(samples: DataFrame) -> DataFrame:
-    """One row ``sample_id``: the smallest id among test rows."""
-    return (samples.where(F.col("split") == "test").agg(F.min("sample_id").alias("sample_id"))
-            .where(F.col("sample_id").isNotNull()))
-
-
 def neighbour_votes(samples: DataFrame, spec: SearchSpec = SPEC) -> DataFrame:
     """Votes per label among each test sample's neighbours: (sample_id, label, votes)."""
     prepared = prepare_samples(samples)
@@ -177,7 +171,7 @@ def new_sample_neighbours(samples: DataFrame, spec: SearchSpec = SPEC) -> DataFr
     score) with scores as decimal(18,4)."""
     prepared = prepare_samples(samples)
     probe = newest_row(prepared)
-    found = nearest_neighbours(training_rows(prepared), probe, spec)
+    found = nearest_to_row(training_rows(prepared), probe, spec)
     return (probe.select("probe_id", F.col("label").alias("actual")).join(found, "probe_id")
             .select("actual", F.explode("neighbours").alias("n"))
             .select(F.col("n.rank").cast("int").alias("neighbour_rank"),
@@ -189,7 +183,7 @@ def new_sample_neighbours(samples: DataFrame, spec: SearchSpec = SPEC) -> DataFr
 def new_sample_vote(samples: DataFrame, spec: SearchSpec = SPEC) -> DataFrame:
     """Majority vote for the newest sample: (prediction, votes)."""
     prepared = prepare_samples(samples)
-    found = nearest_neighbours(training_rows(prepared), newest_row(prepared), spec)
+    found = nearest_to_row(training_rows(prepared), newest_row(prepared), spec)
     winner = vote(F.col("neighbours"))
     return found.select(winner["label"].alias("prediction"), winner["votes"].alias("votes")) \
         .where(F.col("prediction").isNotNull())
@@ -258,8 +252,13 @@ def knn_batch_lateral_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def knn_predict_row_job(spark: SparkSession, folder: str) -> DataFrame:
-    samples = _samples(spark, folder)
-    return predict_ids(samples, first_test_id(samples)).select("sample_id", "prediction")
+    """Prediction of the test row with the smallest id."""
+    prepared = prepare_samples(_samples(spark, folder))
+    probe = probe_rows(prepared).orderBy("probe_id").limit(1)
+    found = nearest_to_row(training_rows(prepared), probe, SPEC)
+    return (found.select(F.col("probe_id").alias("sample_id"),
+                         vote(F.col("neighbours"))["label"].alias("prediction"))
+            .where(F.col("prediction").isNotNull()))
 
 
 def knn_score_to_table_job(spark: SparkSession, folder: str,

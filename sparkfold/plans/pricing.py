@@ -22,10 +22,11 @@ aggregate combines map-side, so everything after it is tiny.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.expressions import (
@@ -38,7 +39,7 @@ from sparkfold.functions.expressions import (
     year_of,
 )
 from sparkfold.operators.relational import densify_grid, pivot_columns
-from sparkfold.session import cut_lineage
+from sparkfold.session import cut_lineage, cut_lineage_observed
 from sparkfold.sources.tables import latest_per_key, read_table, union_all, write_table
 
 # Country filters of the standard reports: ISO codes on the order layout, country names
@@ -112,11 +113,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 # Order layout
 
 
-def order_line_perimeter(t: SalesTables,
-                         countries: Sequence[str] = ORDER_COUNTRY_CODES) -> DataFrame:
+def enriched_lines(t: SalesTables,
+                   countries: Sequence[str] = ORDER_COUNTRY_CODES) -> DataFrame:
     """Enriched order lines of customers whose territory code is in ``countries``.
 
-    Columns: line_id, order_qty, unit_price, unit_price_discount, unit_price_adjusted,
+    Columns: line_id, product_id, order_qty, unit_price, unit_price_discount, unit_price_adjusted,
     order_year, category_id, category_name, currency_rate.
     """
     kept_territories = (t.territories.where(ci_in("country_region_code", countries))
@@ -134,13 +135,19 @@ def order_line_perimeter(t: SalesTables,
     joined = with_categories(distinct_lines(t.order_lines).join(headers, "order_id"),
                              t.products, t.product_subcategories)
     return joined.select(
-        "line_id", "order_qty", "unit_price", "unit_price_discount",
+        "line_id", "product_id", "order_qty", "unit_price", "unit_price_discount",
         adjusted_price("unit_price", "unit_price_discount",
                        F.coalesce(F.col("currency_rate"), F.lit(1.0)))
         .alias("unit_price_adjusted"),
         "order_year", "category_id", "category_name", "currency_rate")
 
 
+def order_line_perimeter(t: SalesTables,
+                         countries: Sequence[str] = ORDER_COUNTRY_CODES) -> DataFrame:
+    """The lines of :func:`enriched_lines` without their product, as the reports use them."""
+    return enriched_lines(t, countries).drop("product_id")
+
+
 def category_year_averages(perimeter: DataFrame,
                            keys: Sequence[str] = ("category_id", "category_name")) -> DataFrame:
     """Quantity-weighted average adjusted price and total quantity per category-year."""
@@ -181,6 +188,43 @@ def price_rise_orders(t: SalesTables, countries: Sequence[str] = ORDER_COUNTRY_C
     return rises_above(changes, threshold)
 
 
+def price_rise_drivers(t: SalesTables, countries: Sequence[str] = ORDER_COUNTRY_CODES,
+                       threshold: float = RISE_THRESHOLD) -> DataFrame:
+    """How much each product moved the average price of a category that rose.
+
+    One row per product sold in either of the two years compared. ``part`` is the product's
+    adjusted revenue over the quantity of its whole category in ``year``, ``previous_part``
+    the same in ``previous_year``; both are 0 without sales. The parts of a category-year add
+    up to its average price, the contributions to its rise.
+
+    The lines are summed once per product and year; everything after works on those sums.
+    """
+    sold = cut_lineage(
+        enriched_lines(t, countries).groupBy("category_id", "product_id", "order_year").agg(
+            F.sum(F.col("unit_price_adjusted") * F.col("order_qty")).alias("value"),
+            F.sum("order_qty").alias("quantity")))
+    years = Window.partitionBy("category_id").orderBy("order_year")
+    totals = (sold.groupBy("category_id", "order_year")
+              .agg((F.sum("value") / F.sum("quantity")).alias("avg_price"),
+                   F.sum("quantity").alias("total"))
+              .withColumn("previous_year", F.lag("order_year").over(years))
+              .withColumn("previous_total", F.lag("total").over(years))
+              .withColumn("change", relative_change("avg_price", F.lag("avg_price").over(years))))
+    compared = rises_above(totals, threshold).select(
+        "category_id", F.col("order_year").alias("year"), "previous_year", F.inline(F.array(
+            F.struct("order_year", "total", F.lit(True).alias("now")),
+            F.struct(F.col("previous_year").alias("order_year"),
+                     F.col("previous_total").alias("total"), F.lit(False).alias("now")))))
+
+    def part(now: Column) -> Column:
+        return F.coalesce(F.sum(F.when(now, F.col("value") / F.col("total"))), F.lit(0.0))
+
+    return (sold.join(compared, ["category_id", "order_year"])
+            .groupBy("category_id", "year", "previous_year", "product_id")
+            .agg(part(F.col("now")).alias("part"), part(~F.col("now")).alias("previous_part"))
+            .withColumn("contribution", F.col("part") - F.col("previous_part")))
+
+
 def category_price_changes(t: SalesTables,
                            countries: Sequence[str] = ORDER_COUNTRY_CODES) -> DataFrame:
     """Every category-year with its previous average and change, before any threshold."""
@@ -331,12 +375,9 @@ def requested_names(spark: SparkSession, names: Sequence[str],
 
 @dataclass(frozen=True)
 class TerritoryReport:
-    """A single-territory report: its rows and an observation that counts them.
-
-    ``row_count.get`` is filled once an action has run on ``rows``.
-    """
+    """A single-territory report: its rows, already computed, and how many there are."""
     rows: DataFrame
-    row_count: Observation
+    row_count: int
 
 
 def price_rise_territory(t: SalesTables, country_name: str,
@@ -346,10 +387,9 @@ def price_rise_territory(t: SalesTables, country_name: str,
     unknown = unknown_territories(t.territories, requested_names(spark, [country_name]))
     if unknown.limit(1).count() > 0:
         raise ValueError(f"unknown territory country: {country_name!r}")
-    observation = Observation("price_rise_territory")
-    rows = price_rise_warehouse(t, [country_name], threshold).observe(
-        observation, F.count(F.lit(1)).alias("rows"))
-    return TerritoryReport(rows, observation)
+    rows, seen = cut_lineage_observed(price_rise_warehouse(t, [country_name], threshold),
+                                      rows=F.count(F.lit(1)))
+    return TerritoryReport(rows, seen["rows"])
 
 
 def row_count(rows: DataFrame) -> DataFrame:
@@ -455,6 +495,10 @@ def price_rise_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_rise_orders(SalesTables.read(spark, folder))
 
 
+def price_rise_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return price_rise_drivers(SalesTables.read(spark, folder))
+
+
 def price_rise_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_rise_orders(SalesTables.read(spark, folder), calendar=True)
 
@@ -495,7 +539,10 @@ def price_rise_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_rise_territory_job(spark: SparkSession, folder: str,
                              country_name: str = "canada") -> DataFrame:
-    return price_rise_territory(SalesTables.read(spark, folder), country_name).rows
+    """Price rises of one country; the number of rows is logged with them."""
+    report = price_rise_territory(SalesTables.read(spark, folder), country_name)
+    logging.getLogger(__name__).info("%s: %d rows", country_name, report.row_count)
+    return report.rows
 
 
 def price_rise_row_count_job(spark: SparkSession, folder: str,

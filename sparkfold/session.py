@@ -3,7 +3,6 @@ where jobs write tables and cut lineage."""
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -79,7 +78,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
-
 def cut_lineage_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """:func:`cut_lineage`, also returning aggregate ``metrics`` computed by the same write
     job (for example how many rows are still open), so no second job reads them."""
@@ -87,17 +85,3 @@ def cut_lineage_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     observed = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
     staged = cut_lineage(observed)
     return staged, observation.get
-
-
-_BYTE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1: disabled)."""
-    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
-    match = re.fullmatch(r"(-?\d+)\s*([a-z]*)", text)
-    if not match or match.group(2) not in _BYTE_UNITS:
-        raise ValueError(f"unreadable spark.sql.autoBroadcastJoinThreshold: {text!r}")
-    value = int(match.group(1))
-    return -1 if value < 0 else value * _BYTE_UNITS[match.group(2)]

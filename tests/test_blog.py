@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sparkfold.plans import blog as B
@@ -25,6 +26,7 @@ CASES = [
     (B.comment_thread_roots_job, Q.COMMENT_THREAD_ROOTS_SQL),
     (B.member_follow_counts_job, Q.MEMBER_FOLLOW_COUNTS_SQL),
     (B.comment_thread_sizes_job, Q.COMMENT_THREAD_SIZES_SQL),
+    (B.member_feed_job, Q.MEMBER_FEED_SQL),
 ]
 
 
@@ -151,10 +153,9 @@ def test_unpublished_load_stays_invisible(spark, scratch):
     assert store.stored("members").count() == 1
 
 
-@pytest.fixture(params=["10MB", "1k"], ids=["whole-lookup", "restricted-lookup"])
+@pytest.fixture(params=["10MB", "1k"], ids=["broadcast", "shuffled"])
 def broadcast_setting(spark, request):
-    """Run once with the default broadcast limit and once with a limit small enough that
-    reply-chain rounds restrict their lookup to the pointed-at comments."""
+    """Run once with the default broadcast limit and once with a limit that makes joins shuffle."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
     yield request.param
@@ -175,3 +176,40 @@ def test_hot_parent_resolves_every_comment_once(spark, broadcast_setting):
     assert got[1] == (1, 0) and got[1000] == (1000, 0) and got[1001] == (None, None)
     assert all(got[i] == (1, 1) for i in range(2, 302))
     assert all(got[400 + i] == (1, i + 2) for i in range(12))
+
+
+def test_feed_holds_the_newest_published_posts_of_followed_members(spark):
+    later = T0 + dt.timedelta(days=1)
+    members = spark.createDataFrame([(i, "m", "e", T0) for i in (1, 2, 3, 3)], schema_of("members"))
+    posts = spark.createDataFrame(
+        [(10, "t", "b", T0, "1", 2), (11, "t", "b", later, "true", 2), (12, "t", "b", later, "0", 2),
+         (13, "t", "b", later, "yes", 2), (14, "t", "b", later, "1", 3), (15, "t", "b", T0, "1", 9)],
+        schema_of("posts"))
+    follows = spark.createDataFrame(
+        [(1, T0, 1, 2), (2, T0, 1, 2), (3, T0, 1, 3), (4, T0, 3, 3), (5, T0, 1, 9), (6, T0, 8, 2)],
+        schema_of("follows"))
+    feed = sorted(tuple(r) for r in B.member_feed(members, posts, follows, size=2).collect())
+    assert feed == [(1, 1, 14, 3, later), (1, 2, 11, 2, later)]
+
+
+def test_required_author_is_added_and_checked(spark):
+    posts = spark.createDataFrame([(1, "t", None, T0, " 1", 5), (2, None, "b", None, None, 6)],
+                                  schema_of("posts"))
+    for _ in range(2):
+        stored = B.posts_with_required_author(posts, "authored_posts_test")
+        assert sorted(r.member_id for r in stored.collect()) == [5, 6]
+        assert stored.columns[-1] == "member_id" and stored.where("title = 't'").count() == 1
+    nameless = spark.createDataFrame([(3, "t", "b", T0, "1", None)], schema_of("posts"))
+    with pytest.raises(ValueError):
+        B.posts_with_required_author(posts.union(nameless), "authored_posts_test")
+    assert spark.table("authored_posts_test").count() == 0
+
+
+def test_constant_flags_are_appended_to_the_stored_ones(spark):
+    posts = spark.createDataFrame([(1, "t", "b", T0, "yes", 5), (2, "t", "b", T0, "+1", 5)],
+                                  schema_of("posts"))
+    for _ in range(2):
+        stored = B.stored_flags(posts, "publish_flags_test")
+        assert sorted(map(str, stored.collect())) == sorted(map(str, [
+            Row(post_id=1, published=None), Row(post_id=2, published=True),
+            Row(post_id=None, published=False), Row(post_id=None, published=True)]))

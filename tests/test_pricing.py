@@ -69,7 +69,7 @@ def test_unknown_territory_fails_before_computing(spark, sf001):
 def test_territory_report_counts_its_rows(spark, sf001):
     report = P.price_rise_territory(P.SalesTables.read(spark, sf001), "Canada")
     n = report.rows.count()
-    assert report.row_count.get["rows"] == n
+    assert report.row_count == n
 
 
 def test_all_territories_slice_equals_single_territory(spark, sf001):

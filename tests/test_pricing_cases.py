@@ -169,3 +169,14 @@ def test_join_count_audit_counts_fan_out_once(spark):
     assert [r.delta for r in got] == [0] + [b - a for a, b in zip(want, want[1:])]
     assert [r.step for r in got] == list(P.JOIN_AUDIT_STEPS)
     assert want[1] > want[0] and want[-1] > want[-2]
+
+
+def test_contributions_of_products_add_up_to_the_rise(tables):
+    rises = {(r.category_id, r.year): r for r in P.price_rise_orders(tables, ["US"], -1.0).collect()}
+    drivers = P.price_rise_drivers(tables, ["US"], -1.0).collect()
+    assert rises and {(r.category_id, r.year) for r in drivers} == set(rises)
+    for key, rise in rises.items():
+        own = [r for r in drivers if (r.category_id, r.year) == key]
+        assert sum(r.part for r in own) == pytest.approx(rise.avg_price)
+        assert sum(r.previous_part for r in own) == pytest.approx(rise.previous_avg_price)
+        assert len({r.product_id for r in own}) == len(own)

@@ -5,9 +5,7 @@ from __future__ import annotations
 
 import os
 
-import pytest
 
-from sparkfold.session import broadcast_limit
 from sparkfold.sources.tables import SnapshotTable, append_rows, create_table, literal_row
 
 
@@ -33,17 +31,6 @@ def test_create_table_then_append_literal_rows(spark, scratch):
     assert sorted(tuple(r) for r in again.collect()) == [(7, "x"), (8, None)]
 
 
-@pytest.mark.parametrize("setting,expected", [("10485760b", 10485760), ("10MB", 10 << 20),
-                                              ("1k", 1024), ("2g", 2 << 30), ("-1", -1)])
-def test_broadcast_limit_reads_the_session_setting(spark, setting, expected):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
-    try:
-        assert broadcast_limit(spark) == expected
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-
-
 def test_numbered_snapshots_are_written_once(spark, scratch):
     location = os.path.join(scratch, "numbered")
     schema = spark.createDataFrame([], "k int, v string").schema
