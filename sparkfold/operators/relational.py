@@ -1,6 +1,6 @@
-"""General relational operators: profiles, weighted means, ranking, voting, pivots and
-gap filling. Each is a thin composition of built-in DataFrame operations, written so that
-aggregations combine map-side and ranking filters become partial group limits."""
+"""General relational operators: profiles, ranking, pivots and gap filling. Each is a thin
+composition of built-in DataFrame operations, written so that aggregations combine map-side
+and ranking filters become partial group limits."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkfold.functions.expressions import weighted_mean
-
 
 def value_counts(df: DataFrame, columns: Sequence[str] | str, name: str = "n") -> DataFrame:
     """Rows per distinct value (or value combination); null is its own group."""
@@ -18,28 +16,6 @@ def value_counts(df: DataFrame, columns: Sequence[str] | str, name: str = "n") -
     return df.groupBy(*cols).agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
 
-def global_count(df: DataFrame, name: str = "n") -> DataFrame:
-    """One row holding the number of rows; 0 for an empty input."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
-
-
-def weighted_average(df: DataFrame, keys: Sequence[str], value: str, weight: str,
-                     name: str = "avg_value") -> DataFrame:
-    """sum(value * weight) / sum(weight) per group; a null value keeps its weight."""
-    return df.groupBy(*keys).agg(weighted_mean(value, weight).alias(name))
-
-
-def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns).distinct()
-
-
-def lag_previous(df: DataFrame, keys: Sequence[str], order: str, value: str,
-                 name: str | None = None) -> DataFrame:
-    """Add the previous row's ``value`` within each group (null on the first row)."""
-    window = Window.partitionBy(*keys).orderBy(order)
-    return df.withColumn(name or f"previous_{value}", F.lag(value).over(window))
-
-
 def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                     name: str = "rn") -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -56,26 +32,6 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return with_row_number(df, keys, order, rank_name).where(F.col(rank_name) <= k)
 
 
-def mode_per_group(df: DataFrame, keys: Sequence[str], column: str,
-                   count_name: str = "votes") -> DataFrame:
-    """Most frequent value of ``column`` per group with its count; ties go to the
-    smallest value. The counting aggregate combines map-side."""
-    counts = df.groupBy(*keys, column).agg(F.count(F.lit(1)).cast("bigint").alias(count_name))
-    return top_k_per_group(counts, keys, [F.col(count_name).desc(), F.col(column).asc()], 1,
-                           "_rank").drop("_rank")
-
-
-def top_n(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows under ``order`` (planned as a bounded take-ordered)."""
-    return df.orderBy(*order).limit(n)
-
-
-def majority_vote(df: DataFrame, column: str, count_name: str = "votes") -> DataFrame:
-    """The most frequent value of ``column`` over the whole frame, ties to the smallest."""
-    return (df.groupBy(column).agg(F.count(F.lit(1)).cast("bigint").alias(count_name))
-            .orderBy(F.col(count_name).desc(), F.col(column).asc()).limit(1))
-
-
 def pivot_columns(df: DataFrame, key: str, pivot: str, value: str, values: Sequence[object],
                   prefix: str) -> DataFrame:
     """Spread ``value`` into one ``<prefix><v>`` column per listed pivot value.

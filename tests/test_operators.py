@@ -18,14 +18,8 @@ from sparkfold.functions.expressions import (
 )
 from sparkfold.operators.quality import flag_known, key_profile, missing_values, orphan_count
 from sparkfold.operators.relational import (
-    distinct_values,
-    global_count,
-    lag_previous,
-    majority_vote,
-    mode_per_group,
     pivot_columns,
     top_k_per_group,
-    top_n,
     value_counts,
 )
 from sparkfold.sources.tables import register, union_all, with_added_column
@@ -48,16 +42,6 @@ def test_value_counts_keep_the_null_group(sales):
     assert got == {("a", 3), ("b", 2), (None, 1), ("c", 1)}
 
 
-def test_global_count_gives_one_row_even_when_empty(sales):
-    assert global_count(sales).first().n == 7
-    assert [tuple(r) for r in global_count(sales.where("false")).collect()] == [(0,)]
-
-
-def test_distinct_values_drop_repeats_and_keep_null(sales):
-    got = sorted(distinct_values(sales, ["cat"]).collect(), key=lambda r: (r.cat is None, r.cat))
-    assert [r.cat for r in got] == ["a", "b", "c", None]
-
-
 def test_weighted_mean_keeps_the_weight_of_a_null_value(sales):
     got = {(r.cat, r.year): r.avg for r in sales.groupBy("cat", "year").agg(
         weighted_mean("price", "qty").alias("avg")).collect()}
@@ -65,13 +49,6 @@ def test_weighted_mean_keeps_the_weight_of_a_null_value(sales):
     assert got[("c", None)] is None  # zero total weight gives null, not an error
 
 
-def test_lag_previous_skips_years_without_rows(spark):
-    df = spark.createDataFrame([("a", 2019, 1.0), ("a", 2021, 2.0), ("b", 2020, 3.0)],
-                               "cat string, year int, v double")
-    got = {(r.cat, r.year): r.previous_v for r in lag_previous(df, ["cat"], "year", "v").collect()}
-    assert got == {("a", 2019): None, ("a", 2021): 1.0, ("b", 2020): None}
-
-
 def test_relative_change_is_null_for_a_zero_or_missing_base(spark):
     df = spark.createDataFrame([(12.0, 10.0), (1.0, 0.0), (1.0, None)], "cur double, prev double")
     got = [r.c for r in df.select(relative_change("cur", "prev").alias("c")).collect()]
@@ -87,22 +64,6 @@ def test_top_k_per_group_breaks_ties_by_the_given_order_and_limits_early(spark):
     assert "WindowGroupLimit" in _plan(top)
 
 
-def test_mode_per_group_ties_go_to_the_smallest_value(spark):
-    df = spark.createDataFrame([(1, "y"), (1, "x"), (1, "y"), (1, "x"), (2, "z"), (2, None)],
-                               "k int, v string")
-    got = sorted(tuple(r) for r in mode_per_group(df, ["k"], "v").collect())
-    assert got == [(1, "x", 2), (2, None, 1)]
-
-
-def test_majority_vote_and_top_n_are_bounded_sorts(spark):
-    df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("c",)], "label string")
-    vote = majority_vote(df, "label")
-    assert [tuple(r) for r in vote.collect()] == [("a", 2)]
-    first = top_n(df, [F.col("label").desc()], 2)
-    assert [r.label for r in first.collect()] == ["c", "b"]
-    assert "TakeOrderedAndProject" in _plan(first)
-
-
 def test_pivot_columns_keep_every_key_and_ignore_unlisted_values(sales):
     wide = pivot_columns(sales, "cat", "year", "price", [2019, 2020], "average_")
     got = {r.cat: (r.average_2019, r.average_2020) for r in wide.collect()}
