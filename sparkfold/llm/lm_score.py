@@ -1,36 +1,38 @@
 """Masked pseudo-likelihood of documents.
 
 A small network predicts each word from the two words before and the two after it; a
-document's score is the sum of the log-probabilities of all its words. A word's probability is
-that of its class, which the network predicts, times its share of the class, which comes from
-word counts over the whole corpus. Words outside the vocabulary are spelled: the rest of the
-class is shared out by letter pairs, counted over all rare words of the corpus.
+document's score is the sum of the log-probabilities of all its words. The words of the
+vocabulary are the leaves of a binary tree, sorted by their endings and balanced by how often
+they occur. At each branch the network tells which side the word is on, so every word depends
+on its context, at the cost of a few branches instead of the whole vocabulary. Words outside
+the vocabulary share one leaf and are spelled: by letter pairs, counted over all rare words
+of the corpus.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm.text import Memo, blocks, read_documents, words
 from sparkfold.session import cut_lineage
 
 VOCABULARY = 50_000
-# The most frequent words are classes of their own; others share one by their last letters.
-OWN_CLASS, ENDING_CLASSES = 32, 32
-CLASSES = OWN_CLASS + ENDING_CLASSES
-# Context words are told apart up to this rank, and by class beyond it.
-CONTEXT_WORDS = 4000
+# Context words are told apart up to this rank, and by their last two letters beyond it.
+CONTEXT_WORDS, ENDINGS = 4000, 32
 CONTEXT = (-2, -1, 1, 2)
 HIDDEN = 32
-TRAINING_TEXTS, TRAINING_CHARS = 800, 10_000
+# So many branches from the top are computed for all words at once.
+UPPER = 31
+TRAINING_TEXTS, TRAINING_WORDS = 800, 2000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -47,116 +49,225 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("times").alias("times")))
 
 
-def ending_class(word: Column) -> Column:
-    """Class of a word by its last two letters."""
-    return (F.crc32(F.encode(F.right(word, F.lit(2)), "utf-8")) % ENDING_CLASSES + OWN_CLASS).cast("int")
+def ending(word: str) -> int:
+    return zlib.crc32(word[-2:].encode("utf-8", "surrogatepass")) % ENDINGS
 
 
 @dataclass
-class LanguageScorer:
-    """Ranks and class shares of known words, spelling of others, and the network."""
+class Vocabulary:
+    """Ranks of known words, and the spelling of others."""
 
     rank: dict[str, int]
-    share: np.ndarray
-    rest: np.ndarray
     spelling: dict[str, float]
     unseen: float
-    context: np.ndarray
-    hidden: np.ndarray
-    output: np.ndarray
-    offsets: np.ndarray
-
-    def describe(self, found: list[str]) -> list[tuple[int, int, float]]:
-        """Class, number as a context word, and log-share of the class, of each word."""
-        described = []
-        for word in found:
-            rank = self.rank.get(word, VOCABULARY)
-            ending = OWN_CLASS + zlib.crc32(word[-2:].encode("utf-8", "surrogatepass")) % ENDING_CLASSES
-            own = rank if rank < OWN_CLASS else ending
-            if rank < VOCABULARY:
-                share = self.share[rank]
-            else:
-                marked = f"^{word}$"
-                share = self.rest[own] + sum(self.spelling.get(marked[i:i + 2], self.unseen)
-                                             for i in range(len(marked) - 1))
-            described.append((own, 1 + (rank if rank < CONTEXT_WORDS else CONTEXT_WORDS + own), share))
-        return described
-
-    def prepare(self, texts: list[str], memo: Memo) -> tuple[np.ndarray, ...]:
-        """Class, context numbers (0 beyond either end of the text) and share of every word,
-        and where each text's words begin."""
-        found, offsets = words(texts)
-        memo.learn(found)
-        described = np.array([memo[word] for word in found]).reshape(-1, 3)
+
+    def spell(self, found: list[str]) -> list[tuple[int, float]]:
+        """Number and log-probability of the letters of words that have no rank."""
+        return [(len(self.rank) + ending(word),
+                 sum(self.spelling.get(pair, self.unseen) for pair in map("".join, zip(f"^{word}", f"{word}$"))))
+                for word in found]
+
+    def encode(self, texts: list[str], memo: Memo) -> tuple[list[bytes], list[float]]:
+        """Each text as 32-bit word numbers, and the summed spelling of its unknown words."""
+        numbers, spelled = [], []
+        for part in blocks(texts):
+            found, offsets = words(texts[part])
+            number = np.fromiter(map(self.rank.get, found, repeat(-1)), np.int32, len(found))
+            unknown = np.flatnonzero(number < 0)
+            described = np.array(memo.lookup([found[i] for i in unknown])).reshape(-1, 2)
+            number[unknown] = described[:, 0]
+            sums = np.append(0, np.cumsum(described[:, 1]))[np.searchsorted(unknown, offsets)]
+            numbers += [number[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+            spelled += np.diff(sums).tolist()
+        return numbers, spelled
+
+
+@dataclass
+class Tree:
+    """Branches over leaves in a fixed order, level by level from the top.
+
+    For each branch: the first leaf on the right side, the branches on the left and right side
+    (-1 for a leaf), and the log-odds of the right side in the corpus. For each leaf: its side
+    (1 right, -1 left, 0 elsewhere) at every one of the first ``UPPER`` branches, and the first
+    branch below those (or -1).
+    """
+
+    middle: np.ndarray
+    below: np.ndarray
+    odds: np.ndarray
+    sides: np.ndarray
+    lower: np.ndarray
+
+    @classmethod
+    def over(cls, times: np.ndarray) -> Tree:
+        """Halve the occurrences at every branch as evenly as the order allows."""
+        until, size = np.append(0.0, np.cumsum(times)), len(times) - 1
+        tree = cls(np.zeros(size, np.int64), np.full((size, 2), -1), np.zeros(size, np.float32),
+                   np.zeros((size + 1, min(size, UPPER)), np.int8), np.full(size + 1, -1))
+        parts, made = deque([(0, len(times), -1, 0)]), 0
+        while parts:
+            first, end, above, side = parts.popleft()
+            if end - first < 2:
+                continue
+            half = (until[first] + until[end]) / 2
+            cut = int(np.searchsorted(until, half))
+            cut -= int(half - until[cut - 1] < until[cut] - half)
+            cut = min(max(cut, first + 1), end - 1)
+            tree.middle[made] = cut
+            tree.odds[made] = np.log((until[end] - until[cut]) / (until[cut] - until[first]))
+            if above >= 0:
+                tree.below[above, side] = made
+            if made < UPPER:
+                tree.sides[first:cut, made], tree.sides[cut:end, made] = -1, 1
+            elif above < UPPER:
+                tree.lower[first:end] = made
+            parts += [(first, cut, made, 0), (cut, end, made, 1)]
+            made += 1
+        return tree
+
+
+@dataclass
+class Network:
+    """A row of weights for each context word at each place, then one for each branch.
+
+    ``leaf`` and ``near`` are the leaf and the context word of every word number; the last
+    entry of ``near`` stands for places beyond either end of a text.
+    """
+
+    tree: Tree
+    leaf: np.ndarray
+    near: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def untrained(cls, known: list[str], times: np.ndarray, rest: int) -> Network:
+        """A network that gives every word its frequency, whatever stands around it."""
+        order = sorted(range(len(known)), key=lambda i: known[i][::-1])
+        leaf = np.full(len(known) + ENDINGS, len(known))
+        leaf[order] = np.arange(len(known))
+        near = np.array([i if i < CONTEXT_WORDS else CONTEXT_WORDS + ending(word)
+                         for i, word in enumerate(known)]
+                        + [CONTEXT_WORDS + i for i in range(ENDINGS + 1)])
+        # One more occurrence keeps a share for words never seen.
+        tree = Tree.over(np.append(times[order], rest + 1))
+        weights = np.zeros((len(CONTEXT) * (CONTEXT_WORDS + ENDINGS + 1) + len(known), HIDDEN), np.float32)
+        around = weights[:len(weights) - len(known)]
+        around[:] = np.random.default_rng(0).normal(0, 0.1, around.shape)
+        return cls(tree, leaf, near, weights)
+
+    def windows(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Leaf of every word, rows of weights of the words around it, and where each text's
+        words begin."""
+        number = np.frombuffer(b"".join(texts), np.int32)
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts)) // number.itemsize
         margin = max(CONTEXT)
-        number = np.zeros(len(found) + (len(texts) + 1) * margin, np.int64)
-        place = np.arange(len(found)) + margin * (1 + np.repeat(np.arange(len(texts)), np.diff(offsets)))
-        number[place] = described[:, 1]
-        around = np.stack([number[place + step] for step in CONTEXT], axis=1)
-        return described[:, 0].astype(np.int64), around, described[:, 2], offsets
+        near = np.full(len(number) + (len(texts) + 1) * margin, self.near[-1])
+        place = np.arange(len(number)) + margin * (1 + np.repeat(np.arange(len(texts)), lengths))
+        near[place] = self.near[number]
+        around = np.stack([near[place + step] + i * (CONTEXT_WORDS + ENDINGS + 1)
+                           for i, step in enumerate(CONTEXT)])
+        return self.leaf[number], around, np.append(0, np.cumsum(lengths))
 
     def layer(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.context[i][around[:, i]] for i in range(len(CONTEXT))) + self.hidden)
-
-    def class_scores(self, layer: np.ndarray) -> np.ndarray:
-        """Log-probability of every class."""
-        scores = layer @ self.output + self.offsets
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    def score(self, texts: list[str], memo: Memo) -> tuple[np.ndarray, np.ndarray]:
-        """Summed log-probability and number of words of each text."""
-        totals, lengths = [np.zeros(0)], [np.zeros(0, np.int64)]
-        for part in blocks(texts, 100_000):
-            own, around, share, offsets = self.prepare(texts[part], memo)
-            chosen = self.class_scores(self.layer(around))[np.arange(len(own)), own] + share
-            sums = np.append(0, np.cumsum(chosen))
-            totals.append(sums[offsets[1:]] - sums[offsets[:-1]])
-            lengths.append(np.diff(offsets))
-        return np.concatenate(totals), np.concatenate(lengths)
-
-    def train(self, texts: list[str], epochs: int = 3, batch: int = 1024) -> None:
-        """Fit the network by stochastic gradient descent (Adagrad)."""
-        own, around, _, _ = self.prepare(texts, Memo(self.describe))
+        layer = np.tanh(sum(self.weights[rows] for rows in around))
+        # A constant, by which branches learn what holds in any context.
+        layer[:, 0] = 1
+        return layer
+
+    def upper(self, leaf: np.ndarray, layer: np.ndarray) -> tuple[slice, np.ndarray, np.ndarray]:
+        """Rows of weights of the upper branches, each word's side there, and the log-odds of
+        that side."""
+        first = len(self.weights) - len(self.tree.middle)
+        side = self.tree.sides[leaf].astype(np.float32)
+        rows = slice(first, first + side.shape[1])
+        return rows, side, (layer @ self.weights[rows].T + self.tree.odds[:side.shape[1]]) * side
+
+    def lower(self, leaf: np.ndarray, layer: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Level by level below the upper branches: the words that have a branch there, their
+        part of ``layer``, the branch's row of weights, the word's side, and its log-odds."""
+        first = len(self.weights) - len(self.tree.middle)
+        branch = self.tree.lower[leaf]
+        left = np.flatnonzero(branch >= 0)
+        branch = branch[left]
+        while len(left):
+            right = (leaf[left] >= self.tree.middle[branch]).astype(np.int64)
+            side, part = (2 * right - 1).astype(np.float32), layer[left]
+            odds = np.einsum("ij,ij->i", part, self.weights[first + branch]) + self.tree.odds[branch]
+            yield left, part, first + branch, side, odds * side
+            branch = self.tree.below[branch, right]
+            goes_on = np.flatnonzero(branch >= 0)
+            left, branch = left[goes_on], branch[goes_on]
+
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """Summed log-probability of the leaves of each text's words."""
+        def log_share(odds: np.ndarray) -> np.ndarray:
+            return np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
+
+        totals = [np.zeros(0)]
+        for part in blocks(texts, 20_000):
+            leaf, around, offsets = self.windows(texts[part])
+            layer = self.layer(around)
+            _, side, odds = self.upper(leaf, layer)
+            chosen = np.einsum("ij,ij->i", log_share(odds), np.abs(side)).astype(np.float64)
+            for own, _, _, _, odds in self.lower(leaf, layer):
+                chosen[own] += log_share(odds)
+            totals.append(np.diff(np.append(0, np.cumsum(chosen))[offsets]))
+        return np.concatenate(totals)
+
+
+class Training:
+    """Stochastic gradient descent (Adagrad) on a copy of a network, and how often each row
+    of its weights was used."""
+
+    def __init__(self, network: Network):
+        self.network = replace(network, weights=network.weights.copy())
+        self.squares = np.ones_like(network.weights)
+        self.used = np.zeros(len(network.weights), np.float32)
+
+    def learn(self, texts: list[bytes], batch: int = 4096) -> None:
         rng = np.random.default_rng(0)
-        parameters = [self.context, self.hidden, self.output, self.offsets]
-        squares = [np.full_like(p, 1e-3) for p in parameters]
-        for _ in range(epochs):
-            order = rng.permutation(len(own))
+        for part in blocks(texts):
+            leaf, around, _ = self.network.windows(texts[part])
+            order = rng.permutation(len(leaf))
             for first in range(0, len(order), batch):
                 chosen = order[first:first + batch]
-                layer = self.layer(around[chosen])
-                wrong = np.exp(self.class_scores(layer))
-                wrong[np.arange(len(chosen)), own[chosen]] -= 1
-                wrong /= len(chosen)
-                back = (wrong @ self.output.T) * (1 - layer ** 2)
-                slopes = [np.zeros_like(self.context), back.sum(axis=0), layer.T @ wrong, wrong.sum(axis=0)]
-                for i in range(len(CONTEXT)):
-                    np.add.at(slopes[0][i], around[chosen, i], back)
-                for p, slope, square in zip(parameters, slopes, squares):
-                    square += slope ** 2
-                    p -= 0.1 * slope / np.sqrt(square)
-
-
-def train_on(docs: DataFrame) -> LanguageScorer:
-    """Count the words of all of ``docs``, and fit the network on up to ``TRAINING_TEXTS``
-    texts chosen by hash, none longer than ``TRAINING_CHARS``."""
+                # In the order of the leaves, words at the same branch are neighbours.
+                chosen = chosen[np.argsort(leaf[chosen])]
+                self.step(leaf[chosen], around[:, chosen])
+
+    def step(self, leaf: np.ndarray, around: np.ndarray) -> None:
+        layer = self.network.layer(around)
+        rows, side, odds = self.network.upper(leaf, layer)
+        wrong = side / (1 + np.exp(np.minimum(odds, 80)))
+        back = wrong @ self.network.weights[rows]
+        self.move(rows, wrong.T @ layer, np.abs(side).sum(axis=0))
+        for own, part, rows, side, odds in self.network.lower(leaf, layer):
+            wrong = (side / (1 + np.exp(np.minimum(odds, 80))))[:, None]
+            back[own] += wrong * self.network.weights[rows]
+            self.gather(rows, wrong * part)
+        back *= 1 - layer ** 2
+        for rows in around:
+            order = np.argsort(rows)
+            self.gather(rows[order], back[order])
+
+    def gather(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Add up the slopes of equal ``rows``, which are neighbours, and move the weights."""
+        starts = np.append(0, np.flatnonzero(rows[1:] != rows[:-1]) + 1)
+        self.move(rows[starts], np.add.reduceat(slopes, starts, axis=0), np.diff(np.append(starts, len(rows))))
+
+    def move(self, rows: np.ndarray | slice, slope: np.ndarray, times: np.ndarray) -> None:
+        self.squares[rows] += slope ** 2
+        self.network.weights[rows] += 0.1 * slope / np.sqrt(self.squares[rows])
+        self.used[rows] += times
+
+
+def count_vocabulary(docs: DataFrame) -> tuple[Vocabulary, Network]:
+    """The vocabulary of all of ``docs``, and a network that knows how frequent its
+    words are."""
     counts = cut_lineage(word_counts(docs))
     known = counts.orderBy(F.desc("times"), "word").limit(VOCABULARY).toPandas()
-    ending = counts.groupBy(ending_class(F.col("word")).alias("class")).agg(F.sum("times").alias("times"))
-    total = np.zeros(CLASSES)
-    for row in ending.collect():
-        total[row["class"]] = row["times"]
+    total = counts.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
     times = known["times"].to_numpy(np.float64)
-    own = np.array([OWN_CLASS + zlib.crc32(word[-2:].encode()) % ENDING_CLASSES
-                    for word in known["word"]], np.int64)
-    alone = slice(0, OWN_CLASS)
-    np.subtract.at(total, own[alone], times[alone])
-    own[alone] = np.arange(len(own[alone]))
-    total[own[alone]] = times[alone]
-    # One more occurrence for each class keeps a share for words never seen.
-    total += 1
-    rest = total - np.bincount(own, times, minlength=CLASSES)
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
     least = times.min() if len(times) == VOCABULARY else 0
     pairs = (counts.where((F.col("times") <= least) | F.lit(len(times) < VOCABULARY))
@@ -165,18 +276,32 @@ def train_on(docs: DataFrame) -> LanguageScorer:
              .groupBy("pair").agg(F.sum("times").alias("times")).toPandas())
     follows = pairs.groupby(pairs["pair"].str[0])["times"].transform("sum") if len(pairs) else []
     spelling = dict(zip(pairs["pair"], np.log(pairs["times"] / (follows + 1.0)))) if len(pairs) else {}
-    rng = np.random.default_rng(0)
-    scorer = LanguageScorer(
-        dict(zip(known["word"], range(len(known)))), np.log(times / total[own]), np.log(rest),
-        spelling, float(np.log(1e-4)),
-        rng.normal(0, 0.1, (len(CONTEXT), 1 + CONTEXT_WORDS + CLASSES, HIDDEN)).astype(np.float32),
-        np.zeros(HIDDEN, np.float32), np.zeros((HIDDEN, CLASSES), np.float32),
-        np.log(total / total.sum()).astype(np.float32))
-    scorer.rest -= np.log(total)
-    sample = (docs.where(F.length("text").between(1, TRAINING_CHARS)).select("text")
-              .orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS).toPandas()["text"])
-    scorer.train(sample.tolist())
-    return scorer
+    vocabulary = Vocabulary(dict(zip(known["word"], range(len(known)))), spelling, float(np.log(1e-4)))
+    return vocabulary, Network.untrained(known["word"].tolist(), times, total - int(times.sum()))
+
+
+def encoded_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """doc_id, ``words`` as 32-bit numbers, and ``spelled``, the summed log-probability of the
+    letters of unknown words."""
+    @F.pandas_udf("words binary, spelled double")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        memo = Memo(vocabulary.spell, 200_000)
+        for texts in batches:
+            numbers, spelled = vocabulary.encode(texts.tolist(), memo)
+            yield pd.DataFrame({"words": numbers, "spelled": spelled})
+
+    return docs.select("doc_id", encoded(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "found.*")
+
+
+def train_on(encoded: DataFrame, network: Network) -> Network:
+    """Fit the network on up to ``TRAINING_TEXTS`` texts chosen by hash, none longer than
+    ``TRAINING_WORDS``."""
+    sample = (encoded.where(F.length("words").between(1, 4 * TRAINING_WORDS)).select("words")
+              .orderBy(F.xxhash64("words"), "words").limit(TRAINING_TEXTS).toPandas()["words"])
+    training = Training(network)
+    for _ in range(3):
+        training.learn(sample.tolist())
+    return training.network
 
 
 def scored_documents(docs: DataFrame) -> DataFrame:
@@ -186,17 +311,17 @@ def scored_documents(docs: DataFrame) -> DataFrame:
     word), one row per row. Texts that are null or have no word have 0 words, a sum of 0 and
     a null score. Columns other than ``doc_id`` and ``text`` are not read.
     """
-    scorer = train_on(docs)
+    vocabulary, network = count_vocabulary(docs)
+    encoded = cut_lineage(encoded_documents(docs, vocabulary))
+    network = train_on(encoded, network)
 
-    @F.pandas_udf("n_words long, log_likelihood double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        memo = Memo(scorer.describe, 200_000)
+    @F.pandas_udf("double")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            total, length = scorer.score(texts.tolist(), memo)
-            yield pd.DataFrame({"n_words": length, "log_likelihood": total})
+            yield pd.Series(network.score(texts.tolist()), dtype="float64")
 
-    return (docs.select("doc_id", scored(F.coalesce("text", F.lit(""))).alias("found"))
-            .select("doc_id", "found.*")
+    return (encoded.select("doc_id", F.expr("length(words) div 4").alias("n_words"),
+                           (scored("words") + F.col("spelled")).alias("log_likelihood"))
             .withColumn("score", F.try_divide("log_likelihood", "n_words")))
 
 
