@@ -7,6 +7,9 @@ they occur. At each branch the network tells which side the word is on, so every
 on its context, at the cost of a few branches instead of the whole vocabulary. Words outside
 the vocabulary share one leaf and are spelled: by letter pairs, counted over all rare words
 of the corpus.
+
+The network learns from all texts, in rounds. In a round every task goes on from the common
+weights with its own texts, and the changes are averaged for each row of the weights.
 """
 
 from __future__ import annotations
@@ -32,7 +35,11 @@ CONTEXT = (-2, -1, 1, 2)
 HIDDEN = 32
 # So many branches from the top are computed for all words at once.
 UPPER = 31
-TRAINING_TEXTS, TRAINING_WORDS = 800, 2000
+# Every text is used in one of the rounds, and repeatedly if the table has few words.
+ROUNDS = 3
+LEAST_WORDS, MOST_PASSES = 1_000_000, 20
+# Rows of the weights that travel together.
+ROWS = 1024
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -224,11 +231,11 @@ class Training:
         self.squares = np.ones_like(network.weights)
         self.used = np.zeros(len(network.weights), np.float32)
 
-    def learn(self, texts: list[bytes], batch: int = 4096) -> None:
+    def learn(self, texts: list[bytes], passes: int, batch: int = 4096) -> None:
         rng = np.random.default_rng(0)
         for part in blocks(texts):
             leaf, around, _ = self.network.windows(texts[part])
-            order = rng.permutation(len(leaf))
+            order = np.concatenate([rng.permutation(len(leaf)) for _ in range(passes)])
             for first in range(0, len(order), batch):
                 chosen = order[first:first + batch]
                 # In the order of the leaves, words at the same branch are neighbours.
@@ -261,9 +268,38 @@ class Training:
         self.used[rows] += times
 
 
-def count_vocabulary(docs: DataFrame) -> tuple[Vocabulary, Network]:
-    """The vocabulary of all of ``docs``, and a network that knows how frequent its
-    words are."""
+def trained_round(encoded: DataFrame, network: Network, passes: int) -> Network:
+    """The network after every task went on with its part of ``encoded``. Changes are averaged
+    for each row of the weights, by how often the tasks used it."""
+    def changes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        training = Training(network)
+        for batch in batches:
+            training.learn(batch["words"].tolist(), passes)
+        used = training.used[:, None]
+        change = np.hstack([(training.network.weights - network.weights) * used, used])
+        for first in range(0, len(change), ROWS):
+            if used[first:first + ROWS].any():
+                yield pd.DataFrame({"first": [first], "change": [change[first:first + ROWS].tobytes()]})
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for first, change in zip(batch["first"], batch["change"]):
+                total[first] = total.get(first, 0) + np.frombuffer(change, np.float32).astype(np.float64)
+        yield pd.DataFrame({"first": list(total), "change": [one.tobytes() for one in total.values()]})
+
+    schema = "first long, change binary"
+    weights = network.weights.copy()
+    for row in (encoded.select("words").mapInPandas(changes, schema).repartition("first")
+                .mapInPandas(summed, schema).collect()):
+        change = np.frombuffer(row["change"]).reshape(-1, HIDDEN + 1)
+        weights[row["first"]:row["first"] + ROWS] += change[:, :-1] / np.maximum(change[:, -1:], 1)
+    return replace(network, weights=weights)
+
+
+def count_vocabulary(docs: DataFrame) -> tuple[Vocabulary, Network, int]:
+    """The vocabulary of all of ``docs``, a network that knows how frequent its words are, and
+    the number of all words."""
     counts = cut_lineage(word_counts(docs))
     known = counts.orderBy(F.desc("times"), "word").limit(VOCABULARY).toPandas()
     total = counts.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
@@ -277,7 +313,7 @@ def count_vocabulary(docs: DataFrame) -> tuple[Vocabulary, Network]:
     follows = pairs.groupby(pairs["pair"].str[0])["times"].transform("sum") if len(pairs) else []
     spelling = dict(zip(pairs["pair"], np.log(pairs["times"] / (follows + 1.0)))) if len(pairs) else {}
     vocabulary = Vocabulary(dict(zip(known["word"], range(len(known)))), spelling, float(np.log(1e-4)))
-    return vocabulary, Network.untrained(known["word"].tolist(), times, total - int(times.sum()))
+    return vocabulary, Network.untrained(known["word"].tolist(), times, total - int(times.sum())), total
 
 
 def encoded_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -293,15 +329,13 @@ def encoded_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.select("doc_id", encoded(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "found.*")
 
 
-def train_on(encoded: DataFrame, network: Network) -> Network:
-    """Fit the network on up to ``TRAINING_TEXTS`` texts chosen by hash, none longer than
-    ``TRAINING_WORDS``."""
-    sample = (encoded.where(F.length("words").between(1, 4 * TRAINING_WORDS)).select("words")
-              .orderBy(F.xxhash64("words"), "words").limit(TRAINING_TEXTS).toPandas()["words"])
-    training = Training(network)
-    for _ in range(3):
-        training.learn(sample.tolist())
-    return training.network
+def train_on(encoded: DataFrame, network: Network, total: int) -> Network:
+    """Fit the network on all texts, each in one of the rounds."""
+    own_round = F.pmod(F.xxhash64("doc_id", "words"), F.lit(ROUNDS))
+    passes = min(MOST_PASSES, -(-LEAST_WORDS // max(total, 1)))
+    for i in range(ROUNDS):
+        network = trained_round(encoded.where(own_round == i), network, passes)
+    return network
 
 
 def scored_documents(docs: DataFrame) -> DataFrame:
@@ -311,9 +345,9 @@ def scored_documents(docs: DataFrame) -> DataFrame:
     word), one row per row. Texts that are null or have no word have 0 words, a sum of 0 and
     a null score. Columns other than ``doc_id`` and ``text`` are not read.
     """
-    vocabulary, network = count_vocabulary(docs)
+    vocabulary, network, total = count_vocabulary(docs)
     encoded = cut_lineage(encoded_documents(docs, vocabulary))
-    network = train_on(encoded, network)
+    network = train_on(encoded, network, total)
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
