@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm.text import LETTER, blocks, code_point_classes, read_documents
+from sparkfold.llm.text import LETTER, blocks, code_point_classes, different_texts, read_documents
 
 UNKNOWN = "und"
 BUCKETS = 1 << 13
@@ -114,12 +114,10 @@ def train(texts: list[str], labels: list[str], steps: int = 300) -> LanguageMode
 
 
 def train_on(labelled: DataFrame) -> LanguageModel | None:
-    """Fit on up to ``TEXTS_PER_LANGUAGE`` rows of each ``lang``, chosen by a hash of the
+    """Fit on up to ``TEXTS_PER_LANGUAGE`` different texts of each ``lang``, chosen by a hash of the
     text; None if no row has both a language and a text."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (labelled.where(F.col("lang").isNotNull() & (F.length("text").between(1, TRAINING_CHARS)))
-              .select("lang", "text").withColumn("rank", F.row_number().over(order))
-              .where(F.col("rank") <= TEXTS_PER_LANGUAGE).orderBy("lang", "rank").toPandas())
+    usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, TRAINING_CHARS))
+    sample = different_texts(usable, TEXTS_PER_LANGUAGE, "lang").orderBy("lang", "rank").toPandas()
     return train(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm.text import read_documents
+from sparkfold.llm.text import different_texts, read_documents
 
 # Patterns of known kinds of secrets, in the order in which equal positions are listed.
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -96,10 +96,10 @@ def train(random: Sequence[str], ordinary: Sequence[str]) -> SecretModel:
 
 
 def train_on(docs: DataFrame) -> SecretModel:
-    """Ordinary samples are the words of up to ``TRAINING_TEXTS`` texts chosen by hash, leaving
-    out what the fixed patterns match."""
-    texts = (docs.where(F.length("text").between(1, TRAINING_CHARS)).select("text")
-             .orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS).toPandas()["text"])
+    """Ordinary samples are the words of up to ``TRAINING_TEXTS`` different texts chosen by
+    hash, leaving out what the fixed patterns match."""
+    usable = docs.where(F.length("text").between(1, TRAINING_CHARS))
+    texts = different_texts(usable, TRAINING_TEXTS).orderBy("rank").toPandas()["text"]
     ordinary = []
     for text in texts:
         for start, _, end in reversed(base_spans(text)):

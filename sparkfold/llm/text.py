@@ -13,7 +13,7 @@ import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The pre-token pattern whose matches the splitter below reproduces.
@@ -34,6 +34,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def different_texts(rows: DataFrame, most: int, *labels: str) -> DataFrame:
+    """``labels``, ``text`` and ``rank`` of up to ``most`` different texts for each value of the
+    labels, chosen by a hash of the text. Copies count once, so they cannot fill the sample."""
+    order = Window.partitionBy(*labels).orderBy(F.xxhash64("text"), "text")
+    return (rows.select(*labels, "text").withColumn("rank", F.dense_rank().over(order))
+            .where(F.col("rank") <= most).dropDuplicates([*labels, "rank"]))
+
+
 def word_array(text: Column) -> Column:
     """Lower-cased runs of letters and digits; an empty array for null or wordless text."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
