@@ -3,9 +3,10 @@
 Periods are dealt to octaves. For the octave of periods from P to 2P a text is cut into tiles at
 every P-th word, each reaching over its neighbours. A passage that repeats three times covers the
 whole core of at least one tile, so tiles whose core does not begin like a later part of the tile
-are left out early. The others are spread over all tasks and solved alone: the Z-function at a
-tile's boundary gives, for every period at once, how far the words agree with those one period on.
-Fragments of one document and period then meet and are stitched where they touch.
+are left out early. The others are solved one by one where they are, so texts are never shuffled:
+the Z-function at a tile's boundary gives, for every period at once, how far the words agree with
+those one period on. Only the fragments found are shuffled, by document and period, and stitched
+where they touch.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ LEAST_WORDS, LEAST_REPEATS = 24, 3
 # The first octave holds all periods below 2 * BASE. A passage of 24 words that repeats three
 # times agrees with itself, one period on, over 16 words or more: over a whole core of 8.
 BASE = 8
-TILE = "owner long, print long, scale int, start long, words binary"
 FRAGMENT = "owner long, print long, period long, start long, end long"
 
 
@@ -103,24 +103,13 @@ def fragments(scale: int, start: int, words: np.ndarray) -> Iterator[tuple[int,
         yield period, start - back, start + agree
 
 
-def _tiled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["owner", "print", "scale", "start", "words"]
-    for batch in batches:
-        rows = []
-        for owner, text_print, text in zip(batch["owner"], batch["print"], batch["text"]):
-            for scale, start, words in tiles(word_numbers(text)):
-                rows.append((owner, text_print, scale, start, words.tobytes()))
-                if len(rows) == 1000:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows = []
-        yield pd.DataFrame(rows, columns=columns)
-
-
-def _solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The fragments of every tile of every text."""
     for batch in batches:
         yield pd.DataFrame(
-            [(row.owner, row.print, *found) for row in batch.itertuples()
-             for found in fragments(row.scale, row.start, np.frombuffer(row.words, np.int32))],
+            [(owner, text_print, *fragment)
+             for owner, text_print, text in zip(batch["owner"], batch["print"], batch["text"])
+             for tile in tiles(word_numbers(text)) for fragment in fragments(*tile)],
             columns=["owner", "print", "period", "start", "end"])
 
 
@@ -147,10 +136,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).cast("long").alias("owner"),
                         F.xxhash64("text").alias("print"))
-    # Tiles of one long text go to many tasks.
-    found = (texts.where(F.length("text") > 0).select("owner", "print", "text")
-             .mapInPandas(_tiled, TILE).repartition("owner", "scale", "start")
-             .mapInPandas(_solved, FRAGMENT))
+    found = texts.where(F.length("text") > 0).select("owner", "print", "text").mapInPandas(_found, FRAGMENT)
     runs = cut_lineage(stitched(found).groupBy("owner", "print").agg(
         F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs")))
     none = F.array().cast(runs.schema["runs"].dataType)
