@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.session import cut_lineage_observed
+from sparkfold.session import cut_lineage, cut_lineage_observed
 from sparkfold.sources.tables import union_all
 
 _OPEN, _DONE, _BROKEN = 0, 1, 2
@@ -75,6 +75,33 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         F.when(F.col("status") == _DONE, F.col("dist")).cast("int").alias("depth"))
 
 
+def below_marked(nodes: DataFrame, node: str, parent: str, marked: DataFrame) -> DataFrame:
+    """Nodes whose chain of parents leads to a node of ``marked`` (column ``row_id``), without
+    the marked ones: one column ``row_id``.
+
+    Each round doubles how far every node looks up its chain, so a chain of length ``d`` takes
+    about ``log2(d)`` rounds. Nodes that only lead round a loop are never reached. When a round
+    finds nothing, no node further down can lead to a marked one either. A round keeps only
+    nodes that are still undecided and have something above them.
+    """
+    rows = (nodes.select(F.col(node).alias("row_id"), F.col(parent).alias("above"))
+            .where(F.col("row_id").isNotNull()).join(marked, "row_id", "left_anti"))
+    reached, found = marked.where(F.col("row_id").isNotNull()), []
+    undecided = cut_lineage(rows.where(F.col("above").isNotNull()))
+    while True:
+        known = reached.select(F.col("row_id").alias("above"), F.lit(True).alias("hit"))
+        step, seen = cut_lineage_observed(undecided.join(known, "above", "left"), hits=F.count_if("hit"))
+        if not seen["hits"]:
+            break
+        found.append(step.where("hit").select("row_id"))
+        reached = reached.union(found[-1])
+        # Look up the parent's own view: twice as far as before.
+        further = step.where("hit IS NULL")
+        higher = step.select(F.col("row_id").alias("above"), F.col("above").alias("higher"))
+        undecided = further.join(higher, "above").select("row_id", F.col("higher").alias("above"))
+    return union_all(found) if found else reached.limit(0)
+
+
 def distinct_degrees(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Per node, the number of distinct other nodes pointing at it (``in_n``) and that it
     points at (``out_n``). Self edges and nulls are ignored.
