@@ -43,14 +43,26 @@ def flag_rejected(raw: Column | str) -> Column:
     return (text.isNotNull() & ~low.isin("true", "false") & ~text.rlike(_NUMERIC_FLAG))
 
 
-def narrow_text(text: Column | str, max_code_point: int = 0xFF) -> Column:
-    """The text as a single-byte column would store it.
+# Characters that single-byte systems can store, as (first, last) code points.
+LATIN_1 = ((0x00, 0xFF),)
+WINDOWS_1252 = ((0x00, 0x7F), (0xA0, 0xFF),
+                *((ord(c), ord(c)) for c in "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"))
+CharacterSet = tuple[tuple[int, int], ...]
 
-    Each code point above ``max_code_point`` (Latin-1 by default) becomes one '?', so the
-    result has as many code points as the input.
+
+def _outside(characters: CharacterSet) -> str:
+    """Pattern of one code point that is not in ``characters``."""
+    return "[^" + "".join(f"\\x{{{first:X}}}-\\x{{{last:X}}}" for first, last in characters) + "]"
+
+
+def narrow_text(text: Column | str, characters: CharacterSet = LATIN_1) -> Column:
+    """The text as a column that can only hold ``characters`` would store it.
+
+    Each other code point becomes one '?', so the result has as many code points as the input.
     """
-    if max_code_point != 0xFF:
-        upper = f"\\x{{{max_code_point:X}}}"
-    else:
-        upper = "\\xFF"
-    return F.regexp_replace(_col(text), f"[^\\x00-{upper}]", "?")
+    return F.regexp_replace(_col(text), _outside(characters), "?")
+
+
+def lost_characters(text: Column | str, characters: CharacterSet = LATIN_1) -> Column:
+    """The code points of the text that :func:`narrow_text` replaces, each as often as it occurs."""
+    return F.regexp_extract_all(_col(text), F.lit(f"({_outside(characters)})"), 1)

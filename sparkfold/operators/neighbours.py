@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.expressions import squared_distance
 from sparkfold.operators.relational import top_k_per_group
-from sparkfold.session import cut_lineage_observed
+from sparkfold.session import cut_lineage, cut_lineage_observed
 from sparkfold.sources.tables import union_all
 
 # Lowest and highest value of each feature, and the widest middle range.
@@ -148,12 +148,10 @@ def _spread(open_probes: DataFrame, open_count: int, dims: int) -> DataFrame:
 
     The probe state is compact (a few columns per location), so a written round is read
     back in few partitions, yet each location fans out into 3^d cubes and many candidate
-    pairs. The partition count follows the block rows to score, up to the session's
-    parallelism; an explicit count keeps adaptive execution from merging the small state
-    back into one task.
+    pairs. The partition count follows the block rows to score; an explicit count keeps
+    adaptive execution from merging the small state back into one task.
     """
-    tasks = min(open_probes.sparkSession.sparkContext.defaultParallelism,
-                math.ceil(open_count * 3 ** dims / BLOCK_ROWS_PER_TASK))
+    tasks = math.ceil(open_count * 3 ** dims / BLOCK_ROWS_PER_TASK)
     return open_probes.repartition(tasks) if tasks > 1 else open_probes
 
 
@@ -163,7 +161,7 @@ def _search_round(open_probes: DataFrame, open_count: int, train: DataFrame,
     """One block search for probe locations at their current level ``_e``.
 
     Returns (*features, _e, neighbours, _resolved, _next): a location that is not resolved
-    goes on at level ``_next``, which covers all training points if none was found.
+    goes on at level ``_next``, which settles it.
     """
     feats = list(spec.features)
     dims = len(feats)
@@ -201,20 +199,24 @@ def _search_round(open_probes: DataFrame, open_count: int, train: DataFrame,
     reach = F.greatest(*[F.greatest(F.abs(F.col(f) - lo), F.abs(F.col(f) - hi))
                          for f, lo, hi in zip(feats, lows, highs)], F.lit(1e-9))
     covering = F.ceil(F.log2(reach)).cast("int")
-    following = F.when(F.size("neighbours") == 0, F.greatest(F.col("_e") + 1, covering)) \
-        .otherwise(F.col("_e") + 1)
+    rounding = 0.0 if spec.scale is None else 10.0 ** -spec.scale
+    # With k neighbours found, none beyond the k-th can be nearer: go where the block holds all
+    # within that distance. With fewer, go where it holds every training point.
+    settling = F.ceil(F.log2(F.greatest(F.sqrt(kth + rounding), F.lit(1e-9)))).cast("int")
+    following = F.greatest(F.col("_e") + 1, F.when(full, F.least(settling, covering)).otherwise(covering))
     return result.select(*feats, "_e", "neighbours", (enough | covers_all).alias("_resolved"),
                          following.alias("_next"))
 
 
 def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k: int,
-                     exact: bool = True,
-                     bounds: Bounds | None = None) -> DataFrame:
+                     exact: bool = True, bounds: Bounds | None = None,
+                     visits: list[DataFrame] | None = None) -> DataFrame:
     """Neighbours of each distinct probe location.
 
     ``train``: (train_id, label, *features) without null features. ``locations``: distinct
     feature vectors. Returns (*features, neighbours) where neighbours is the sorted array
-    of at most ``k`` (rank, train_id, label, score).
+    of at most ``k`` (rank, train_id, label, score). The locations and levels of every search round
+    are added to ``visits``.
     """
     feats = list(spec.features)
     lows, highs, middle = bounds if bounds is not None else _bounds(train, spec)
@@ -240,6 +242,8 @@ def search_locations(train: DataFrame, locations: DataFrame, spec: SearchSpec, k
             _search_round(state, seen["open"], train, spec, k, levels_used, lows, highs,
                           exact),
             levels=F.collect_set(open_level), open=F.count_if(~F.col("_resolved")))
+        if visits is not None:
+            visits.append(step.select(*feats, "_e"))
         done.append(step.where("_resolved").select(*feats, "neighbours"))
         state = step.where(~F.col("_resolved")).select(*feats, F.col("_next").alias("_e"))
         levels_used = list(seen["levels"] or [])
@@ -255,11 +259,8 @@ def nearest_neighbours(train: DataFrame, probes: DataFrame, spec: SearchSpec,
     by id), for leave-one-out evaluation. Returns (probe_id, neighbours).
     """
     feats = list(spec.features)
-    has_all = F.lit(True)
-    for f in feats:
-        has_all = has_all & F.col(f).isNotNull()
-    train = train.select("train_id", "label", *feats).where(has_all)
-    probes = probes.select("probe_id", *feats).where(has_all)
+    train = train.select("train_id", "label", *feats).dropna(subset=feats)
+    probes = probes.select("probe_id", *feats).dropna(subset=feats)
     search_k = spec.k + 1 if exclude_self else spec.k
     # The bounding box is observed while the reduced training rows are written.
     reduced, seen = cut_lineage_observed(reduce_locations(train, spec, search_k),
@@ -275,6 +276,30 @@ def nearest_neighbours(train: DataFrame, probes: DataFrame, spec: SearchSpec,
     return per_probe.select("probe_id", renumbered.alias("neighbours"))
 
 
+def search_effort(train: DataFrame, probes: DataFrame, spec: SearchSpec) -> DataFrame:
+    """What the exact search costs for each probe: (probe_id, rounds, candidates), where candidates
+    are the training rows scored over all rounds (of each location, at most the k smallest ids).
+
+    The candidates of a round fill the block of cubes around the probe, so counting the cubes
+    once replaces counting the pairs.
+    """
+    feats = list(spec.features)
+    cube = [f"_c{i}" for i in range(len(feats))]
+    reduced = cut_lineage(reduce_locations(train.dropna(subset=feats), spec, spec.k))
+    probes, visits = probes.select("probe_id", *feats).dropna(subset=feats), []
+    search_locations(reduced, probes.select(*feats).distinct(), spec, spec.k, visits=visits)
+    if not visits:
+        return probes.select("probe_id", F.lit(0).cast("long").alias("rounds"), F.lit(0).cast("long").alias("candidates"))
+    visited = union_all(visits)
+    levels = [row["_e"] for row in visited.select("_e").distinct().collect()]
+    blocks = visited.select(*feats, "_e", *_cells(spec, F.col("_e")), _block_index(len(feats)).alias("_off"))
+    blocks = blocks.select(*feats, "_e", (F.col("_off") == 0).cast("long").alias("_round"),
+                           *[(F.col(c) + _offset(F.col("_off"), i)).alias(c) for i, c in enumerate(cube)])
+    effort = (blocks.join(_pyramid(reduced, spec, levels), ["_e", *cube], "left").groupBy(*feats)
+              .agg(F.sum("_round").alias("rounds"), F.coalesce(F.sum("_count"), F.lit(0)).alias("candidates")))
+    return probes.join(effort, feats).select("probe_id", "rounds", "candidates")
+
+
 def nearest_to_row(train: DataFrame, probe: DataFrame, spec: SearchSpec) -> DataFrame:
     """Like :func:`nearest_neighbours` for a ``probe`` frame of one row: its values become
     constants, and one pass over the training rows keeps the k best."""

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkfold.functions.text import flag_rejected, narrow_text, parse_flag
+from sparkfold.functions.text import (
+    LATIN_1,
+    WINDOWS_1252,
+    CharacterSet,
+    flag_rejected,
+    lost_characters,
+    narrow_text,
+    parse_flag,
+)
 from sparkfold.operators.graph import distinct_degrees, resolve_roots
 from sparkfold.operators.quality import (
     flag_known,
@@ -133,14 +141,42 @@ def normalize_flags(posts: DataFrame) -> DataFrame:
                         flag_rejected("published_flag").alias("rejected"))
 
 
-def audit_narrow_text(members: DataFrame, max_code_point: int = 0xFF) -> DataFrame:
-    """Emails a single-byte (Latin-1) column would corrupt: (member_id, email, narrowed)."""
-    narrowed = narrow_text("email", max_code_point)
+def audit_narrow_text(members: DataFrame, characters: CharacterSet = LATIN_1) -> DataFrame:
+    """Emails that a column for ``characters`` would corrupt: (member_id, email, narrowed)."""
+    narrowed = narrow_text("email", characters)
     return (members.where(F.col("email").isNotNull())
             .select("member_id", "email", narrowed.alias("narrowed"))
             .where(F.col("email") != F.col("narrowed")))
 
 
+EXPORTED_TEXTS = {"members": ("username", "email"), "posts": ("title", "body"), "comments": ("body",)}
+
+
+def narrow_text_export(t: BlogTables, characters: CharacterSet = WINDOWS_1252,
+                       prefix: str = "narrow_") -> DataFrame:
+    """Write the tables with texts as named tables ``<prefix><table>``, their texts as a system that
+    can only store ``characters`` keeps them, and report what each column loses.
+
+    Losses: (table_name, column_name, code_point, character, occurrences, row_count), counted in
+    each task before they are shuffled.
+    """
+    losses = []
+    for name, columns in EXPORTED_TEXTS.items():
+        table = t.get(name)
+        write_table(table.withColumns({c: narrow_text(c, characters) for c in columns}), f"{prefix}{name}")
+        for column in columns:
+            lost = table.select(lost_characters(column, characters).alias("lost")).where(F.size("lost") > 0)
+            counted = F.concat(
+                F.transform("lost", lambda c: F.struct(c.alias("character"), F.lit(1).alias("all"), F.lit(0).alias("rows"))),
+                F.transform(F.array_distinct("lost"), lambda c: F.struct(
+                    c.alias("character"), F.lit(0).alias("all"), F.lit(1).alias("rows"))))
+            losses.append(lost.select(F.inline(counted)).groupBy("character")
+                          .agg(F.sum("all").alias("occurrences"), F.sum("rows").alias("row_count"))
+                          .select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
+                                  F.ascii("character").alias("code_point"), "character", "occurrences", "row_count"))
+    return union_all(losses)
+
+
 def filter_text_eq(df: DataFrame, column: str, probe: DataFrame) -> DataFrame:
     """Rows whose ``column`` equals the one-row ``probe`` text, ignoring case and trailing
     spaces, compared as Unicode text (never a narrowed copy)."""
@@ -149,10 +185,10 @@ def filter_text_eq(df: DataFrame, column: str, probe: DataFrame) -> DataFrame:
     return df.withColumn("_key", key).join(F.broadcast(probe_key), "_key").drop("_key")
 
 
-def first_wide_username(members: DataFrame, max_code_point: int = 0xFF) -> DataFrame:
+def first_wide_username(members: DataFrame) -> DataFrame:
     """One row ``probe``: the username of the lowest member_id (then the smallest username)
     among usernames holding a code point beyond the single-byte range."""
-    wide = members.where(F.col("username") != narrow_text("username", max_code_point))
+    wide = members.where(F.col("username") != narrow_text("username"))
     return (wide.select(F.struct("member_id", "username").alias("_k"))
             .agg(F.min("_k").alias("_k")).where(F.col("_k").isNotNull())
             .select(F.col("_k.username").alias("probe")))
@@ -441,6 +477,10 @@ def audit_narrow_text_job(spark: SparkSession, folder: str) -> DataFrame:
     return audit_narrow_text(read_table(spark, folder, "members"))
 
 
+def narrow_text_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    return narrow_text_export(BlogTables.read(spark, folder))
+
+
 def filter_unicode_eq_job(spark: SparkSession, folder: str) -> DataFrame:
     return filter_unicode_eq(read_table(spark, folder, "members"))
 

@@ -77,6 +77,17 @@ SELECT member_id, email, regexp_replace(email, '[^\\x00-\\xFF]', '?', 'g') AS na
 FROM members
 WHERE email IS NOT NULL AND email <> regexp_replace(email, '[^\\x00-\\xFF]', '?', 'g')"""
 
+_LOST = r"[^\x00-\x7F\x{A0}-\x{FF}€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ]"
+
+NARROW_TEXT_EXPORT_SQL = "WITH texts AS (" + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, row_number() OVER () AS row_no, {column} AS value FROM {table}"
+    for table, column in (("members", "username"), ("members", "email"), ("posts", "title"),
+                          ("posts", "body"), ("comments", "body"))) + f"""),
+lost AS (SELECT table_name, column_name, row_no, unnest(regexp_extract_all(value, '{_LOST}')) AS character FROM texts)
+SELECT table_name, column_name, unicode(character) AS code_point, character,
+       count(*) AS occurrences, count(DISTINCT row_no) AS row_count
+FROM lost GROUP BY ALL"""
+
 FILTER_UNICODE_EQ_SQL = """
 WITH probe AS (
   SELECT username AS p FROM members

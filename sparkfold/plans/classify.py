@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.text import normalize_label
-from sparkfold.operators.neighbours import SearchSpec, label_tallies, nearest_neighbours, nearest_to_row, vote
+from sparkfold.operators.neighbours import (SearchSpec, label_tallies, nearest_neighbours, nearest_to_row,
+                                            search_effort, vote)
 from sparkfold.session import table_location
-from sparkfold.sources.tables import append_rows, create_table, read_table
+from sparkfold.sources.tables import append_rows, create_table, read_table, write_table
 
 FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 K = 5
@@ -233,6 +234,45 @@ def sample_audit(samples: DataFrame) -> DataFrame:
     return counts.select(F.explode(cells).alias("c")).select("c.rule", "c.row_count")
 
 
+def register_prediction_function(samples: DataFrame, name: str = "predict_flower",
+                                 spec: SearchSpec = SPEC) -> None:
+    """Make ``name(sample_id)`` a table function of the session: SQL text can call it for one id
+    or, with LATERAL, for every row of a table.
+
+    It returns one row (prediction, votes) from the nearest training rows other than the sample
+    itself, and none for a null or unknown id or a sample with a missing measurement. All samples
+    are classified once, by one search, and stored as the table ``<name>_results`` that the
+    function looks up, so calling it for a whole table is a plain join.
+    """
+    spark, prepared = samples.sparkSession, prepare_samples(samples)
+    probes = prepared.select(F.col("sample_id").alias("probe_id"), *FEATURES)
+    winner = vote(F.col("neighbours"))
+    found = nearest_neighbours(training_rows(prepared), probes, spec, exclude_self=True).select(
+        F.col("probe_id").alias("sample_id"), winner["label"].alias("prediction"), winner["votes"].alias("votes"))
+    write_table(found.where(F.col("prediction").isNotNull()), f"{name}_results")
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(id BIGINT)
+        RETURNS TABLE (prediction STRING, votes BIGINT)
+        RETURN SELECT r.prediction, r.votes FROM {name}_results r WHERE r.sample_id = {name}.id""")
+
+
+def label_review(samples: DataFrame) -> DataFrame:
+    """Training and test flowers whose label contradicts their nearest training flowers:
+    (sample_id, split, label, prediction, votes)."""
+    register_prediction_function(samples)
+    return samples.sparkSession.sql("""
+        SELECT s.sample_id, s.split, s.label, p.prediction, p.votes
+        FROM {samples} s, LATERAL predict_flower(s.sample_id) p
+        WHERE s.split IN ('train', 'test') AND s.label <> p.prediction""", samples=prepare_samples(samples))
+
+
+def probe_candidates(samples: DataFrame, spec: SearchSpec = SPEC) -> DataFrame:
+    """How many training rows the exact search scores for each test sample, and in how many
+    rounds: (sample_id, rounds, candidates)."""
+    prepared = prepare_samples(samples)
+    return search_effort(training_rows(prepared), probe_rows(prepared), spec).withColumnRenamed(
+        "probe_id", "sample_id")
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 
@@ -286,6 +326,14 @@ def knn_batch_approximate_job(spark: SparkSession, folder: str) -> DataFrame:
     return knn_batch_approximate(_samples(spark, folder))
 
 
+def flower_label_review_job(spark: SparkSession, folder: str) -> DataFrame:
+    return label_review(_samples(spark, folder))
+
+
+def knn_probe_candidates_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return probe_candidates(_samples(spark, folder))
+
+
 def knn_choose_k_job(spark: SparkSession, folder: str) -> DataFrame:
     return choose_k(_samples(spark, folder))
 

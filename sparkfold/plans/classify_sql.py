@@ -136,3 +136,9 @@ SELECT 'label_variant', CAST(count(*) FILTER (WHERE species IS NOT NULL
        AND species <> lower(trim(species))) AS BIGINT) FROM flower_samples
 UNION ALL
 SELECT 'null_label', CAST(count(*) FILTER (WHERE species IS NULL) AS BIGINT) FROM flower_samples"""
+
+
+FLOWER_LABEL_REVIEW_SQL = "WITH " + _SAMPLES + "," + _neighbours("SELECT * FROM samples", 5, exclude_self=True) + """
+SELECT w.probe AS sample_id, s.split, w.actual AS label, w.label AS prediction, CAST(w.votes AS BIGINT) AS votes
+FROM winner w JOIN samples s ON s.sample_id = w.probe
+WHERE s.split IN ('train', 'test') AND w.label <> w.actual"""

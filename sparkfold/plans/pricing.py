@@ -205,7 +205,7 @@ def price_rise_drivers(t: SalesTables, countries: Sequence[str] = ORDER_COUNTRY_
             F.sum("order_qty").alias("quantity")))
     years = Window.partitionBy("category_id").orderBy("order_year")
     totals = (sold.groupBy("category_id", "order_year")
-              .agg((F.sum("value") / F.sum("quantity")).alias("avg_price"),
+              .agg(F.try_divide(F.sum("value"), F.sum("quantity")).alias("avg_price"),
                    F.sum("quantity").alias("total"))
               .withColumn("previous_year", F.lag("order_year").over(years))
               .withColumn("previous_total", F.lag("total").over(years))
@@ -217,7 +217,7 @@ def price_rise_drivers(t: SalesTables, countries: Sequence[str] = ORDER_COUNTRY_
                      F.col("previous_total").alias("total"), F.lit(False).alias("now")))))
 
     def part(now: Column) -> Column:
-        return F.coalesce(F.sum(F.when(now, F.col("value") / F.col("total"))), F.lit(0.0))
+        return F.coalesce(F.sum(F.when(now, F.try_divide("value", "total"))), F.lit(0.0))
 
     return (sold.join(compared, ["category_id", "order_year"])
             .groupBy("category_id", "year", "previous_year", "product_id")
@@ -302,12 +302,13 @@ def stack_channels(internet: DataFrame, reseller: DataFrame) -> DataFrame:
 
 
 def daily_rates(rates: DataFrame) -> DataFrame:
-    """Rate fact keyed by ``(currency_code, date_key)``; re-sent rate rows count once."""
-    return (rates.dropDuplicates(["currency_rate_id"])
-            .where(F.col("to_currency_code") != BASE_CURRENCY)
-            .select(F.col("to_currency_code").alias("currency_code"),
-                    date_key("rate_date").alias("order_date_key"), "average_rate",
-                    F.lit(True).alias("_has_rate")))
+    """Rate fact keyed by ``(currency_code, date_key)``; of several rates for one day, that of
+    the highest ``currency_rate_id`` counts."""
+    daily = rates.where(F.col("to_currency_code") != BASE_CURRENCY).select(
+        F.col("to_currency_code").alias("currency_code"), date_key("rate_date").alias("order_date_key"),
+        "average_rate", "currency_rate_id", F.lit(True).alias("_has_rate"))
+    return (latest_per_key(daily, ["currency_code", "order_date_key"], [F.desc("currency_rate_id")])
+            .drop("currency_rate_id"))
 
 
 def warehouse_lines(t: SalesTables, facts: DataFrame,
@@ -318,13 +319,13 @@ def warehouse_lines(t: SalesTables, facts: DataFrame,
     currency has rate 1. ``country_names=None`` keeps every territory.
     """
     is_base = F.col("currency_code") == BASE_CURRENCY
-    priced = (facts.select("product_id", "order_date_key", "currency_code", "territory_id",
+    priced = (facts.select("line_id", "product_id", "order_date_key", "currency_code", "territory_id",
                            "order_qty", "unit_price", "unit_price_discount")
               .join(named_territories(t, country_names), "territory_id")
               .join(daily_rates(t.currency_rates), ["currency_code", "order_date_key"], "left")
               .where(is_base | F.col("_has_rate")))
     return (with_categories(priced, t.products, t.product_subcategories)
-            .select("country", "category_name",
+            .select("line_id", "country", "category_name",
                     (F.col("order_date_key") / 10000).cast("int").alias("order_year"),
                     "order_qty",
                     adjusted_price("unit_price", "unit_price_discount",
@@ -414,6 +415,45 @@ def category_year_pivot(grid: DataFrame, years: Sequence[int] = PIVOT_YEARS) ->
     return pivot_columns(grid, "category_name", "year", "avg_price", years, "average_")
 
 
+def price_report_reconciliation(t: SalesTables, codes: Sequence[str] = ORDER_COUNTRY_CODES,
+                                country_names: Sequence[str] = WAREHOUSE_COUNTRY_NAMES) -> DataFrame:
+    """Which sales the order and the warehouse report count, and what each values them at.
+
+    One row per category name, year and presence: 'both', or the only report that keeps the lines
+    ('orders' or 'warehouse'). ``lines`` and ``quantity`` count the sales, ``orders_value`` and
+    ``warehouse_value`` add up adjusted price times quantity by each report's own rate rule; the
+    value of a report that does not keep the lines is null. Warehouse values over the quantity of
+    'both' and 'warehouse' give the averages of the warehouse report.
+
+    Both reports' lines carry what the result needs, so they meet in one grouping by line instead
+    of a join, and everything after it is summed before it is shuffled again.
+    """
+    def side(lines: DataFrame, name: str) -> DataFrame:
+        return lines.select("line_id", "category_name", "order_year", "order_qty", F.lit(name).alias("side"),
+                            (F.col("unit_price_adjusted") * F.col("order_qty")).alias("value"))
+
+    def kept(name: str) -> Column:
+        return F.bool_or(F.col("side") == name)
+
+    def value(name: str) -> Column:
+        return F.sum(F.when(F.col("side") == name, F.col("value")))
+
+    warehouse = warehouse_lines(t, warehouse_sales_facts(t, country_names), country_names)
+    lines = (side(enriched_lines(t, codes), "orders").union(side(warehouse, "warehouse"))
+             .groupBy("line_id", "category_name", "order_year")
+             .agg(F.max("order_qty").alias("order_qty"), value("orders").alias("orders"),
+                  value("warehouse").alias("warehouse"),
+                  F.when(kept("orders") & kept("warehouse"), "both").when(kept("orders"), "orders")
+                  .otherwise("warehouse").alias("presence")))
+
+    def total(name: str) -> Column:
+        return F.when(F.col("presence").isin("both", name), F.coalesce(F.sum(name), F.lit(0.0)))
+
+    return (lines.groupBy("category_name", F.col("order_year").alias("year"), "presence")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("order_qty").cast("bigint").alias("quantity"),
+                 total("orders").alias("orders_value"), total("warehouse").alias("warehouse_value")))
+
+
 # ---------------------------------------------------------------------------------------
 # Join audit
 
@@ -551,6 +591,10 @@ def price_rise_row_count_job(spark: SparkSession, folder: str,
     return row_count(report.rows)
 
 
+def price_report_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return price_report_reconciliation(SalesTables.read(spark, folder))
+
+
 def validate_territory_job(spark: SparkSession, folder: str,
                            names: Sequence[str] = ("United States", "caNADa", "Atlantis ",
                                                    "Mexico")) -> DataFrame:

@@ -103,9 +103,11 @@ day_rates AS (
   SELECT to_currency_code AS currency_code,
          CAST(strftime(rate_date, '%Y%m%d') AS INTEGER) AS order_date_key, average_rate
   FROM rates WHERE to_currency_code <> 'USD'
+  QUALIFY row_number() OVER (PARTITION BY to_currency_code, CAST(rate_date AS DATE)
+                             ORDER BY currency_rate_id DESC) = 1
 ),
 wh_lines AS (
-  SELECT rtrim(lower(t.country_name)) AS country, s.category_name,
+  SELECT f.line_id, rtrim(lower(t.country_name)) AS country, s.category_name,
          CAST(f.order_date_key // 10000 AS INTEGER) AS order_year, f.order_qty,
          CAST(f.unit_price AS DOUBLE) * (1 - f.unit_price_discount)
            / CASE WHEN f.currency_code = 'USD' THEN 1.0 ELSE r.average_rate END
@@ -223,3 +225,17 @@ counts AS (
 SELECT CAST(step_no AS INTEGER) AS step_no, step, CAST(n AS BIGINT) AS n,
        CAST(coalesce(n - lag(n) OVER (ORDER BY step_no), 0) AS BIGINT) AS delta
 FROM counts"""
+
+PRICE_REPORT_RECONCILIATION_SQL = "WITH " + _WAREHOUSE_LINES + """,
+orders_side AS (""" + "SELECT * FROM (WITH " + _ORDER_PERIMETER + """ SELECT * FROM perimeter)),
+matched AS (
+  SELECT coalesce(o.category_name, w.category_name) AS category_name,
+         coalesce(o.order_year, w.order_year) AS year, coalesce(o.order_qty, w.order_qty) AS qty,
+         CASE WHEN w.line_id IS NULL THEN 'orders' WHEN o.line_id IS NULL THEN 'warehouse' ELSE 'both' END AS presence,
+         o.unit_price_adjusted AS o_price, w.unit_price_adjusted AS w_price
+  FROM orders_side o FULL JOIN (
+    SELECT * FROM wh_lines WHERE country IN ('united states', 'canada')) w ON o.line_id = w.line_id)
+SELECT category_name, year, presence, count(*) AS lines, CAST(sum(qty) AS BIGINT) AS quantity,
+       CASE WHEN presence <> 'warehouse' THEN coalesce(sum(o_price * qty), 0) END AS orders_value,
+       CASE WHEN presence <> 'orders' THEN coalesce(sum(w_price * qty), 0) END AS warehouse_value
+FROM matched GROUP BY category_name, year, presence"""

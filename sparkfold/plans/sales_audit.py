@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfold.functions.expressions import date_key
+from sparkfold.operators.join_audit import Join, audit_joins
 from sparkfold.operators.quality import key_profile, null_counts, orphan_count
 from sparkfold.operators.relational import value_counts
-from sparkfold.plans.pricing import BASE_CURRENCY, SalesTables, current_headers
+from sparkfold.plans.pricing import BASE_CURRENCY, SalesTables, current_headers, warehouse_sales_facts
 from sparkfold.session import cut_lineage, run_location
 from sparkfold.sources.schemas import schema_of
 from sparkfold.sources.tables import (
@@ -220,6 +222,22 @@ def sales_null_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_null_audit(SalesTables.read(spark, folder))
 
 
+def warehouse_join_audit(t: SalesTables) -> DataFrame:
+    """Rows that the joins of the warehouse price reports lose and multiply."""
+    sales = warehouse_sales_facts(t)
+    days = sales.select(F.lit(BASE_CURRENCY).alias("to_currency_code"), F.col("order_date_key").alias("day")).distinct()
+    rates = t.currency_rates.select("to_currency_code", date_key("rate_date").alias("day")).union(days)
+    return audit_joins("sales", sales, [
+        Join("territories", t.territories, {"territory_id": "territory_id"}),
+        Join("products", t.products, {"product_id": "product_id"}),
+        Join("product_subcategories", t.product_subcategories, {"subcategory_id": "subcategory_id"}),
+        Join("currency_rates", rates, {"to_currency_code": "currency_code", "day": "order_date_key"})])
+
+
+def warehouse_join_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse_join_audit(SalesTables.read(spark, folder))
+
+
 def sale_territory_mismatch_job(spark: SparkSession, folder: str) -> DataFrame:
     return sale_territory_mismatch(read_table(spark, folder, "order_headers"),
                                    read_table(spark, folder, "customer_accounts"))

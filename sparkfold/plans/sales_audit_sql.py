@@ -1,5 +1,7 @@
 """DuckDB statements for the sales profiles and audits."""
 
+from sparkfold.plans.pricing_sql import _WAREHOUSE_FACTS
+
 _CURRENT_HEADERS = """
 headers AS (
   SELECT * FROM order_headers WHERE order_id IS NOT NULL
@@ -125,3 +127,25 @@ SELECT CAST(first_status AS INTEGER) AS first_status,
        CAST(current_status AS INTEGER) AS current_status, CAST(count(*) AS BIGINT) AS orders
 FROM ends WHERE first_status IS DISTINCT FROM current_status
 GROUP BY first_status, current_status"""
+
+
+WAREHOUSE_JOIN_AUDIT_SQL = "WITH " + _WAREHOUSE_FACTS + """,
+s1 AS (SELECT row_number() OVER () AS id, * FROM facts),
+s2 AS (SELECT row_number() OVER () AS id, s1.id AS before, s1.* EXCLUDE (id)
+       FROM s1 JOIN territories t ON t.territory_id = s1.territory_id),
+s3 AS (SELECT row_number() OVER () AS id, s2.id AS before, s2.* EXCLUDE (id, before), p.subcategory_id
+       FROM s2 JOIN products p ON p.product_id = s2.product_id),
+s4 AS (SELECT row_number() OVER () AS id, s3.id AS before, s3.* EXCLUDE (id, before)
+       FROM s3 JOIN product_subcategories c ON c.subcategory_id = s3.subcategory_id),
+s5 AS (SELECT s4.id AS before FROM s4 JOIN (
+         SELECT to_currency_code, CAST(strftime(rate_date, '%Y%m%d') AS INTEGER) AS day FROM currency_rates
+         UNION ALL SELECT DISTINCT 'USD', order_date_key FROM facts) r
+       ON r.to_currency_code = s4.currency_code AND r.day = s4.order_date_key),
+steps AS (
+  SELECT 1 AS step_no, 'sales' AS step, count(*) AS n, count(*) AS matched FROM s1
+  UNION ALL SELECT 2, 'territories', count(*), count(DISTINCT before) FROM s2
+  UNION ALL SELECT 3, 'products', count(*), count(DISTINCT before) FROM s3
+  UNION ALL SELECT 4, 'product_subcategories', count(*), count(DISTINCT before) FROM s4
+  UNION ALL SELECT 5, 'currency_rates', count(*), count(DISTINCT before) FROM s5)
+SELECT step_no, step, n, coalesce(lag(n) OVER (ORDER BY step_no) - matched, 0) AS lost, n - matched AS added
+FROM steps"""

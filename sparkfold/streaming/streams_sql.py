@@ -21,3 +21,10 @@ QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY comment_id) = 1"""
 CATEGORY_YEAR_AVERAGE_STREAM_SQL = CATEGORY_YEAR_AVERAGES_SQL
 
 PRICE_RISE_ALERTS_STREAM_SQL = PRICE_RISE_ORDERS_SQL
+
+ORDER_LINE_HEADER_STREAM_SQL = """
+WITH l AS (SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1),
+h AS (SELECT * FROM order_headers QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC) = 1)
+SELECT l.line_id, l.order_id, l.product_id, l.order_qty, l.unit_price, l.unit_price_discount,
+       h.revision, h.order_date, h.status, h.customer_id, h.currency_code
+FROM l JOIN h ON l.order_id = h.order_id"""
