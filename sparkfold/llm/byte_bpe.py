@@ -32,7 +32,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class ByteBPE:
-    """Encoder and decoder for one table of ranks."""
+    """Encoder for one table of ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -47,7 +47,7 @@ class ByteBPE:
         self.compatible: dict[int, bool] = {}
         self.memo = Memo(lambda pieces: [
             np.array(self.encode_piece(piece.encode()), "<u4").tobytes() for piece in pieces],
-            limit=500_000)
+            limit=20_000_000)
 
     def _longest_prefix(self, token: bytes) -> int | None:
         """The longest other token that ``token`` begins with."""
@@ -106,9 +106,20 @@ class ByteBPE:
             for begin, end in zip(offsets, offsets[1:]):
                 yield b"".join(encoded[begin:end])
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that ``ids`` stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+@functools.cache
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of every token by rank, read once per process."""
+    ranks = read_ranks(path)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def joined(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that ``ids`` stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @functools.cache
@@ -134,20 +145,28 @@ def decode(ids: Column, path: str) -> Column:
     """The UTF-8 bytes that the ids of :func:`encode` stand for."""
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = load(path)
+        tokens = token_bytes(path)
         for batch in batches:
-            yield pd.Series([coder.decode(one) for one in batch], dtype=object)
+            yield pd.Series([joined(one, tokens) for one in batch], dtype=object)
 
     return decoded(ids)
 
 
-def encoded_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, the ``ids`` of every text and the bytes ``decoded`` from them.
+def encoded_documents(docs: DataFrame, path: str, *keep: str) -> DataFrame:
+    """``doc_id``, the columns ``keep``, the ``ids`` of every text and the bytes ``decoded`` from them.
 
-    Repeated rows and null ids are kept; other columns are not read.
+    Repeated rows and null ids are kept; other columns are not read. One Python worker does both,
+    in small parts, so that no second one has to hold the ids.
     """
-    encoded = docs.select("doc_id", encode(F.col("text"), path).alias("ids"))
-    return encoded.withColumn("decoded", decode(F.col("ids"), path))
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder, tokens = load(path), token_bytes(path)
+        for batch in batches:
+            ids = list(coder.encode(batch.tolist()))
+            yield pd.DataFrame({"ids": ids, "decoded": [joined(one, tokens) for one in ids]}, dtype=object)
+
+    return (docs.select("doc_id", *keep, both(F.coalesce("text", F.lit(""))).alias("found"))
+            .select("doc_id", *keep, "found.*"))
 
 
 def byte_bpe_job(spark: SparkSession, folder: str) -> DataFrame:

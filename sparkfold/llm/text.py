@@ -34,12 +34,25 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
-def different_texts(rows: DataFrame, most: int, *labels: str) -> DataFrame:
+def text_print() -> Column:
+    """The hash by which texts are told apart before they are fetched."""
+    return F.xxhash64("text").alias("text_print")
+
+
+def different_texts(rows: DataFrame, most: int, *labels: str, marked: DataFrame | None = None) -> DataFrame:
     """``labels``, ``text`` and ``rank`` of up to ``most`` different texts for each value of the
-    labels, chosen by a hash of the text. Copies count once, so they cannot fill the sample."""
-    order = Window.partitionBy(*labels).orderBy(F.xxhash64("text"), "text")
-    return (rows.select(*labels, "text").withColumn("rank", F.dense_rank().over(order))
-            .where(F.col("rank") <= most).dropDuplicates([*labels, "rank"]))
+    labels, chosen by a hash of the text. Copies count once, so they cannot fill the sample.
+
+    ``marked`` holds the labels and :func:`text_print` of every row where ``rows`` lacks the labels.
+    The choice is made among hashes; only the chosen texts are read and moved.
+    """
+    if marked is None:
+        marked = rows.select(*labels, text_print())
+    order = Window.partitionBy(*labels).orderBy("text_print")
+    chosen = (marked.select(*labels, "text_print").distinct()
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most))
+    return (rows.select("text", text_print()).join(F.broadcast(chosen), "text_print")
+            .groupBy(*labels, "rank").agg(F.first("text").alias("text")))
 
 
 def word_array(text: Column) -> Column:
@@ -155,25 +168,33 @@ def words(texts: Sequence[str]) -> tuple[list[str], np.ndarray]:
 class Memo(dict):
     """Results of ``compute`` (a list of strings to a list of results) by string.
 
-    Text repeats its words, so most lookups are answered from here. The memo is emptied
-    when it holds more than ``limit`` strings, which bounds a worker's memory.
+    Text repeats its words, so most lookups are answered from here. The memo is emptied when its
+    strings would have more than ``limit`` characters, each string counting ``RECORD`` more for
+    its record. This bounds a worker's memory, even where words are very long.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 800_000):
+    RECORD = 100
+
+    def __init__(self, compute: Callable[[list[str]], list], limit: int):
         super().__init__()
         self.compute = compute
         self.limit = limit
+        self.held = 0
 
     def learn(self, strings: Sequence[str]) -> None:
         """Make sure that every one of ``strings`` can be looked up."""
         distinct = set(strings)
         missing = [string for string in distinct if string not in self]
-        if missing and len(self) + len(missing) > self.limit:
+        if missing and self.held + self.size(missing) > self.limit:
             self.clear()
-            missing = list(distinct)
+            self.held, missing = 0, list(distinct)
         if missing:
+            self.held += self.size(missing)
             self.update(zip(missing, self.compute(missing)))
 
+    def size(self, strings: Sequence[str]) -> int:
+        return sum(map(len, strings)) + self.RECORD * len(strings)
+
     def lookup(self, strings: Sequence[str]) -> list:
         """Results for ``strings``, in order."""
         results = list(map(self.get, strings))

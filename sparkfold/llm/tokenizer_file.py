@@ -29,7 +29,7 @@ class PieceTokenizer:
         # Whether a token begins with a blank, which the byte alphabet writes as this letter.
         self.after_blank = np.array([(self.tokenizer.id_to_token(number) or "").startswith("\u0120")
                                      for number in range(self.tokenizer.get_vocab_size())])
-        self.memo = Memo(lambda pieces: list(map(keep, self._encode(pieces))), limit=1_200_000)
+        self.memo = Memo(lambda pieces: list(map(keep, self._encode(pieces))), limit=130_000_000)
 
     def _encode(self, pieces: list[str]) -> list[list[int]]:
         """Token ids of each piece. Blanks with letters after them are encoded as one text,
