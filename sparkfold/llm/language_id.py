@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm.text import LETTER, blocks, code_point_classes, different_texts, read_documents
+from sparkfold.llm.text import LETTER, blocks, code_point_classes, different_texts, read_documents, text_print
 
 UNKNOWN = "und"
 BUCKETS = 1 << 13
@@ -113,11 +113,15 @@ def train(texts: list[str], labels: list[str], steps: int = 300) -> LanguageMode
                          reliability / reliability.sum(axis=1, keepdims=True) * BITS)
 
 
-def train_on(labelled: DataFrame) -> LanguageModel | None:
+def train_on(docs: DataFrame, marked: DataFrame | None = None) -> LanguageModel | None:
     """Fit on up to ``TEXTS_PER_LANGUAGE`` different texts of each ``lang``, chosen by a hash of the
-    text; None if no row has both a language and a text."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, TRAINING_CHARS))
-    sample = different_texts(usable, TEXTS_PER_LANGUAGE, "lang").orderBy("lang", "rank").toPandas()
+    text; None if no row has both a language and a text. ``marked`` (``lang`` and hash of a text)
+    narrows the choice."""
+    usable = docs.where(F.length("text").between(1, TRAINING_CHARS))
+    if marked is None:
+        marked = usable.select("lang", text_print())
+    sample = different_texts(usable, TEXTS_PER_LANGUAGE, "lang", marked=marked.where(F.col("lang").isNotNull())
+                             ).orderBy("lang", "rank").toPandas()
     return train(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
 
 
