@@ -35,9 +35,8 @@ CONTEXT = (-2, -1, 1, 2)
 HIDDEN = 32
 # So many branches from the top are computed for all words at once.
 UPPER = 31
-# Every text is used in one of the rounds, and repeatedly if the table has few words.
+# Every text is used in one of the rounds.
 ROUNDS = 3
-LEAST_WORDS, MOST_PASSES = 1_000_000, 20
 # Rows of the weights that travel together.
 ROWS = 1024
 
@@ -275,31 +274,35 @@ def trained_round(encoded: DataFrame, network: Network, passes: int) -> Network:
         training = Training(network)
         for batch in batches:
             training.learn(batch["words"].tolist(), passes)
-        used = training.used[:, None]
-        change = np.hstack([(training.network.weights - network.weights) * used, used])
-        for first in range(0, len(change), ROWS):
-            if used[first:first + ROWS].any():
-                yield pd.DataFrame({"first": [first], "change": [change[first:first + ROWS].tobytes()]})
+        # Only rows that the task used travel.
+        moved = np.flatnonzero(training.used)
+        used = training.used[moved, None]
+        change = np.hstack([(training.network.weights[moved] - network.weights[moved]) * used, used])
+        bounds = np.searchsorted(moved, np.arange(0, len(weights) + ROWS, ROWS))
+        for block, (begin, end) in enumerate(zip(bounds, bounds[1:])):
+            if begin < end:
+                place = (moved[begin:end] - block * ROWS).astype(np.uint16)
+                yield pd.DataFrame({"block": [block], "place": [place.tobytes()], "change": [change[begin:end].tobytes()]})
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for first, change in zip(batch["first"], batch["change"]):
-                total[first] = total.get(first, 0) + np.frombuffer(change, np.float32).astype(np.float64)
-        yield pd.DataFrame({"first": list(total), "change": [one.tobytes() for one in total.values()]})
+            for block, place, change in zip(batch["block"], batch["place"], batch["change"]):
+                own = total.setdefault(block, np.zeros((ROWS, HIDDEN + 1)))
+                own[np.frombuffer(place, np.uint16)] += np.frombuffer(change, np.float32).reshape(-1, HIDDEN + 1)
+        yield pd.DataFrame({"block": list(total), "change": [one.tobytes() for one in total.values()]})
 
-    schema = "first long, change binary"
     weights = network.weights.copy()
-    for row in (encoded.select("words").mapInPandas(changes, schema).repartition("first")
-                .mapInPandas(summed, schema).collect()):
-        change = np.frombuffer(row["change"]).reshape(-1, HIDDEN + 1)
-        weights[row["first"]:row["first"] + ROWS] += change[:, :-1] / np.maximum(change[:, -1:], 1)
+    for row in (encoded.select("words").mapInPandas(changes, "block long, place binary, change binary")
+                .repartition("block").mapInPandas(summed, "block long, change binary").collect()):
+        own = weights[row["block"] * ROWS:(row["block"] + 1) * ROWS]
+        change = np.frombuffer(row["change"]).reshape(-1, HIDDEN + 1)[:len(own)]
+        own += change[:, :-1] / np.maximum(change[:, -1:], 1)
     return replace(network, weights=weights)
 
 
-def count_vocabulary(docs: DataFrame) -> tuple[Vocabulary, Network, int]:
-    """The vocabulary of all of ``docs``, a network that knows how frequent its words are, and
-    the number of all words."""
+def count_vocabulary(docs: DataFrame) -> tuple[Vocabulary, Network]:
+    """The vocabulary of all of ``docs``, and a network that knows how frequent its words are."""
     counts = cut_lineage(word_counts(docs))
     known = counts.orderBy(F.desc("times"), "word").limit(VOCABULARY).toPandas()
     total = counts.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
@@ -313,7 +316,7 @@ def count_vocabulary(docs: DataFrame) -> tuple[Vocabulary, Network, int]:
     follows = pairs.groupby(pairs["pair"].str[0])["times"].transform("sum") if len(pairs) else []
     spelling = dict(zip(pairs["pair"], np.log(pairs["times"] / (follows + 1.0)))) if len(pairs) else {}
     vocabulary = Vocabulary(dict(zip(known["word"], range(len(known)))), spelling, float(np.log(1e-4)))
-    return vocabulary, Network.untrained(known["word"].tolist(), times, total - int(times.sum())), total
+    return vocabulary, Network.untrained(known["word"].tolist(), times, total - int(times.sum()))
 
 
 def encoded_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -321,7 +324,7 @@ def encoded_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     letters of unknown words."""
     @F.pandas_udf("words binary, spelled double")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        memo = Memo(vocabulary.spell, 200_000)
+        memo = Memo(vocabulary.spell, 20_000_000)
         for texts in batches:
             numbers, spelled = vocabulary.encode(texts.tolist(), memo)
             yield pd.DataFrame({"words": numbers, "spelled": spelled})
@@ -329,25 +332,25 @@ def encoded_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.select("doc_id", encoded(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "found.*")
 
 
-def train_on(encoded: DataFrame, network: Network, total: int) -> Network:
-    """Fit the network on all texts, each in one of the rounds."""
+def train_on(encoded: DataFrame, network: Network, passes: int) -> Network:
+    """Fit the network on all texts, each ``passes`` times in one of the rounds."""
     own_round = F.pmod(F.xxhash64("doc_id", "words"), F.lit(ROUNDS))
-    passes = min(MOST_PASSES, -(-LEAST_WORDS // max(total, 1)))
     for i in range(ROUNDS):
         network = trained_round(encoded.where(own_round == i), network, passes)
     return network
 
 
-def scored_documents(docs: DataFrame) -> DataFrame:
-    """Pseudo-likelihood of every document under a model of the whole table.
+def scored_documents(docs: DataFrame, passes: int = 1) -> DataFrame:
+    """Pseudo-likelihood of every document under a model of the whole table, which goes over its
+    texts ``passes`` times; a corpus of few words needs more passes to teach their order.
 
     Returns doc_id, n_words, log_likelihood (sum over all words) and score (mean for each
     word), one row per row. Texts that are null or have no word have 0 words, a sum of 0 and
     a null score. Columns other than ``doc_id`` and ``text`` are not read.
     """
-    vocabulary, network, total = count_vocabulary(docs)
+    vocabulary, network = count_vocabulary(docs)
     encoded = cut_lineage(encoded_documents(docs, vocabulary))
-    network = train_on(encoded, network, total)
+    network = train_on(encoded, network, passes)
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

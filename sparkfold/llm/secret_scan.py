@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm.text import different_texts, read_documents
+from sparkfold.llm.text import read_documents
 
 # Patterns of known kinds of secrets, in the order in which equal positions are listed.
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -32,9 +33,8 @@ UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 WORD = re.compile(r"[A-Za-z_-]{4,}")
 # Log-likelihood that each character has to gain, on average.
 MARGIN = 0.7
-# Ordinary words are learnt from at most this many texts, none longer than this.
-TRAINING_TEXTS = 1000
-TRAINING_CHARS = 20_000
+# Counts are scaled to so many transitions, so that rare ones weigh alike in corpora of any size.
+TRANSITIONS = 3e6
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -58,13 +58,25 @@ def random_strings(count: int = 3000) -> list[str]:
             for i in range(count)]
 
 
-def transitions(samples: Sequence[str]) -> np.ndarray:
-    """Log-probability of each symbol after each other one; row 0 is the beginning. Rare
-    predecessors fall back on how common the symbols are."""
-    counts = np.zeros((len(SYMBOLS) + 1, len(SYMBOLS)))
-    for sample in samples:
-        symbols = [SYMBOLS.index(c) for c in sample]
-        np.add.at(counts, ([0] + [s + 1 for s in symbols[:-1]], symbols), 1)
+def transitions(samples: Mapping[str, int]) -> np.ndarray:
+    """How often each symbol follows each other one in ``samples``, which have the given numbers
+    of occurrences; row 0 is the beginning."""
+    joined = "\n".join(samples) + "\n"
+    number = np.zeros(128, np.int64)
+    number[[ord(c) for c in SYMBOLS]] = np.arange(len(SYMBOLS)) + 1
+    symbols = number[np.frombuffer(joined.encode("ascii"), np.uint8)]
+    lengths = np.fromiter(map(len, samples), np.int64, len(samples)) + 1
+    times = np.repeat(np.fromiter(samples.values(), np.float64, len(samples)), lengths)
+    # The line feed between samples has number 0, which also stands for the beginning.
+    pair = np.append(0, symbols[:-1]) * (len(SYMBOLS) + 1) + symbols
+    counts = np.bincount(pair, times, (len(SYMBOLS) + 1) ** 2).reshape(len(SYMBOLS) + 1, -1)
+    return counts[:, 1:]
+
+
+def chances(counts: np.ndarray) -> np.ndarray:
+    """Log-probability of each symbol after each other one. Rare predecessors fall back on how
+    common the symbols are."""
+    counts = counts * (TRANSITIONS / max(counts.sum(), 1))
     common = counts.sum(axis=0) + 0.1
     counts += 5 * common / common.sum()
     return np.log(counts / counts.sum(axis=1, keepdims=True))
@@ -90,22 +102,27 @@ class SecretModel:
         return sorted(found + extra) if extra else found
 
 
-def train(random: Sequence[str], ordinary: Sequence[str]) -> SecretModel:
-    """Fit both models on samples of either label."""
-    return SecretModel(transitions(random) - transitions(ordinary))
-
-
 def train_on(docs: DataFrame) -> SecretModel:
-    """Ordinary samples are the words of up to ``TRAINING_TEXTS`` different texts chosen by
-    hash, leaving out what the fixed patterns match."""
-    usable = docs.where(F.length("text").between(1, TRAINING_CHARS))
-    texts = different_texts(usable, TRAINING_TEXTS).orderBy("rank").toPandas()["text"]
-    ordinary = []
-    for text in texts:
-        for start, _, end in reversed(base_spans(text)):
-            text = text[:start] + " " + text[end:]
-        ordinary += WORD.findall(text)
-    return train(random_strings(), ordinary)
+    """Ordinary samples are the words of all texts, leaving out what the fixed patterns match.
+
+    Every task counts its transitions between symbols; only their sums, one for each pair of
+    symbols, leave Spark."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(SYMBOLS) + 1, len(SYMBOLS)))
+        for batch in batches:
+            ordinary: Counter[str] = Counter()
+            for text in batch["text"]:
+                ordinary.update(WORD.findall(cut(text, base_spans(text), " ")))
+            if ordinary:
+                total += transitions(ordinary)
+        pair = np.flatnonzero(total)
+        yield pd.DataFrame({"pair": pair, "times": total.ravel()[pair].astype(np.int64)})
+
+    ordinary = np.zeros((len(SYMBOLS) + 1, len(SYMBOLS)))
+    for row in (docs.where(F.length("text") > 0).select("text").mapInPandas(counted, "pair long, times long")
+                .groupBy("pair").agg(F.sum("times").alias("times")).collect()):
+        ordinary.flat[row["pair"]] = row["times"]
+    return SecretModel(chances(transitions(Counter(random_strings()))) - chances(ordinary))
 
 
 def secrets(text: Column, model: SecretModel) -> Column:
