@@ -20,7 +20,7 @@ from sparkfold.session import cut_lineage
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity lies below the threshold of their language."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train_on(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    model = toxicity.train_on(docs, labels)
     return docs.where(toxicity.toxicity(F.col("text"), model) < toxicity.THRESHOLD)
 
 
@@ -47,12 +47,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", F.xxhash64(F.encode(text, "utf-8")).alias("print"),
-                          byte_bpe.encode(text, path).alias("ids"))
-    return encoded.select(
+    return byte_bpe.encoded_documents(docs, path, "text").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-        (F.xxhash64(byte_bpe.decode(F.col("ids"), path)) == F.col("print")).alias("round_trip"))
+        (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "utf-8")).alias("round_trip"))
 
 
 STAGES = [
