@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder of tables) and returns the documents it keeps; its result
 is written as Parquet and read again for the next stage. Run it with
 ``run(spark, folder)``.
+
+Every stage takes an empty table and keeps null and empty texts. Each row is judged by its own
+text, so rows that repeat a ``doc_id`` may part ways in the toxicity stage; the two stages after it
+remove all rows of a ``doc_id``. Rows without one are never removed as copies or passages.
 """
 
 from __future__ import annotations
