@@ -9,7 +9,6 @@ every count is zero.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,7 +36,7 @@ from sparkfold.operators.quality import (
 )
 from sparkfold.session import run_location
 from sparkfold.sources.schemas import schema_of
-from sparkfold.sources.tables import read_table, read_written, union_all, write_table
+from sparkfold.sources.tables import append_rows, create_table, read_table, union_all, write_table
 
 BLOG_TABLES = ("members", "posts", "follows", "comments")
 
@@ -367,77 +366,52 @@ def _stored_form(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in STORED_SCHEMAS[name].fields])
 
 
-@dataclass(frozen=True)
-class BlogStore:
-    """Stored blog tables as Parquet folders under one root.
+# The four tables are stored together, each as one column of records, so that a load is a single
+# write: Spark makes its files visible when all of them are complete.
+STORE_SCHEMA = T.StructType([T.StructField(name, schema) for name, schema in STORED_SCHEMAS.items()])
 
-    Each load writes its rows under ``<table>/load_id=<id>`` for every table and then
-    publishes the load with one marker file, ``_loads/<id>``. Readers only see published
-    loads, so a load that stops half way (for example, the application is lost between
-    two tables) leaves the stored tables as they were.
-    """
-    spark: SparkSession
-    root: str
-
-    def location(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def _fs_path(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-    def published(self) -> list[str]:
-        fs, path = self._fs_path(self.location("_loads"))
-        if not fs.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in fs.listStatus(path))
-
-    def stored(self, name: str) -> DataFrame:
-        loads = self.published()
-        schema = STORED_SCHEMAS[name]
-        if not loads:
-            return self.spark.createDataFrame([], schema)
-        with_load = T.StructType(schema.fields + [T.StructField("load_id", T.StringType())])
-        rows = read_written(self.spark, self.location(name), with_load)
-        return rows.where(F.col("load_id").isin(loads)).drop("load_id")
-
-    def load(self, tables: "BlogTables") -> str:
-        """Write all four tables of one load, then publish it; returns the load id."""
-        load_id = uuid.uuid4().hex
-        for name in BLOG_TABLES:
-            _stored_form(name, tables.get(name)).write.mode("errorifexists").parquet(
-                f"{self.location(name)}/load_id={load_id}")
-        fs, marker = self._fs_path(f"{self.location('_loads')}/{load_id}")
-        fs.create(marker, False).close()
-        return load_id
-
-
-def _as_context(store: BlogStore, batch: BlogTables) -> BlogTables:
+
+def append_tables(tables: BlogTables, location: str) -> None:
+    """Add the rows of all four tables to the stored blog at ``location``."""
+    records = [_stored_form(name, tables.get(name)).select(F.struct("*").alias(name)) for name in BLOG_TABLES]
+    whole = records[0]
+    for part in records[1:]:
+        whole = whole.unionByName(part, allowMissingColumns=True)
+    append_rows(whole, location)
+
+
+def stored_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Table ``name`` of the stored blog, which starts empty; only its own column is read."""
+    return (create_table(spark, location, STORE_SCHEMA).where(F.col(name).isNotNull())
+            .select(f"{name}.*"))
+
+
+def _as_context(location: str, batch: BlogTables) -> BlogTables:
     """Stored plus batch rows, in batch layout (flags are not needed for context)."""
     frames = {}
     for name in BLOG_TABLES:
-        stored = store.stored(name)
+        incoming = batch.get(name)
+        stored = stored_table(incoming.sparkSession, location, name)
         if name == "posts":
             stored = stored.withColumn("published_flag", F.lit(None).cast("string")) \
                            .drop("published")
-        incoming = batch.get(name)
         frames[name] = incoming.unionByName(stored.select(*incoming.columns))
     return BlogTables(**frames)
 
 
-def validated_load(store: BlogStore, batch: BlogTables) -> DataFrame:
-    """Check ``batch`` against every rule with the stored rows as context, then append all
-    four tables only if every count is zero; otherwise write nothing.
+def validated_load(batch: BlogTables, location: str) -> DataFrame:
+    """Check ``batch`` against every rule with the rows stored at ``location`` as context, then
+    append all four tables only if every count is zero; otherwise write nothing.
 
     Returns the per-rule summary (table_name, rule, violations). The batch frames should
     be stable inputs (files, or checkpointed frames) so the rows written are the rows
     checked.
     """
-    summary_rows = rule_counts(batch, _as_context(store, batch)).collect()
-    summary = store.spark.createDataFrame(
+    summary_rows = rule_counts(batch, _as_context(location, batch)).collect()
+    summary = batch.members.sparkSession.createDataFrame(
         summary_rows, "table_name string, rule string, violations bigint")
     if all(row["violations"] == 0 for row in summary_rows):
-        store.load(batch)
+        append_tables(batch, location)
     return summary
 
 
@@ -512,8 +486,7 @@ def append_constant_rows_job(spark: SparkSession, folder: str,
     return stored_flags(read_table(spark, folder, "posts"), table)
 
 
-def validated_load_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def validated_load_job(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Validate the four tables as one batch into an empty store and load them if clean."""
-    store = BlogStore(spark, root or run_location(spark, "blog_store"))
-    return validated_load(store, BlogTables.read(spark, folder))
+    return validated_load(BlogTables.read(spark, folder), location or run_location(spark, "blog_store"))
 

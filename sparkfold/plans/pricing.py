@@ -40,7 +40,7 @@ from sparkfold.functions.expressions import (
 )
 from sparkfold.operators.relational import densify_grid, pivot_columns
 from sparkfold.session import cut_lineage, cut_lineage_observed
-from sparkfold.sources.tables import latest_per_key, read_table, union_all, write_table
+from sparkfold.sources.tables import latest_per_key, read_table, write_table
 
 # Country filters of the standard reports: ISO codes on the order layout, country names
 # on the warehouse layout.
@@ -113,27 +113,31 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 # Order layout
 
 
-def enriched_lines(t: SalesTables,
-                   countries: Sequence[str] = ORDER_COUNTRY_CODES) -> DataFrame:
-    """Enriched order lines of customers whose territory code is in ``countries``.
-
-    Columns: line_id, product_id, order_qty, unit_price, unit_price_discount, unit_price_adjusted,
-    order_year, category_id, category_name, currency_rate.
-    """
+def priced_orders(t: SalesTables,
+                  countries: Sequence[str] = ORDER_COUNTRY_CODES) -> DataFrame:
+    """Orders of customers whose territory code is in ``countries``, by their highest revision:
+    (order_id, order_year, currency_rate)."""
     kept_territories = (t.territories.where(ci_in("country_region_code", countries))
                         .select("territory_id"))
     kept_customers = t.customer_accounts.select("customer_id", "territory_id").join(
         kept_territories, "territory_id", "left_semi")
     rates = (t.currency_rates.select("currency_rate_id", "average_rate")
              .dropDuplicates(["currency_rate_id"]))
-    headers = (current_headers(t.order_headers)
-               .select("order_id", "customer_id", "order_date", "currency_rate_id")
-               .join(kept_customers, "customer_id", "left_semi")
-               .join(rates, "currency_rate_id", "left")
-               .select("order_id", year_of("order_date").alias("order_year"),
-                       F.col("average_rate").alias("currency_rate")))
-    joined = with_categories(distinct_lines(t.order_lines).join(headers, "order_id"),
-                             t.products, t.product_subcategories)
+    return (current_headers(t.order_headers)
+            .select("order_id", "customer_id", "order_date", "currency_rate_id")
+            .join(kept_customers, "customer_id", "left_semi")
+            .join(rates, "currency_rate_id", "left")
+            .select("order_id", year_of("order_date").alias("order_year"),
+                    F.col("average_rate").alias("currency_rate")))
+
+
+def price_lines(lines: DataFrame, orders: DataFrame, t: SalesTables) -> DataFrame:
+    """Distinct ``lines`` of :func:`priced_orders` with their category and adjusted price.
+
+    Columns: line_id, product_id, order_qty, unit_price, unit_price_discount, unit_price_adjusted,
+    order_year, category_id, category_name, currency_rate. The lines may be a stream.
+    """
+    joined = with_categories(lines.join(orders, "order_id"), t.products, t.product_subcategories)
     return joined.select(
         "line_id", "product_id", "order_qty", "unit_price", "unit_price_discount",
         adjusted_price("unit_price", "unit_price_discount",
@@ -142,6 +146,12 @@ def enriched_lines(t: SalesTables,
         "order_year", "category_id", "category_name", "currency_rate")
 
 
+def enriched_lines(t: SalesTables,
+                   countries: Sequence[str] = ORDER_COUNTRY_CODES) -> DataFrame:
+    """All order lines of customers in ``countries``, as :func:`price_lines` returns them."""
+    return price_lines(distinct_lines(t.order_lines), priced_orders(t, countries), t)
+
+
 def order_line_perimeter(t: SalesTables,
                          countries: Sequence[str] = ORDER_COUNTRY_CODES) -> DataFrame:
     """The lines of :func:`enriched_lines` without their product, as the reports use them."""
@@ -295,12 +305,6 @@ def warehouse_sales_facts(t: SalesTables,
         "territory_id", "order_qty", "unit_price", "unit_price_discount")
 
 
-def stack_channels(internet: DataFrame, reseller: DataFrame) -> DataFrame:
-    """Stack separately stored internet and reseller facts, keeping repeats."""
-    return union_all([internet.withColumn("channel", F.lit("internet")),
-                      reseller.withColumn("channel", F.lit("reseller"))])
-
-
 def daily_rates(rates: DataFrame) -> DataFrame:
     """Rate fact keyed by ``(currency_code, date_key)``; of several rates for one day, that of
     the highest ``currency_rate_id`` counts."""

@@ -11,13 +11,13 @@ from sparkfold.operators.join_audit import Join, audit_joins
 from sparkfold.operators.quality import key_profile, null_counts, orphan_count
 from sparkfold.operators.relational import value_counts
 from sparkfold.plans.pricing import BASE_CURRENCY, SalesTables, current_headers, warehouse_sales_facts
-from sparkfold.session import cut_lineage, run_location
+from sparkfold.session import cut_lineage
 from sparkfold.sources.schemas import schema_of
 from sparkfold.sources.tables import (
-    SnapshotTable,
     latest_per_key,
     read_table,
     union_all,
+    write_table,
 )
 
 
@@ -182,10 +182,12 @@ def merge_latest_revision(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(winners)
 
 
-def upsert_order_headers(spark: SparkSession, location: str, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming`` header rows into the snapshot table at ``location``."""
-    table = SnapshotTable(spark, location, schema_of("order_headers"))
-    return table.commit(merge_latest_revision(table.read(), incoming))
+def upsert_order_headers(table: str, incoming: DataFrame) -> DataFrame:
+    """Merge ``incoming`` header rows into the named table, created by the first merge."""
+    spark = incoming.sparkSession
+    current = (spark.table(table) if spark.catalog.tableExists(table)
+               else spark.createDataFrame([], schema_of("order_headers")))
+    return write_table(merge_latest_revision(current, incoming), table)
 
 
 # ---------------------------------------------------------------------------------------
@@ -252,8 +254,7 @@ def order_revision_status_changes_job(spark: SparkSession, folder: str) -> DataF
 
 
 def order_header_upsert_job(spark: SparkSession, folder: str,
-                            location: str | None = None) -> DataFrame:
+                            table: str = "current_order_headers") -> DataFrame:
     """Merge all stored header rows into a current-state table that starts empty."""
-    target = location or run_location(spark, "order_headers_current")
-    return upsert_order_headers(spark, target, read_table(spark, folder, "order_headers"))
-
+    write_table(spark.createDataFrame([], schema_of("order_headers")), table)
+    return upsert_order_headers(table, read_table(spark, folder, "order_headers"))

@@ -2,16 +2,14 @@
 
 from sparkfold.sources.schemas import SCHEMAS, schema_of
 from sparkfold.sources.tables import (
-    TableSet,
     append_rows,
     create_table,
     latest_per_key,
     read_table,
-    read_written,
     write_table,
 )
 
 __all__ = [
-    "SCHEMAS", "schema_of", "TableSet", "append_rows", "create_table", "latest_per_key",
-    "read_table", "read_written", "write_table",
+    "SCHEMAS", "schema_of", "append_rows", "create_table", "latest_per_key",
+    "read_table", "write_table",
 ]

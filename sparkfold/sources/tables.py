@@ -7,8 +7,6 @@ session and live on storage every executor can reach.
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,25 +22,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-class TableSet:
-    """Lazily opened raw tables of one folder; ``tables.order_lines`` etc."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return self._get(name)
-
-    def _get(self, name: str) -> DataFrame:
-        cache = self.__dict__.setdefault("_frames", {})
-        if name not in cache:
-            cache[name] = read_table(self.spark, self.folder, name)
-        return cache[name]
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per key: the first under ``order`` (e.g. highest revision).
 
@@ -54,32 +33,28 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
               .where(F.col("_rank") == 1).drop("_rank"))
 
 
-def distinct_copies(df: DataFrame, key: str) -> DataFrame:
-    """Drop re-sent copies: rows equal in ``key`` are identical, keep one of each."""
-    return df.dropDuplicates([key])
-
-
 def write_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder, point table ``name`` at it, and return it read back.
 
-    Earlier runs keep their folders, so results read from them stay valid and a write that
-    fails leaves the table as it was.
+    Earlier runs keep their folders, so results read from them stay valid (``df`` may read the
+    table itself) and a write that fails leaves the table as it was. A table of the same columns
+    is switched in one step; with other columns it is defined anew. A table whose files Spark
+    manages is refused, since redefining it would delete them.
     """
     spark = df.sparkSession
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"table {name} owns its files; choose another name or drop it first")
     location = run_location(spark, name)
     df.write.parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    if exists and spark.table(name).schema.simpleString() == df.schema.simpleString():
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.createTable(name, path=location, source="parquet")
     return spark.read.parquet(location)
 
 
-def read_written(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(location)
-
-
 def create_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Create an empty typed table at ``location`` unless one is there already."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -94,24 +69,6 @@ def append_rows(df: DataFrame, location: str) -> None:
     df.write.mode("append").parquet(location)
 
 
-def literal_row(spark: SparkSession, values: dict[str, object], schema: T.StructType) -> DataFrame:
-    """One constant row typed by ``schema``, for appending with :func:`append_rows`."""
-    columns = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name)
-               for field in schema.fields]
-    return spark.range(1).select(*columns)
-
-
-def with_added_column(df: DataFrame, name: str, dtype: T.DataType) -> DataFrame:
-    """Add a column that older rows lack; it reads as null for them."""
-    return df.withColumn(name, F.lit(None).cast(dtype))
-
-
-def register(df: DataFrame, name: str) -> DataFrame:
-    """Name a result for later SQL statements in this session."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeated rows."""
     frames = list(frames)
@@ -119,104 +76,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
-
-
-class SnapshotTable:
-    """A table kept as numbered Parquet snapshots under one folder.
-
-    Plain Parquet cannot rewrite rows in place, so a merge writes the next snapshot from
-    the current one plus the incoming rows and readers always open the newest complete
-    snapshot. A snapshot only becomes current once its write has finished, so a failed
-    merge leaves the previous state readable.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, schema: T.StructType):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self.schema = schema
-
-    def _fs(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _folders(self) -> list[tuple[int, str, bool]]:
-        """(version, folder name, write finished) of every snapshot folder present.
-
-        A version may have several folders: ``v<n>`` and, when an earlier attempt at
-        writing that version stopped half way, ``v<n>.<attempt>`` beside it.
-        """
-        fs = self._fs()
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        root = jvm_path(self.location)
-        if not fs.exists(root):
-            return []
-        folders = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            match = re.fullmatch(r"v(\d+)(?:\.\w+)?", name)
-            if match:
-                done = fs.exists(jvm_path(status.getPath(), "_SUCCESS"))
-                folders.append((int(match.group(1)), name, done))
-        return sorted(folders)
-
-    def _versions(self, complete: bool = True) -> list[int]:
-        """Snapshot numbers present; with ``complete`` only those whose write finished."""
-        return sorted({v for v, _, done in self._folders() if done or not complete})
-
-    def _read_folder(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.location}/{name}")
-
-    def _finished(self, version: int) -> str | None:
-        names = [n for v, n, done in self._folders() if v == version and done]
-        return names[0] if names else None
-
-    def read(self) -> DataFrame:
-        return self.read_before(None)
-
-    def read_before(self, version: int | None) -> DataFrame:
-        """The newest finished snapshot numbered below ``version`` (any, when None)."""
-        finished = [(v, n) for v, n, done in self._folders()
-                    if done and (version is None or v < version)]
-        if not finished:
-            return self.spark.createDataFrame([], self.schema)
-        return self._read_folder(finished[-1][1])
-
-    def has_version(self, version: int) -> bool:
-        return self._finished(version) is not None
-
-    def read_version(self, version: int) -> DataFrame:
-        name = self._finished(version)
-        if name is None:
-            raise LookupError(f"no finished snapshot v{version} at {self.location}")
-        return self._read_folder(name)
-
-    def _write(self, df: DataFrame, name: str) -> DataFrame:
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").parquet(f"{self.location}/{name}")
-        return self._read_folder(name)
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next snapshot and return it read back.
-
-        The number follows every snapshot folder present, finished or not, so a retry
-        after a write that died half way never collides with the unfinished folder.
-        """
-        versions = self._versions(complete=False)
-        return self._write(df, f"v{(versions[-1] + 1 if versions else 1):06d}")
-
-    def commit_version(self, version: int, df: DataFrame) -> DataFrame:
-        """Write ``df`` as snapshot number ``version`` unless a finished one exists, and
-        return that snapshot.
-
-        For writers that number snapshots themselves (one per stream micro-batch): a
-        replayed step finds its snapshot finished and reuses it, and a folder left
-        unfinished by an earlier attempt stays untouched beside a fresh attempt folder.
-        """
-        name = self._finished(version)
-        if name is not None:
-            return self._read_folder(name)
-        taken = {n for v, n, _ in self._folders() if v == version}
-        name = f"v{version:06d}"
-        if name in taken:
-            name = f"{name}.{uuid.uuid4().hex[:12]}"
-        return self._write(df, name)

@@ -1,12 +1,11 @@
 """Streaming load of blog comments with a quarantine for rows that break the rules.
 
 A comment is loaded once its required columns are present, its author and post exist in
-the reference tables, and its reply target (if any) is a comment seen in the stream. A
-reply can arrive before the comment it answers, so such rows wait in a pending table and
-are loaded by the batch in which their parent appears. Rows breaking any other rule go
-straight to quarantine with the reason. Every write is keyed by the micro-batch id, so a
-replayed batch overwrites its own output and a restart from the checkpoint neither loses
-nor repeats rows. Late rows are accepted.
+the reference tables, and its reply target (if any) is a comment seen in the stream. The
+stream checks what a row can tell by itself and stores it with the reason if it fails. A
+reply can arrive before the comment it answers, so reply targets are looked up when the
+comments are read: such a reply appears as soon as its target has arrived. Late rows are
+accepted.
 """
 
 from __future__ import annotations
@@ -18,98 +17,55 @@ from pyspark.sql import types as T
 from sparkfold.session import run_location
 from sparkfold.sources.schemas import schema_of
 from sparkfold.sources.tables import read_table
-from sparkfold.operators.quality import flag_known
-from sparkfold.streaming.common import read_batches, read_stream, run_to_end, write_batch
+from sparkfold.streaming.common import append_stream, known_keys, read_stream
 
-COLUMNS = [f.name for f in schema_of("comments").fields]
+COMMENT_SCHEMA = schema_of("comments")
+CHECKED_SCHEMA = T.StructType(COMMENT_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+REQUIRED = ("body", "commented_at", "member_id", "post_id")
 UNRESOLVED_REPLY = "reply_to_id matches no comment"
 
 
-def _reason(batch: DataFrame, members: DataFrame, posts: DataFrame) -> DataFrame:
-    checked = flag_known(batch, "member_id", members, "member_id", "_member")
-    checked = flag_known(checked, "post_id", posts, "post_id", "_post")
-    reason = F.lit(None).cast("string")
-    for column in ("post_id", "member_id", "commented_at", "body"):
-        reason = F.when(F.col(column).isNull(), F.lit(f"null {column}")).otherwise(reason)
-    reason = (F.when(reason.isNotNull(), reason)
-              .when(F.col("_member").isNull(), F.lit("unknown member_id"))
-              .when(F.col("_post").isNull(), F.lit("unknown post_id")))
-    return checked.select(*COLUMNS, reason.alias("reason"))
-
-
-class CommentTables:
-    """Locations of the loaded, pending, quarantined and seen-id tables under one root."""
+def load_comments(spark: SparkSession, source: str, members: DataFrame, posts: DataFrame,
+                  stored: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Check every comment that has arrived at ``source``, add it to the folder ``stored``, and stop.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    Restarting with the same ``checkpoint`` continues with the files not yet processed.
+    """
+    comments = (read_stream(spark, source, "comments", max_files_per_trigger)
+                .join(known_keys(members, "member_id", "_member"), "member_id", "left")
+                .join(known_keys(posts, "post_id", "_post"), "post_id", "left"))
+    reason = F.coalesce(
+        *[F.when(F.col(column).isNull(), F.lit(f"null {column}")) for column in REQUIRED],
+        F.when(F.col("_member").isNull(), F.lit("unknown member_id")),
+        F.when(F.col("_post").isNull(), F.lit("unknown post_id")))
+    append_stream(comments.select(*COMMENT_SCHEMA.names, reason.alias("reason")), stored, checkpoint)
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
 
-    def read(self, name: str, before: int | None = None) -> DataFrame:
-        """Rows of table ``name``; with ``before``, only those of earlier micro-batches."""
-        schemas = {"loaded": schema_of("comments"), "pending": schema_of("comments"),
-                   "seen": T.StructType([T.StructField("comment_id", T.LongType(), True)]),
-                   "rejected": T.StructType(schema_of("comments").fields + [
-                       T.StructField("reason", T.StringType(), True)])}
-        return read_batches(self.spark, self.path(name), schemas[name], before)
+def _checked(spark: SparkSession, stored: str) -> DataFrame:
+    return spark.read.schema(CHECKED_SCHEMA).parquet(stored)
 
-    def loaded(self) -> DataFrame:
-        return self.read("loaded")
 
-    def quarantine(self) -> DataFrame:
-        """Rejected rows plus replies still waiting for their parent."""
-        waiting = (self.read("pending").join(self.read("loaded").select("comment_id"),
-                                             "comment_id", "left_anti")
-                   .withColumn("reason", F.lit(UNRESOLVED_REPLY)))
-        return self.read("rejected").unionByName(waiting)
+def loaded_comments(spark: SparkSession, stored: str) -> DataFrame:
+    """Comments that break no rule, once per comment_id."""
+    checked = _checked(spark, stored)
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    replies = valid.where(F.col("reply_to_id").isNotNull()).join(
+        checked.select(F.col("comment_id").alias("reply_to_id")), "reply_to_id", "left_semi")
+    return (valid.where(F.col("reply_to_id").isNull()).unionByName(replies)
+            .dropDuplicates(["comment_id"]))
 
 
-def load_comments(spark: SparkSession, source: str, members: DataFrame, posts: DataFrame,
-                  tables: CommentTables, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> None:
-    """Run the comment load over every file available at ``source`` and stop."""
-    stream = read_stream(spark, source, "comments", max_files_per_trigger)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        checked = _reason(batch, members, posts).persist()
-        ids = batch.select("comment_id").where(F.col("comment_id").isNotNull()).distinct()
-        # State is read from earlier batches only, so a replay of this batch (after a
-        # failure between its writes and the commit) repeats the same decisions.
-        seen = tables.read("seen", batch_id).unionByName(ids)
-        fresh = checked.where(F.col("reason").isNull()).drop("reason")
-        pending = tables.read("pending", batch_id)
-        # Waiting replies and fresh rows are looked up in the loaded history together, so
-        # it is scanned once per micro-batch; rows already loaded drop out of both.
-        wanted = (pending.select("comment_id").unionByName(fresh.select("comment_id"))
-                  .where(F.col("comment_id").isNotNull()).distinct())
-        already = (tables.read("loaded", batch_id).select("comment_id")
-                   .join(wanted, "comment_id", "left_semi").distinct())
-        waiting = pending.join(already, "comment_id", "left_anti")
-        candidates = (fresh.unionByName(waiting).dropDuplicates(["comment_id"])
-                      .join(already, "comment_id", "left_anti"))
-        judged = flag_known(candidates, "reply_to_id", seen, "comment_id", "_seen")
-        ready = F.col("reply_to_id").isNull() | F.col("_seen").isNotNull()
-        judged = judged.persist()
-        write_batch(judged.where(ready).select(*COLUMNS), tables.path("loaded"), batch_id)
-        write_batch(judged.where(~ready).select(*COLUMNS).join(
-            waiting.select("comment_id"), "comment_id", "left_anti"),
-            tables.path("pending"), batch_id)
-        write_batch(checked.where(F.col("reason").isNotNull()), tables.path("rejected"), batch_id)
-        write_batch(ids, tables.path("seen"), batch_id)
-        judged.unpersist()
-        checked.unpersist()
-
-    query = (stream.writeStream.foreachBatch(load)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_to_end(query)
+def quarantined_comments(spark: SparkSession, stored: str) -> DataFrame:
+    """Comments that break a rule, with the ``reason``; among them replies whose target has not arrived."""
+    checked = _checked(spark, stored)
+    waiting = (checked.where(F.col("reason").isNull() & F.col("reply_to_id").isNotNull())
+               .join(checked.select(F.col("comment_id").alias("reply_to_id")), "reply_to_id", "left_anti")
+               .withColumn("reason", F.lit(UNRESOLVED_REPLY)))
+    return checked.where(F.col("reason").isNotNull()).unionByName(waiting)
 
 
 def comments_stream_load_job(spark: SparkSession, folder: str) -> DataFrame:
     run = run_location(spark, "comments_stream")
-    tables = CommentTables(spark, f"{run}/tables")
     load_comments(spark, f"{folder}/comments.parquet", read_table(spark, folder, "members"),
-                  read_table(spark, folder, "posts"), tables, f"{run}/checkpoint")
-    return tables.loaded()
+                  read_table(spark, folder, "posts"), f"{run}/comments", f"{run}/checkpoint")
+    return loaded_comments(spark, f"{run}/comments")

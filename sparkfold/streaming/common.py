@@ -1,15 +1,13 @@
-"""Shared pieces of the streaming loaders: file sources with a fixed schema, batch-keyed
-idempotent writes (one finished attempt per micro-batch, nothing ever replaced) and reading
-the batch-partitioned tables back."""
+"""Shared pieces of the streaming loaders: file sources with a fixed schema, and folders that
+streams add to through Spark's Parquet file sink, which commits every micro-batch once."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkfold.session import cut_lineage
 from sparkfold.sources.schemas import schema_of
 
 
@@ -18,11 +16,6 @@ def _fs_and_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    fs, path = _fs_and_path(spark, location)
-    return fs.exists(path)
-
-
 def stream_path(spark: SparkSession, location: str) -> str:
     """A path a file stream can watch: folders as they are; a single file as a one-name
     glob of its folder (file streams watch folders)."""
@@ -41,54 +34,21 @@ def read_stream(spark: SparkSession, location: str, table: str,
     return reader.parquet(stream_path(spark, location))
 
 
-def _finished_attempts(spark: SparkSession, location: str) -> dict[int, str]:
-    """Per micro-batch id, the folder of one finished write of it (the first by name)."""
-    fs, root = _fs_and_path(spark, location)
-    if not fs.exists(root):
-        return {}
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/batch_id=*/attempt=*/_SUCCESS")
-    found: dict[int, str] = {}
-    for status in fs.globStatus(pattern) or []:
-        attempt = status.getPath().getParent()
-        batch = attempt.getParent().getName()[len("batch_id="):]
-        if batch.isdigit():
-            folder = attempt.toString()
-            found[int(batch)] = min(found.get(int(batch), folder), folder)
-    return found
-
-
-def write_batch(df: DataFrame, location: str, batch_id: int) -> bool:
-    """Write one micro-batch's rows under ``location/batch_id=<id>/attempt=<new id>``.
-
-    A replayed batch (after a stop between writing and the stream's commit) finds its
-    finished write and writes nothing, so the table never holds a batch twice; a write
-    that stopped half way stays where it is, unread, beside the new attempt. Returns
-    whether rows were written.
-    """
-    if batch_id in _finished_attempts(df.sparkSession, location):
-        return False
-    df.write.mode("errorifexists").parquet(
-        f"{location}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:16]}")
-    return True
+def known_keys(table: DataFrame, key: str, flag: str) -> DataFrame:
+    """The distinct values of ``key``, each with a true ``flag``, written once so that every
+    micro-batch of a stream reads only them and not the whole table."""
+    return cut_lineage(table.select(key).where(F.col(key).isNotNull()).distinct()
+                       .withColumn(flag, F.lit(True)))
 
 
-def read_batches(spark: SparkSession, location: str, schema: T.StructType,
-                 before: int | None = None) -> DataFrame:
-    """Rows written by :func:`write_batch`, one finished attempt per batch, without the
-    batch columns.
+def append_stream(rows: DataFrame, location: str, checkpoint: str) -> None:
+    """Add all that the stream ``rows`` has to offer now to the Parquet folder ``location``, and stop.
 
-    ``before`` keeps only batches with a smaller id, so a micro-batch that reads state
-    written by earlier batches never sees its own output, and a replayed batch computes
-    exactly what its first attempt did.
+    The next call with the same ``checkpoint`` goes on from there; a micro-batch that is repeated
+    after a stop is not stored twice.
     """
-    folders = [folder for batch, folder in sorted(_finished_attempts(spark, location).items())
-               if before is None or batch < before]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True),
-                                               T.StructField("attempt", T.StringType(), True)])
-    return (spark.read.schema(with_batch).option("basePath", location).parquet(*folders)
-            .select(*[f.name for f in schema.fields]))
+    run_to_end(rows.writeStream.format("parquet").option("path", location)
+               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.session import run_location
 from sparkfold.sources.tables import latest_per_key
-from sparkfold.streaming.common import read_stream, run_to_end
+from sparkfold.streaming.common import append_stream, read_stream
 
 LINE = ("order_id", "line_id", "product_id", "order_qty", "unit_price", "unit_price_discount")
 HEADER = ("order_id", "revision", "order_date", "status", "customer_id", "currency_code")
@@ -29,9 +29,7 @@ def join_arrived(spark: SparkSession, lines: str, headers: str, joined: str, che
     """
     arrived_lines = read_stream(spark, lines, "order_lines", max_files_per_trigger).select(*LINE)
     arrived_headers = read_stream(spark, headers, "order_headers", max_files_per_trigger).select(*HEADER)
-    run_to_end(arrived_lines.join(arrived_headers, "order_id").writeStream.format("parquet")
-               .option("path", joined).option("checkpointLocation", checkpoint)
-               .trigger(availableNow=True).start())
+    append_stream(arrived_lines.join(arrived_headers, "order_id"), joined, checkpoint)
 
 
 def lines_with_headers(spark: SparkSession, joined: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Order-line files arrive in a folder. Re-sent copies share a ``line_id``; the stream keeps
 the first copy with a stateful de-duplication (its state lives in the checkpoint, so a
-restart neither loses nor repeats a line). Lines whose order or product is unknown go to
-a quarantine table with the reason. Late lines are accepted like any other: no watermark
+restart neither loses nor repeats a line). Lines whose order or product is unknown are
+stored apart with the reason. Late lines are accepted like any other: no watermark
 drops them, which is why the de-duplication state is kept for every line id (use the
 RocksDB state store provider for large streams).
 """
@@ -14,124 +14,52 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sparkfold.functions.expressions import adjusted_price, ci_in, year_of
 from sparkfold.plans.pricing import (
     ORDER_COUNTRY_CODES,
     RISE_THRESHOLD,
     SalesTables,
-    current_headers,
+    category_year_averages,
     price_changes,
+    price_lines,
+    priced_orders,
     rises_above,
-    with_categories,
 )
 from sparkfold.session import cut_lineage, run_location
 from sparkfold.sources.schemas import schema_of
-from sparkfold.sources.tables import SnapshotTable, read_table
-from sparkfold.operators.quality import flag_known
-from sparkfold.streaming.common import read_batches, read_stream, run_to_end, write_batch
+from sparkfold.sources.tables import read_table, write_table
+from sparkfold.streaming.common import append_stream, known_keys, read_stream, run_to_end
 
-QUARANTINE_SCHEMA = "line_id bigint, order_id bigint, line_number int, product_id bigint, " \
-    "order_qty int, unit_price double, unit_price_discount double, " \
-    "carrier_tracking_number string, modified_at timestamp_ntz, reason string"
+LINE_SCHEMA = schema_of("order_lines")
+CHECKED_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
-def _rejection(orders: DataFrame, products: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add ``reason``: null for a clean line, else why it is quarantined."""
-    checked = flag_known(batch, "order_id", orders, "order_id", "_order_known")
-    checked = flag_known(checked, "product_id", products, "product_id", "_product_known")
+def ingest_order_lines(spark: SparkSession, source: str, headers: DataFrame, products: DataFrame,
+                       stored: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Check every order line that has arrived at ``source``, add it to the folder ``stored``, and stop.
+
+    Column ``reason`` is null for a clean line and else says why the line is quarantined.
+    Restarting with the same ``checkpoint`` continues with the files not yet processed.
+    """
+    lines = (read_stream(spark, source, "order_lines", max_files_per_trigger)
+             .dropDuplicates(["line_id"])
+             .join(known_keys(headers, "order_id", "_order_known"), "order_id", "left")
+             .join(known_keys(products, "product_id", "_product_known"), "product_id", "left"))
     reason = (F.when(F.col("order_id").isNull(), F.lit("null order_id"))
               .when(F.col("_order_known").isNull(), F.lit("unknown order_id"))
               .when(F.col("product_id").isNull(), F.lit("null product_id"))
               .when(F.col("_product_known").isNull(), F.lit("unknown product_id")))
-    columns = [f.name for f in schema_of("order_lines").fields]
-    return checked.select(*columns, reason.alias("reason"))
+    append_stream(lines.select(*LINE_SCHEMA.names, reason.alias("reason")), stored, checkpoint)
 
 
-def ingest_order_lines(spark: SparkSession, source: str, headers: DataFrame,
-                       products: DataFrame, clean: str, quarantine: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Run the ingest over every file available at ``source`` and stop.
-
-    Restarting with the same ``checkpoint`` continues with the files not yet processed.
-    """
-    lines = read_stream(spark, source, "order_lines", max_files_per_trigger) \
-        .dropDuplicates(["line_id"])
+def clean_lines(spark: SparkSession, stored: str) -> DataFrame:
+    return (spark.read.schema(CHECKED_SCHEMA).parquet(stored)
+            .where(F.col("reason").isNull()).drop("reason"))
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        checked = _rejection(headers, products, batch).persist()
-        wrote = write_batch(checked.where(F.col("reason").isNull()).drop("reason"), clean,
-                            batch_id)
-        wrote = write_batch(checked.where(F.col("reason").isNotNull()), quarantine,
-                            batch_id) or wrote
-        if not wrote:
-            # A replayed batch whose rows are already stored is still read in full, so
-            # the de-duplication state of the batch can commit.
-            checked.write.format("noop").mode("overwrite").save()
-        checked.unpersist()
 
-    query = (lines.writeStream.foreachBatch(load)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-
-
-def clean_lines(spark: SparkSession, clean: str) -> DataFrame:
-    return read_batches(spark, clean, schema_of("order_lines"))
-
-
-def quarantined_lines(spark: SparkSession, quarantine: str) -> DataFrame:
-    return read_batches(spark, quarantine, spark.createDataFrame([], QUARANTINE_SCHEMA).schema)
-
-
-# ---------------------------------------------------------------------------------------
-# Category averages and price-rise alerts kept current from the stream
-
-AVERAGE_SCHEMA = ("category_id int, category_name string, year int, weighted_sum double, "
-                  "quantity bigint")
-
-
-def _batch_line_values(t: SalesTables, lines: DataFrame,
-                       countries: Sequence[str]) -> DataFrame:
-    """Enrich one staged micro-batch of distinct lines: (category_id, category_name, year,
-    order_qty, unit_price_adjusted), for customers in ``countries``.
-
-    Only the batch's orders are looked up. Their header rows are found by a semi-join
-    with the batch's order ids (broadcast, as the batch is staged and small), reduced to
-    the highest revision and staged in turn, and the customers are narrowed to those
-    headers' customers the same way, so the stored headers and customers are scanned but
-    never shuffled, however long the stream runs.
-    """
-    orders = lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    headers = cut_lineage(
-        current_headers(t.order_headers.join(orders, "order_id", "left_semi"))
-        .select("order_id", "customer_id", "order_date", "currency_rate_id"))
-    territories = t.territories.where(ci_in("country_region_code", countries)) \
-        .select("territory_id")
-    customers = (t.customer_accounts.select("customer_id", "territory_id")
-                 .join(headers.select("customer_id").distinct(), "customer_id", "left_semi")
-                 .join(territories, "territory_id", "left_semi")
-                 .select("customer_id").distinct())
-    rates = t.currency_rates.select("currency_rate_id", "average_rate") \
-        .dropDuplicates(["currency_rate_id"])
-    priced = (headers.join(customers, "customer_id", "left_semi")
-              .join(rates, "currency_rate_id", "left")
-              .select("order_id", year_of("order_date").alias("year"), "average_rate"))
-    return (with_categories(lines.join(priced, "order_id"), t.products,
-                            t.product_subcategories)
-            .select("category_id", "category_name", "year", "order_qty",
-                    adjusted_price("unit_price", "unit_price_discount",
-                                   F.coalesce(F.col("average_rate"), F.lit(1.0)))
-                    .alias("unit_price_adjusted")))
-
-
-def averages_from_totals(totals: DataFrame) -> DataFrame:
-    """(category_id, category_name, year, avg_price, quantity) from running totals."""
-    return totals.select(
-        "category_id", "category_name", "year",
-        F.when(F.col("quantity") != 0, F.col("weighted_sum") / F.col("quantity"))
-        .alias("avg_price"),
-        F.col("quantity").cast("bigint").alias("quantity"))
+def quarantined_lines(spark: SparkSession, stored: str) -> DataFrame:
+    return spark.read.schema(CHECKED_SCHEMA).parquet(stored).where(F.col("reason").isNotNull())
 
 
 def maintain_category_tables(spark: SparkSession, source: str, t: SalesTables,
@@ -139,64 +67,27 @@ def maintain_category_tables(spark: SparkSession, source: str, t: SalesTables,
                              countries: Sequence[str] = ORDER_COUNTRY_CODES,
                              threshold: float = RISE_THRESHOLD,
                              max_files_per_trigger: int | None = None) -> None:
-    """Keep per category-year running totals current as order lines arrive.
-
-    Re-sent lines are dropped with streaming state (each line_id counts once). Each
-    micro-batch is staged, enriched by looking up only its own orders, and summed per
-    category-year; the sums are added to the totals of the previous snapshot and written
-    as the snapshot numbered after the batch. When ``alerts`` is given, the price-rise
-    table is rebuilt from those totals under the same number, so a late line can add,
-    change or remove an alert, including the next year's. A replayed batch (after a stop
-    between its writes and the stream's commit) finds its snapshots finished and reuses
-    them, so nothing is counted twice.
+    """Keep the named tables ``averages`` and ``alerts`` current as order lines arrive.
+
+    The checkpoint holds the running sums of every category-year, so a micro-batch only reads its
+    own lines. It yields the whole (small) table of averages, which replaces the one before;
+    repeating a micro-batch after a stop therefore counts nothing twice. Price rises are found
+    anew in those averages: a late line can add, change or remove one, also that of the next year.
+    Orders are priced once per call.
     """
-    lines = read_stream(spark, source, "order_lines", max_files_per_trigger) \
-        .dropDuplicates(["line_id"])
-    schema = spark.createDataFrame([], AVERAGE_SCHEMA).schema
-    table = SnapshotTable(spark, averages, schema)
-    alert_table = None
-    if alerts is not None:
-        alert_table = SnapshotTable(spark, alerts, price_rise_schema(spark))
-    keys = ["category_id", "category_name", "year"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        # Staging reads the whole batch, which also lets the de-duplication state commit
-        # when a replayed batch has nothing left to write.
-        staged = cut_lineage(batch)
-        if not table.has_version(version):
-            values = _batch_line_values(t, staged, countries)
-            sums = values.groupBy(*keys).agg(
-                F.sum(F.col("unit_price_adjusted") * F.col("order_qty")).alias("weighted_sum"),
-                F.sum("order_qty").cast("bigint").alias("quantity"))
-            combined = (table.read_before(version).unionByName(sums.select(*schema.fieldNames()))
-                        .groupBy(*keys).agg(F.sum("weighted_sum").alias("weighted_sum"),
-                                            F.sum("quantity").cast("bigint").alias("quantity")))
-            table.commit_version(version, combined)
-        if alert_table is not None and not alert_table.has_version(version):
-            changes = price_changes(averages_from_totals(table.read_version(version)),
-                                    keys[:2], series=["category_id"])
-            alert_table.commit_version(version, rises_above(changes, threshold))
-
-    query = (lines.writeStream.foreachBatch(merge)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-
-
-def price_rise_schema(spark: SparkSession):
-    return spark.createDataFrame(
-        [], "category_id int, category_name string, year int, avg_price double, "
-            "previous_avg_price double, change double").schema
-
-
-def read_averages(spark: SparkSession, averages: str) -> DataFrame:
-    schema = spark.createDataFrame([], AVERAGE_SCHEMA).schema
-    return averages_from_totals(SnapshotTable(spark, averages, schema).read())
-
-
-def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    return SnapshotTable(spark, alerts, price_rise_schema(spark)).read()
+    lines = (read_stream(spark, source, "order_lines", max_files_per_trigger)
+             .dropDuplicates(["line_id"]))
+    orders = cut_lineage(priced_orders(t, countries))
+
+    def store(current: DataFrame, _: int) -> None:
+        stored = write_table(current, averages)
+        if alerts is not None:
+            changes = price_changes(stored, ["category_id", "category_name"], series=["category_id"])
+            write_table(rises_above(changes, threshold), alerts)
+
+    run_to_end(category_year_averages(price_lines(lines, orders, t))
+               .writeStream.outputMode("complete").foreachBatch(store)
+               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 # ---------------------------------------------------------------------------------------
@@ -207,22 +98,19 @@ def order_lines_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame
     run = run_location(spark, "order_lines_ingest")
     ingest_order_lines(spark, f"{folder}/order_lines.parquet",
                        read_table(spark, folder, "order_headers"),
-                       read_table(spark, folder, "products"),
-                       f"{run}/clean", f"{run}/quarantine", f"{run}/checkpoint")
-    return clean_lines(spark, f"{run}/clean")
+                       read_table(spark, folder, "products"), f"{run}/lines", f"{run}/checkpoint")
+    return clean_lines(spark, f"{run}/lines")
 
 
-def category_year_average_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    run = run_location(spark, "category_average_stream")
-    maintain_category_tables(spark, f"{folder}/order_lines.parquet",
-                             SalesTables.read(spark, folder), f"{run}/averages",
-                             f"{run}/checkpoint")
-    return read_averages(spark, f"{run}/averages")
+def category_year_average_stream_job(spark: SparkSession, folder: str,
+                                     table: str = "streamed_category_averages") -> DataFrame:
+    maintain_category_tables(spark, f"{folder}/order_lines.parquet", SalesTables.read(spark, folder),
+                             table, f"{run_location(spark, table)}/checkpoint")
+    return spark.table(table)
 
 
-def price_rise_alerts_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    run = run_location(spark, "price_rise_alerts_stream")
-    maintain_category_tables(spark, f"{folder}/order_lines.parquet",
-                             SalesTables.read(spark, folder), f"{run}/averages",
-                             f"{run}/checkpoint", alerts=f"{run}/alerts")
-    return read_alerts(spark, f"{run}/alerts")
+def price_rise_alerts_stream_job(spark: SparkSession, folder: str,
+                                 table: str = "price_rise_alerts") -> DataFrame:
+    maintain_category_tables(spark, f"{folder}/order_lines.parquet", SalesTables.read(spark, folder),
+                             f"{table}_averages", f"{run_location(spark, table)}/checkpoint", alerts=table)
+    return spark.table(table)

@@ -74,13 +74,13 @@ def test_clean_batch_loads_and_rerun_is_rejected(spark, scratch):
         posts=[(10, "hello", "body", T0, "1", 1)],
         follows=[(100, T0, 1, 2), (101, T0, 1, 2)],
         comments=[(1000, "top", T0, 2, 10, None), (1001, "reply", T0, 1, 10, 1000)])
-    store = B.BlogStore(spark, f"{scratch}/blog-clean")
-    assert _violations(B.validated_load(store, batch)) == {}
-    assert store.stored("members").count() == 2
-    assert store.stored("posts").first().published is True
-    again = _violations(B.validated_load(store, batch))
+    location = f"{scratch}/blog-clean"
+    assert _violations(B.validated_load(batch, location)) == {}
+    assert B.stored_table(spark, location, "members").count() == 2
+    assert B.stored_table(spark, location, "posts").first().published is True
+    again = _violations(B.validated_load(batch, location))
     assert again[("members", "primary_key")] == 2
-    assert store.stored("members").count() == 2
+    assert B.stored_table(spark, location, "members").count() == 2
 
 
 def test_each_broken_rule_is_counted(spark, scratch):
@@ -92,13 +92,13 @@ def test_each_broken_rule_is_counted(spark, scratch):
         posts=[(10, "t", "b", T0, "yes", 9)],
         follows=[(100, T0, 1, 1)],
         comments=[(1000, "c", T0, 1, 10, 99)])
-    store = B.BlogStore(spark, f"{scratch}/blog-broken")
-    got = _violations(B.validated_load(store, batch))
+    location = f"{scratch}/blog-broken"
+    got = _violations(B.validated_load(batch, location))
     assert got == {("members", "not_null"): 1, ("members", "primary_key"): 2,
                    ("members", "max_length"): 1, ("posts", "foreign_key"): 1,
                    ("posts", "flag"): 1, ("follows", "not_self"): 1,
                    ("comments", "reply"): 1}
-    assert store.stored("members").count() == 0
+    assert B.stored_table(spark, location, "members").count() == 0
 
 
 def test_thread_roots_handle_missing_parents_and_cycles(spark):
@@ -142,15 +142,18 @@ def test_long_chain_resolves_fully(spark, broadcast_setting):
     assert got[102] == (1, 58)
 
 
-def test_unpublished_load_stays_invisible(spark, scratch):
-    store = B.BlogStore(spark, f"{scratch}/blog-partial")
-    rows = _tables(spark, members=[(1, "ann", "a@example.com", T0)])
-    # A load whose rows were written but never published, as after a crash mid-load.
-    B._stored_form("members", rows.members).write.parquet(
-        f"{store.location('members')}/load_id=unfinished")
-    assert store.stored("members").count() == 0
-    store.load(rows)
-    assert store.stored("members").count() == 1
+def test_load_that_fails_half_way_stores_nothing(spark, scratch):
+    location = f"{scratch}/blog-partial"
+    rows = _tables(spark, members=[(1, "ann", "a@example.com", T0)],
+                   comments=[(1000, "top", T0, 1, 10, None)])
+    failing = B.BlogTables(rows.members, rows.posts, rows.follows, rows.comments.withColumn(
+        "body", F.raise_error(F.lit("made-up failure while comments are written")).cast("string")))
+    assert B.stored_table(spark, location, "members").count() == 0
+    with pytest.raises(Exception, match="made-up failure"):
+        B.append_tables(failing, location)
+    assert B.stored_table(spark, location, "members").count() == 0
+    B.append_tables(rows, location)
+    assert [B.stored_table(spark, location, name).count() for name in B.BLOG_TABLES] == [1, 0, 0, 1]
 
 
 @pytest.fixture(params=["10MB", "1k"], ids=["broadcast", "shuffled"])

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkfold.functions.expressions import (
     ci_in,
@@ -22,7 +21,7 @@ from sparkfold.operators.relational import (
     top_k_per_group,
     value_counts,
 )
-from sparkfold.sources.tables import register, union_all, with_added_column
+from sparkfold.sources.tables import union_all
 
 
 def _plan(df) -> str:
@@ -106,11 +105,7 @@ def test_key_profile_counts_repeats_surplus_and_null_keys(spark):
     assert (row.repeated_values, row.surplus_rows, row.null_keys) == (1, 2, 2)
 
 
-def test_registered_union_and_added_column(spark):
+def test_union_matches_columns_by_name_and_keeps_repeats(spark):
     a = spark.createDataFrame([(1, "x")], "id int, v string")
     b = spark.createDataFrame([("y", 2), ("y", 2)], "v string, id int")
-    both = register(union_all([a, b]), "stacked_rows")
-    assert spark.sql("SELECT count(*) AS n FROM stacked_rows").first().n == 3
-    widened = with_added_column(both, "note", T.StringType())
-    assert widened.schema["note"].dataType == T.StringType()
-    assert widened.where(F.col("note").isNull()).count() == 3
+    assert sorted(tuple(r) for r in union_all([a, b]).collect()) == [(1, "x"), (2, "y"), (2, "y")]

@@ -46,13 +46,13 @@ def _batches(df, parts):
     return [df.where(bucket == i) for i in range(parts)]
 
 
-def test_upsert_is_idempotent_and_order_free(spark, sf001, scratch):
+def test_upsert_is_idempotent_and_order_free(spark, sf001):
     headers = read_table(spark, sf001, "order_headers")
-    once = A.upsert_order_headers(spark, f"{scratch}/upsert-once", headers)
-    location = f"{scratch}/upsert-batches"
+    once = A.upsert_order_headers("upsert_once", headers)
+    table = "upsert_batches"
     for batch in reversed(_batches(headers, 3)):
-        A.upsert_order_headers(spark, location, batch)
-    again = A.upsert_order_headers(spark, location, headers)
+        A.upsert_order_headers(table, batch)
+    again = A.upsert_order_headers(table, headers)
     assert_frames_equal(once, again)
     assert once.count() == headers.select("order_id").distinct().count()
 
@@ -90,15 +90,14 @@ def _header_rows(spark, rows):
     return spark.createDataFrame(out, schema_of("order_headers"))
 
 
-def test_merge_replaces_only_on_a_higher_revision(spark, scratch):
+def test_merge_replaces_only_on_a_higher_revision(spark):
     # Made-up revisions. Stored: order 1 at revision 2, order 2 at 3, order 3 without a
     # revision. Incoming: a lower and an equal revision of order 1 (ignored), a higher
     # one of order 2 next to a lower copy, a numbered revision of order 3, a revision-less
     # row of order 2 (ignored), a new order 4 and a row without an order.
-    location = f"{scratch}/merge-rules"
-    A.upsert_order_headers(spark, location, _header_rows(spark, [(1, 2, 10), (2, 3, 20),
-                                                                 (3, None, 30)]))
-    merged = A.upsert_order_headers(spark, location, _header_rows(spark, [
+    table = "merge_rules"
+    A.upsert_order_headers(table, _header_rows(spark, [(1, 2, 10), (2, 3, 20), (3, None, 30)]))
+    merged = A.upsert_order_headers(table, _header_rows(spark, [
         (1, 1, 11), (1, 2, 10), (2, 5, 21), (2, 4, 22), (2, None, 23), (3, 1, 31),
         (4, 1, 40), (None, 9, 99)]))
     got = sorted((r.order_id, r.revision, r.status) for r in merged.collect())

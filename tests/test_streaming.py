@@ -13,7 +13,7 @@ from sparkfold.sources.tables import read_table
 from sparkfold.streaming import comments as SC
 from sparkfold.streaming import order_lines as SO
 from sparkfold.streaming import streams_sql as Q
-from tests.oracle import assert_frames_equal, assert_same_rows
+from tests.oracle import assert_same_rows
 
 CASES = [
     (SO.order_lines_stream_ingest_job, Q.ORDER_LINES_STREAM_INGEST_SQL),
@@ -53,12 +53,12 @@ def test_ingest_restarts_without_loss_or_repeats(spark, sf001, scratch):
     os.makedirs(incoming)
     headers = read_table(spark, sf001, "order_headers")
     products = read_table(spark, sf001, "products")
-    args = (headers, products, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint")
+    args = (headers, products, f"{root}/lines", f"{root}/checkpoint")
     for path in staged:
         _publish(path, incoming)
         SO.ingest_order_lines(spark, incoming, *args)
-    clean = SO.clean_lines(spark, f"{root}/clean")
-    quarantine = SO.quarantined_lines(spark, f"{root}/quarantine")
+    clean = SO.clean_lines(spark, f"{root}/lines")
+    quarantine = SO.quarantined_lines(spark, f"{root}/lines")
     lines = read_table(spark, sf001, "order_lines")
     assert clean.count() == clean.select("line_id").distinct().count()
     assert clean.count() + quarantine.count() == lines.select("line_id").distinct().count()
@@ -73,29 +73,8 @@ def test_ingest_restarts_without_loss_or_repeats(spark, sf001, scratch):
             os.remove(os.path.join(commits, name))
     SO.ingest_order_lines(spark, incoming, *args)
     assert os.path.exists(os.path.join(commits, str(last)))
-    assert SO.clean_lines(spark, f"{root}/clean").count() == clean.count()
-    assert SO.quarantined_lines(spark, f"{root}/quarantine").count() == quarantine.count()
-
-
-def test_unfinished_batch_write_is_ignored_and_kept(spark, scratch):
-    from sparkfold.streaming.common import read_batches, write_batch
-    location = os.path.join(scratch, "batches-unfinished")
-    schema = "n long"
-    write_batch(spark.createDataFrame([(1,), (2,)], schema), location, 0)
-    # A made-up write of batch 1 that stopped before finishing: files but no marker.
-    unfinished = os.path.join(location, "batch_id=1", "attempt=stopped")
-    spark.createDataFrame([(99,)], schema).write.parquet(unfinished)
-    os.remove(os.path.join(unfinished, "_SUCCESS"))
-
-    def rows():
-        stored = read_batches(spark, location, spark.createDataFrame([], schema).schema)
-        return sorted(r.n for r in stored.collect())
-
-    assert rows() == [1, 2]
-    assert write_batch(spark.createDataFrame([(3,)], schema), location, 1)
-    assert not write_batch(spark.createDataFrame([(4,)], schema), location, 1)
-    assert rows() == [1, 2, 3]
-    assert os.path.isdir(unfinished)
+    assert SO.clean_lines(spark, f"{root}/lines").count() == clean.count()
+    assert SO.quarantined_lines(spark, f"{root}/lines").count() == quarantine.count()
 
 
 def test_averages_and_alerts_survive_restarts(spark, sf001, scratch):
@@ -106,10 +85,10 @@ def test_averages_and_alerts_survive_restarts(spark, sf001, scratch):
     tables = P.SalesTables.read(spark, sf001)
     for path in staged:
         _publish(path, incoming)
-        SO.maintain_category_tables(spark, incoming, tables, f"{root}/averages",
-                                    f"{root}/checkpoint", alerts=f"{root}/alerts")
-    assert_same_rows(SO.read_alerts(spark, f"{root}/alerts"), sf001, Q.PRICE_RISE_ALERTS_STREAM_SQL)
-    assert_same_rows(SO.read_averages(spark, f"{root}/averages"), sf001,
+        SO.maintain_category_tables(spark, incoming, tables, "restarted_averages",
+                                    f"{root}/checkpoint", alerts="restarted_alerts")
+    assert_same_rows(spark.table("restarted_alerts"), sf001, Q.PRICE_RISE_ALERTS_STREAM_SQL)
+    assert_same_rows(spark.table("restarted_averages"), sf001,
                      Q.CATEGORY_YEAR_AVERAGE_STREAM_SQL)
 
     # Forget the last batch's commit, as if the application died after writing its
@@ -119,12 +98,12 @@ def test_averages_and_alerts_survive_restarts(spark, sf001, scratch):
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    SO.maintain_category_tables(spark, incoming, tables, f"{root}/averages",
-                                f"{root}/checkpoint", alerts=f"{root}/alerts")
+    SO.maintain_category_tables(spark, incoming, tables, "restarted_averages",
+                                f"{root}/checkpoint", alerts="restarted_alerts")
     assert os.path.exists(os.path.join(commits, str(last)))
-    assert_same_rows(SO.read_averages(spark, f"{root}/averages"), sf001,
+    assert_same_rows(spark.table("restarted_averages"), sf001,
                      Q.CATEGORY_YEAR_AVERAGE_STREAM_SQL)
-    assert_same_rows(SO.read_alerts(spark, f"{root}/alerts"), sf001, Q.PRICE_RISE_ALERTS_STREAM_SQL)
+    assert_same_rows(spark.table("restarted_alerts"), sf001, Q.PRICE_RISE_ALERTS_STREAM_SQL)
 
 
 def test_replies_wait_for_a_later_parent(spark, sf001, scratch):
@@ -132,27 +111,27 @@ def test_replies_wait_for_a_later_parent(spark, sf001, scratch):
     staged = _arrivals(spark, sf001, "comments", os.path.join(root, "staged"), 3, "comment_id")
     incoming = os.path.join(root, "incoming")
     os.makedirs(incoming)
-    tables = SC.CommentTables(spark, f"{root}/tables")
+    stored = f"{root}/comments"
     members = read_table(spark, sf001, "members")
     posts = read_table(spark, sf001, "posts")
     for path in staged:
         _publish(path, incoming)
-        SC.load_comments(spark, incoming, members, posts, tables, f"{root}/checkpoint")
-    assert_same_rows(tables.loaded(), sf001, Q.COMMENTS_STREAM_LOAD_SQL)
+        SC.load_comments(spark, incoming, members, posts, stored, f"{root}/checkpoint")
+    assert_same_rows(SC.loaded_comments(spark, stored), sf001, Q.COMMENTS_STREAM_LOAD_SQL)
     comments = read_table(spark, sf001, "comments")
-    assert tables.loaded().count() + tables.quarantine().count() == comments.count()
+    assert SC.loaded_comments(spark, stored).count() + SC.quarantined_comments(spark, stored).count() == comments.count()
 
     # Forget the last batch's commit, as if the application died after writing its
     # output: the restart replays that batch, which must leave every table as it was.
-    before = (tables.loaded(), tables.quarantine())
+    before = (SC.loaded_comments(spark, stored), SC.quarantined_comments(spark, stored))
     before = tuple(df.toPandas() for df in before)
     commits = os.path.join(root, "checkpoint", "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    SC.load_comments(spark, incoming, members, posts, tables, f"{root}/checkpoint")
+    SC.load_comments(spark, incoming, members, posts, stored, f"{root}/checkpoint")
     assert os.path.exists(os.path.join(commits, str(last)))
-    assert_same_rows(tables.loaded(), sf001, Q.COMMENTS_STREAM_LOAD_SQL)
-    assert len(tables.loaded().toPandas()) == len(before[0])
-    assert len(tables.quarantine().toPandas()) == len(before[1])
+    assert_same_rows(SC.loaded_comments(spark, stored), sf001, Q.COMMENTS_STREAM_LOAD_SQL)
+    assert len(SC.loaded_comments(spark, stored).toPandas()) == len(before[0])
+    assert len(SC.quarantined_comments(spark, stored).toPandas()) == len(before[1])

@@ -1,47 +1,47 @@
-"""Job-written tables: snapshot numbering after an unfinished write, numbered snapshots,
-typed creation and appends, and reading the broadcast limit."""
+"""Tables written by jobs: named results that are replaced, typed creation and appends."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
 
-from sparkfold.sources.tables import SnapshotTable, append_rows, create_table, literal_row
+from sparkfold.sources.tables import append_rows, create_table, write_table
 
 
-def test_snapshot_commit_steps_over_an_unfinished_write(spark, scratch):
-    location = os.path.join(scratch, "snapshots")
-    schema = spark.createDataFrame([], "k int, v string").schema
-    table = SnapshotTable(spark, location, schema)
-    table.commit(spark.createDataFrame([(1, "a")], schema))
-    # A folder left by a write that died before finishing: no _SUCCESS marker.
-    os.makedirs(os.path.join(location, "v000002"))
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a")]
-    table.commit(spark.createDataFrame([(1, "a"), (2, "b")], schema))
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a"), (2, "b")]
+def rows(df):
+    return sorted(tuple(row) for row in df.collect())
 
 
-def test_create_table_then_append_literal_rows(spark, scratch):
+def test_named_table_is_replaced_and_earlier_results_stay(spark):
+    first = write_table(spark.createDataFrame([(1, "a")], "k int, v string"), "replaced_rows")
+    # The new rows are read from the table that they replace.
+    grown = spark.table("replaced_rows").union(spark.createDataFrame([(2, "b")], "k int, v string"))
+    write_table(grown, "replaced_rows")
+    assert rows(spark.table("replaced_rows")) == [(1, "a"), (2, "b")]
+    assert rows(first) == [(1, "a")]
+    write_table(spark.createDataFrame([(3.5,)], "other double"), "replaced_rows")
+    assert rows(spark.table("replaced_rows")) == [(3.5,)]
+
+
+def test_failed_write_leaves_the_table(spark):
+    write_table(spark.createDataFrame([(1,)], "k int"), "kept_rows")
+    with pytest.raises(Exception, match="made-up failure"):
+        write_table(spark.range(1).select(F.raise_error(F.lit("made-up failure")).cast("int").alias("k")), "kept_rows")
+    assert rows(spark.table("kept_rows")) == [(1,)]
+
+
+def test_table_that_owns_its_files_is_refused(spark):
+    spark.createDataFrame([(1,)], "k int").write.saveAsTable("owned_rows")
+    with pytest.raises(ValueError, match="owned_rows"):
+        write_table(spark.createDataFrame([(2,)], "k int"), "owned_rows")
+    assert rows(spark.table("owned_rows")) == [(1,)]
+
+
+def test_create_table_then_append(spark, scratch):
     location = os.path.join(scratch, "created")
     schema = spark.createDataFrame([], "id bigint, name string").schema
     assert create_table(spark, location, schema).count() == 0
-    append_rows(literal_row(spark, {"id": 7, "name": "x"}, schema), location)
-    append_rows(literal_row(spark, {"id": 8}, schema), location)
-    again = create_table(spark, location, schema)
-    assert sorted(tuple(r) for r in again.collect()) == [(7, "x"), (8, None)]
-
-
-def test_numbered_snapshots_are_written_once(spark, scratch):
-    location = os.path.join(scratch, "numbered")
-    schema = spark.createDataFrame([], "k int, v string").schema
-    table = SnapshotTable(spark, location, schema)
-    table.commit_version(1, spark.createDataFrame([(1, "a")], schema))
-    # A made-up write of version 2 that stopped before finishing: no _SUCCESS marker.
-    os.makedirs(os.path.join(location, "v000002"))
-    assert not table.has_version(2)
-    table.commit_version(2, spark.createDataFrame([(2, "b")], schema))
-    again = table.commit_version(2, spark.createDataFrame([(9, "z")], schema))
-    assert [tuple(r) for r in again.collect()] == [(2, "b")]
-    assert os.path.isdir(os.path.join(location, "v000002"))
-    assert [tuple(r) for r in table.read_before(2).collect()] == [(1, "a")]
-    assert [tuple(r) for r in table.read().collect()] == [(2, "b")]
+    append_rows(spark.createDataFrame([(7, "x"), (8, None)], schema), location)
+    assert rows(create_table(spark, location, schema)) == [(7, "x"), (8, None)]
