@@ -29,9 +29,9 @@ class PieceTokenizer:
         # Whether a token begins with a blank, which the byte alphabet writes as this letter.
         self.after_blank = np.array([(self.tokenizer.id_to_token(number) or "").startswith("\u0120")
                                      for number in range(self.tokenizer.get_vocab_size())])
-        self.memo = Memo(lambda pieces: list(map(keep, self._encode(pieces))), limit=130_000_000)
+        self.memo = Memo(lambda pieces: list(map(keep, self.encode(pieces))), limit=130_000_000)
 
-    def _encode(self, pieces: list[str]) -> list[list[int]]:
+    def encode(self, pieces: list[str]) -> list[list[int]]:
         """Token ids of each piece. Blanks with letters after them are encoded as one text,
         which the library cuts at the blanks again; that saves a call for each."""
         ids: list[list[int]] = [[]] * len(pieces)
@@ -57,6 +57,13 @@ class PieceTokenizer:
         return [piece for i, part in enumerate(parts)
                 for piece in ([part] if i % 2 else pretokens([part])[0])]
 
+    def split(self, texts: list[str]) -> Iterator[list[str]]:
+        """The pieces of each text."""
+        found, offsets = pretokens(texts)
+        for text, begin, end in zip(texts, offsets, offsets[1:]):
+            special = self.special and self.special.search(text)
+            yield self._around_special(text) if special else found[begin:end]
+
     def pieces(self, texts: list[str]) -> Iterator[tuple[list[str], list]]:
         """The pieces of each text, and what ``keep`` made of them."""
         for part in blocks(texts):
