@@ -1,135 +1,61 @@
 """Token counts of whole documents without their token ids.
 
 A byte-level BPE never merges across pre-tokens, so a document's count is the sum over its
-distinct pre-tokens of frequency times tokens. The tokenizer sees each distinct pre-token of the
-corpus once; its count is joined to the frequencies and summed for each document.
-
-Frequencies are gathered in blocks of documents: one row holds a pre-token and how often each
-document of the block has it. A frequent word thus costs a row for each block, not one for each
-document.
+distinct pre-tokens of frequency times pieces. The tokenizer sees each distinct pre-token
+once; documents are joined to those counts by pre-token inside the task that read them,
+because their frequency tables are larger than the texts themselves: a join in Spark writes
+more than twice the input to disk.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sparkfold.llm.text import blocks, read_documents
+from sparkfold.llm.text import read_documents
 from sparkfold.llm.tokenizer_file import PieceTokenizer
-from sparkfold.session import cut_lineage
-
-# A block of documents is closed when it holds this many characters.
-BLOCK_CHARS = 32_000_000
 
 
 @functools.cache
 def load(path: str) -> PieceTokenizer:
-    """The tokenizer file at ``path``."""
+    """The tokenizer file at ``path`` with the number of tokens of each pre-token."""
     return PieceTokenizer(path, len)
 
 
-def token_count(piece: Column, path: str) -> Column:
-    """Number of tokens of a pre-token under the tokenizer file at ``path``."""
+def count(texts: list[str], path: str) -> list[int]:
+    """Tokens of each text; a special string inside a text is one token."""
+    counts = []
+    for pieces, tokens in load(path).pieces(texts):
+        each = dict(zip(pieces, tokens))
+        counts.append(sum(times * each[piece] for piece, times in Counter(pieces).items()))
+    return counts
+
+
+def token_count(text: Column, path: str) -> Column:
+    """Number of tokens of ``text`` under the byte-level BPE tokenizer file at ``path``,
+    without begin or end tokens. Null and empty text have none."""
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([len(ids) for ids in load(path).encode(batch.tolist())], dtype="int64")
-
-    return counted(piece)
-
-
-class Block:
-    """Pre-token frequencies of neighbouring documents."""
-
-    def __init__(self):
-        self.number: dict[str, int] = {}
-        self.codes: list[np.ndarray] = []
-        self.lengths: list[int] = []
-        self.chars = 0
-
-    def add(self, texts: list[str], tokenizer: PieceTokenizer) -> None:
-        for pieces in tokenizer.split(texts):
-            self.codes.append(np.fromiter(
-                (self.number.setdefault(piece, len(self.number)) for piece in pieces), np.int64, len(pieces)))
-            self.lengths.append(len(pieces))
-        self.chars += sum(map(len, texts))
-
-    def rows(self, first: int, schema: pa.Schema) -> pa.RecordBatch:
-        """One row for each pre-token: the documents that have it, counted from ``first``, and how
-        often."""
-        docs = len(self.lengths)
-        held = np.repeat(np.arange(docs), self.lengths) + docs * np.concatenate([np.zeros(0, np.int64), *self.codes])
-        held, times = np.unique(held, return_counts=True)
-        code, doc = np.divmod(held, max(docs, 1))
-        bounds = np.searchsorted(code, np.arange(len(self.number) + 1)).astype(np.int32)
-        return pa.RecordBatch.from_pydict({
-            "row": np.full(len(self.number), first), "doc_id": pa.nulls(len(self.number), schema.field("doc_id").type),
-            "n_bytes": pa.nulls(len(self.number), pa.int64()), "piece": list(self.number),
-            "docs": pa.ListArray.from_arrays(bounds, doc.astype(np.int32)),
-            "times": pa.ListArray.from_arrays(bounds, times.astype(np.int32))}, schema)
-
-
-def frequencies(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turn documents into rows of two kinds: each document with a row number of its own, and
-    each pre-token of a block."""
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, block, schema = load(path), Block(), None
-        first = following = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            schema = pa.schema([("row", pa.int64()), ("doc_id", batch.schema.field("doc_id").type),
-                                ("n_bytes", pa.int64()), ("piece", pa.string()),
-                                ("docs", pa.list_(pa.int32())), ("times", pa.list_(pa.int32()))])
-            rows = batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(following, following + rows)), batch["doc_id"], batch["n_bytes"],
-                 *(pa.nulls(rows, schema.field(name).type) for name in ("piece", "docs", "times"))], schema=schema)
-            texts = batch["text"].to_pylist()
-            for part in blocks(texts):
-                block.add(texts[part], tokenizer)
-                following += part.stop - part.start
-                if block.chars >= BLOCK_CHARS:
-                    yield block.rows(first, schema)
-                    block, first = Block(), following
-        if block.number:
-            yield block.rows(first, schema)
-
-    return gathered
+            yield pd.Series(count(batch.tolist(), path), dtype="int64")
+
+    return counted(F.coalesce(text, F.lit("")))
 
 
 def counted_documents(docs: DataFrame, path: str, limit: int = 1024) -> DataFrame:
-    """UTF-8 bytes and tokens of every document, and whether it has more than ``limit`` tokens.
-
-    Tokens are those of the byte-level BPE tokenizer file at ``path``, without begin or end tokens;
-    a special string inside a text is one token. Null and empty texts have none. Repeated rows are
-    kept, each with the count of its own text; columns other than ``doc_id`` and ``text`` are not read.
-    """
-    schema = T.StructType([
-        T.StructField("row", T.LongType()), T.StructField("doc_id", docs.schema["doc_id"].dataType),
-        T.StructField("n_bytes", T.LongType()), T.StructField("piece", T.StringType()),
-        T.StructField("docs", T.ArrayType(T.IntegerType())), T.StructField("times", T.ArrayType(T.IntegerType()))])
-    text = F.coalesce("text", F.lit(""))
-    gathered = cut_lineage(
-        docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-        .mapInArrow(frequencies(path), schema))
-    found = gathered.where(F.col("piece").isNotNull())
-    tokens = found.select("piece").distinct().withColumn("tokens", token_count(F.col("piece"), path))
-    totals = (found.join(tokens, "piece")
-              .select("row", "tokens", F.inline(F.arrays_zip("docs", "times")))
-              .groupBy((F.col("row") + F.col("docs")).alias("row"))
-              .agg(F.sum(F.col("tokens") * F.col("times")).alias("n_tokens")))
-    return (gathered.where(F.col("piece").isNull()).select("row", "doc_id", "n_bytes")
-            .join(totals, "row", "left")
-            .select("doc_id", "n_bytes", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"))
-            .withColumn("over_limit", F.col("n_tokens") > limit))
+    """UTF-8 bytes and tokens of every document, and whether it has more than ``limit``
+    tokens. Repeated rows are kept; columns other than ``doc_id`` and ``text`` are not read."""
+    counted = docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_count(F.col("text"), path).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
