@@ -18,18 +18,24 @@ from sparkfold.session import cut_lineage, cut_lineage_observed
 MASKS = [(0, 1, 3, 6, 7), (0, 2, 3, 4, 8), (0, 1, 2, 5, 7)]
 WINDOW = 20
 SHARE = 0.8
+# Items shorter than a window have fewer places for seeds. With a fifth of their words replaced,
+# three neighbours are still left in any of them, which this seed compares.
+SHORT_MASK = (0, 1, 2)
+# Shorter items are everyday phrases with one word replaced, so they must occur whole.
+TOLERANT_FROM = 8
 # Benchmark seeds that are sent to every executor (16 to 32 bytes each); more are shuffled.
 BROADCAST_SEEDS = 1_000_000
 
 
-def seeds(words: Column) -> Column:
-    """Position and hash of every placement of every mask in an array of word hashes."""
+def seeds(words: Column, short: Column) -> Column:
+    """Position and hash of every placement of every mask in an array of word hashes; the mask for
+    short items only where ``short``."""
     def placed(mask: tuple[int, ...]) -> Column:
         last = F.size(words) - 1 - mask[-1]
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda at: F.struct(
             at.alias("position"), F.xxhash64(*[F.get(words, at + i) for i in mask],
                                              F.lit(mask[-1])).alias("seed"))))
-    return F.flatten(F.array_compact(F.array(*map(placed, MASKS))))
+    return F.flatten(F.array_compact(F.array(*map(placed, MASKS), F.when(short, placed(SHORT_MASK)))))
 
 
 def equal_words(item: Column, words: Column, shift: Column) -> Column:
@@ -55,20 +61,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
 
     Returns one row per pair found: doc_id, item_id, position (word at which the item would
     begin) and overlap (largest share of equal words in 20 neighbouring ones, at least
-    ``share``). Words are runs of letters and digits in lower case. Null or empty texts, and
-    items of fewer than eight words, match nothing; rows without an id are skipped. Columns
-    other than ids and ``text`` are not read.
+    ``share``). Words are runs of letters and digits in lower case. Items of three to seven words
+    must occur whole; shorter ones match nothing, as do null and empty texts. Rows that repeat an
+    id count as one document or item, which holds what any of them holds; rows without an id are
+    skipped. Columns other than ids and ``text`` are not read.
     """
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(
         F.col("item_id").isNotNull())
     item_seeds, seen = cut_lineage_observed(
-        items.select("item_id", F.inline(seeds(F.col("item"))))
+        items.select("item_id", F.inline(seeds(F.col("item"), F.size("item") < WINDOW)))
         .withColumnRenamed("position", "item_position"), rows=F.count(F.lit(1)))
     if seen["rows"] <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     doc_seeds = (texts.select("doc_id", word_hashes(F.col("text")).alias("words"))
-                 .select("doc_id", F.inline(seeds(F.col("words")))))
+                 .select("doc_id", F.inline(seeds(F.col("words"), F.lit(True)))))
     hits = cut_lineage(doc_seeds.join(item_seeds, "seed").select(
         "doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).distinct())
     laid = cut_lineage(
@@ -76,7 +83,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
         .select("doc_id", "item_id", "shift",
                 equal_words(F.col("item"), word_hashes(F.col("text")), F.col("shift")).alias("equal")))
     found = (laid.withColumn("overlap", best_window(F.col("equal")))
-             .where(F.col("overlap") >= share))
+             .where(F.col("overlap") >= F.when(F.size("equal") < TOLERANT_FROM, 1.0).otherwise(share)))
     return found.groupBy("doc_id", "item_id").agg(
         F.max_by("shift", F.struct("overlap", -F.col("shift"))).alias("position"),
         F.max("overlap").alias("overlap"))

@@ -83,3 +83,36 @@ def test_passages_with_replaced_words_are_found(spark):
     assert set(found) == {1, 2, 6}
     assert found[1] == (9, 50, 1.0) and found[2][:2] == (9, 7) and found[6][:2] == (9, -5)
     assert contaminated(docs.limit(0), items).count() == 0 == contaminated(docs, items.limit(0)).count()
+
+
+def best_overlap(item, words):
+    """Largest share of equal words in a window of the item, at any place of the document."""
+    best = 0
+    for shift in range(-len(item), len(words)):
+        equal = np.array([0 <= i + shift < len(words) and word == words[i + shift] for i, word in enumerate(item)])
+        width = min(len(item), 20)
+        best = max(best, np.convolve(equal, np.ones(width), "valid").max() / width)
+    return best
+
+
+def test_passages_of_all_lengths_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    vocabulary = np.array([f"term{i}" for i in range(500)])
+    items = {n: list(rng.choice(vocabulary, n)) for n in [1, 2, 3, 5, 7, *range(8, 26), 40]}
+    docs = {}
+    for n, item in items.items():
+        # Made-up passages with none to a quarter of their words replaced, anywhere in the text.
+        for wrong in {0, 1, n // 5, n // 4}:
+            for _ in range(4):
+                passage = np.array(item, dtype=object)
+                passage[rng.choice(n, wrong, replace=False)] = "changed"
+                filler = list(rng.choice(vocabulary, 30))
+                at = int(rng.integers(0, 30))
+                docs[len(docs)] = filler[:at] + list(passage) + filler[at:]
+    found = {(row.doc_id, row.item_id): row.overlap for row in contaminated(
+        spark.createDataFrame([(i, " ".join(words)) for i, words in docs.items()], "doc_id long, text string"),
+        spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")).collect()}
+    want = {(i, n): best_overlap(item, words) for i, words in docs.items() for n, item in items.items() if n > 2}
+    want = {pair: overlap for pair, overlap in want.items() if overlap >= (1 if pair[1] < 8 else 0.8)}
+    assert found.keys() == want.keys()
+    assert all(abs(found[pair] - overlap) < 1e-9 for pair, overlap in want.items())
