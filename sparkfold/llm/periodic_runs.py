@@ -3,10 +3,9 @@
 Periods are dealt to octaves. For the octave of periods from P to 2P a text is cut into tiles at
 every P-th word, each reaching over its neighbours. A passage that repeats three times covers the
 whole core of at least one tile, so tiles whose core does not begin like a later part of the tile
-are left out early. The others are solved one by one where they are, so texts are never shuffled:
-the Z-function at a tile's boundary gives, for every period at once, how far the words agree with
-those one period on. Only the fragments found are shuffled, by document and period, and stitched
-where they touch.
+are left out early. The others are solved one by one: the Z-function at a tile's boundary gives,
+for every period at once, how far the words agree with those one period on. The fragments found
+stay in the row of their text and are stitched there where they touch, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -15,17 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.llm.groups import GOLDEN, mix
-from sparkfold.session import cut_lineage
 
 LEAST_WORDS, LEAST_REPEATS = 24, 3
 # The first octave holds all periods below 2 * BASE. A passage of 24 words that repeats three
 # times agrees with itself, one period on, over 16 words or more: over a whole core of 8.
 BASE = 8
-FRAGMENT = "owner long, print long, period long, start long, end long"
+FRAGMENTS = "periods array<long>, starts array<long>, ends array<long>"
 
 
 def word_numbers(text: str) -> np.ndarray:
@@ -103,26 +101,29 @@ def fragments(scale: int, start: int, words: np.ndarray) -> Iterator[tuple[int,
         yield period, start - back, start + agree
 
 
-def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The fragments of every tile of every text."""
+def _with_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add the fragments of all tiles of each text, ordered by period and place."""
     for batch in batches:
-        yield pd.DataFrame(
-            [(owner, text_print, *fragment)
-             for owner, text_print, text in zip(batch["owner"], batch["print"], batch["text"])
-             for tile in tiles(word_numbers(text)) for fragment in fragments(*tile)],
-            columns=["owner", "print", "period", "start", "end"])
+        found = [np.array(sorted(fragment for tile in tiles(word_numbers(text or "")) for fragment in fragments(*tile)),
+                          np.int64).reshape(-1, 3).T for text in batch["text"]]
+        yield batch.assign(**{name: [one[i] for one in found] for i, name in enumerate(("periods", "starts", "ends"))})
 
 
-def stitched(found: DataFrame) -> DataFrame:
-    """Runs made of fragments that touch or overlap: owner, print, period, start and length."""
-    order = Window.partitionBy("owner", "print", "period").orderBy("start", "end")
-    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.coalesce(F.col("start") > reached, F.lit(True)).cast("long")
-    return (found.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
-            .groupBy("owner", "print", "period", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-            .withColumn("length", F.col("end") - F.col("start") + F.col("period"))
-            .where(F.col("length") >= F.greatest(F.lit(LEAST_WORDS), LEAST_REPEATS * F.col("period")))
-            .select("owner", "print", "period", "start", "length"))
+def stitched() -> Column:
+    """Runs made of fragments that touch or overlap: an array of (start, period, length) in that
+    order. Fragments of one period begin and end in the same order."""
+    def parted(i: Column) -> Column:
+        """Whether fragment ``i`` continues no run of the one before; true beyond either end."""
+        return F.coalesce((F.get("periods", i) != F.get("periods", i - 1))
+                          | (F.get("starts", i) > F.get("ends", i - 1)), F.lit(True))
+
+    numbers = F.when(F.size("periods") > 0, F.sequence(F.lit(0), F.size("periods") - 1)).otherwise(
+        F.array().cast("array<int>"))
+    runs = F.zip_with(F.filter(numbers, parted), F.filter(numbers, lambda i: parted(i + 1)), lambda first, last: F.struct(
+        F.get("starts", first).alias("start"), F.get("periods", first).alias("period"),
+        (F.get("ends", last) - F.get("starts", first) + F.get("periods", first)).alias("length")))
+    return F.sort_array(F.filter(runs, lambda run: run["length"] >= F.greatest(
+        F.lit(LEAST_WORDS), LEAST_REPEATS * run["period"])))
 
 
 def periodic_runs(docs: DataFrame) -> DataFrame:
@@ -134,14 +135,11 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     row per row. Null and empty texts have no runs. Rows that repeat a ``doc_id``, and rows
     without one, each get the runs of their own text. Other columns are not read.
     """
-    texts = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).cast("long").alias("owner"),
-                        F.xxhash64("text").alias("print"))
-    found = texts.where(F.length("text") > 0).select("owner", "print", "text").mapInPandas(_found, FRAGMENT)
-    runs = cut_lineage(stitched(found).groupBy("owner", "print").agg(
-        F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs")))
-    none = F.array().cast(runs.schema["runs"].dataType)
-    return (texts.join(runs, ["owner", "print"], "left")
-            .select("doc_id", "text", F.coalesce("runs", none).alias("runs")))
+    # The id travels as text, since pandas would turn whole numbers with nulls into fractions.
+    kind = docs.schema["doc_id"].dataType
+    return (docs.select(F.col("doc_id").cast("string"), "text")
+            .mapInPandas(_with_fragments, f"doc_id string, text string, {FRAGMENTS}")
+            .select(F.col("doc_id").cast(kind), "text", stitched().alias("runs")))
 
 
 def collapsed(text: Column, runs: Column) -> Column:

@@ -89,6 +89,8 @@ def test_periodic_passages_equal_brute_force(spark):
     found = [(row.doc_id, [tuple(run) for run in row.runs], row.collapsed) for row in got.collect()]
     assert sorted(found, key=repr) == sorted(want, key=repr)
     assert periodic_runs.run_digest(docs.limit(0)).count() == 0
+    # Texts stay where they are, whatever the size of the table.
+    assert "Exchange" not in periodic_runs.run_digest(docs)._jdf.queryExecution().executedPlan().toString()
 
 
 def brute_codes(rows, rounds):
