@@ -17,7 +17,8 @@ How the search scales:
    points in the 3^d cubes around it, matched by an equi-join on the cube key. Any point
    outside that block is at least one cube side ``h`` away, so once the k-th best score is
    below ``h^2`` (after rounding) the answer is exact. Probes that cannot prove it move
-   one level up and repeat; each round is checkpointed.
+   one level up and repeat; each round is checkpointed. Only candidates that can be among the
+   k nearest are ranked, so a task's memory does not follow the size of the block.
 
 Each probe's neighbours come back as one bounded array (at most k entries), so votes are
 computed within the row by higher-order functions, with no further shuffle.
@@ -155,6 +156,42 @@ def _spread(open_probes: DataFrame, open_count: int, dims: int) -> DataFrame:
     return open_probes.repartition(tasks) if tasks > 1 else open_probes
 
 
+def _near_pairs(open_probes: DataFrame, open_count: int, train: DataFrame, spec: SearchSpec, k: int,
+                levels_used: list[int]) -> DataFrame:
+    """Probe locations (_p0..) with the training rows of their blocks that can be among the ``k``
+    nearest: (_p0.., train_id, label, score).
+
+    A block can hold most of the training rows, so its rows are not sorted. A first pass keeps the
+    nearest row of each of 2k slots. The k-th of these is no nearer than the k-th neighbour, and the
+    second pass drops the rows beyond it.
+    """
+    feats = list(spec.features)
+    dims = len(feats)
+    cube = [f"_c{i}" for i in range(dims)]
+    probe_cols = [f"_p{i}" for i in range(dims)]
+    slots = 2 * k
+    train_cells = (train.select("train_id", "label", *feats, _each_level(levels_used).alias("_e"))
+                   .select("train_id", "label", *feats, "_e", *_cells(spec, F.col("_e")),
+                           F.pmod(F.hash("train_id"), F.lit(slots)).alias("_slot")))
+
+    def pairs(probes: DataFrame, *carried: str) -> DataFrame:
+        blocks = _spread(probes, open_count, dims).select(
+            *[F.col(f).alias(p) for f, p in zip(feats, probe_cols)], "_e", *carried,
+            *_cells(spec, F.col("_e")), _block_index(dims).alias("_off"))
+        blocks = blocks.select(*probe_cols, "_e", *carried, *[(F.col(c) + _offset(F.col("_off"), i)).alias(c)
+                                                              for i, c in enumerate(cube)])
+        return blocks.join(train_cells, ["_e"] + cube).withColumn("_raw", squared_distance(feats, probe_cols))
+
+    reach = (pairs(open_probes).groupBy(*probe_cols, "_slot").agg(F.min("_raw").alias("_raw"))
+             .groupBy(*probe_cols).agg(F.get(F.array_sort(F.collect_list("_raw")), F.lit(k - 1)).alias("_reach"))
+             .select(*[F.col(p).alias(f) for p, f in zip(probe_cols, feats)], "_reach"))
+    rounding = 0.0 if spec.scale is None else 10.0 ** -spec.scale
+    near = F.col("_reach").isNull() | (F.col("_raw") <= F.col("_reach") * (1 + 1e-9) + rounding)
+    scored = (pairs(open_probes.join(reach, feats, "left"), "_reach").where(near)
+              .select(*probe_cols, "train_id", "label", spec.score(feats, probe_cols).alias("score")))
+    return scored.where(F.col("score").isNotNull())
+
+
 def _search_round(open_probes: DataFrame, open_count: int, train: DataFrame,
                   spec: SearchSpec, k: int, levels_used: list[int], lows: list[float],
                   highs: list[float], exact: bool) -> DataFrame:
@@ -164,19 +201,8 @@ def _search_round(open_probes: DataFrame, open_count: int, train: DataFrame,
     goes on at level ``_next``, which settles it.
     """
     feats = list(spec.features)
-    dims = len(feats)
-    cube = [f"_c{i}" for i in range(dims)]
-    probe_cols = [f"_p{i}" for i in range(dims)]
-    blocks = _spread(open_probes, open_count, dims).select(*[F.col(f).alias(p) for f, p in zip(feats, probe_cols)], "_e",
-                                *_cells(spec, F.col("_e")), _block_index(dims).alias("_off"))
-    blocks = blocks.select(*probe_cols, "_e", *[(F.col(c) + _offset(F.col("_off"), i)).alias(c)
-                                                for i, c in enumerate(cube)])
-    train_cells = (train.select("train_id", "label", *feats, _each_level(levels_used).alias("_e"))
-                   .select("train_id", "label", *feats, "_e", *_cells(spec, F.col("_e"))))
-    pairs = blocks.join(train_cells, ["_e"] + cube)
-    scored = pairs.select(*probe_cols, "_e", "train_id", "label",
-                          spec.score(feats, probe_cols).alias("score"))
-    scored = scored.where(F.col("score").isNotNull())
+    probe_cols = [f"_p{i}" for i in range(len(feats))]
+    scored = _near_pairs(open_probes, open_count, train, spec, k, levels_used)
     ranked = top_k_per_group(scored, probe_cols, [F.col("score"), F.col("train_id")], k, "rank")
     found = ranked.groupBy(*probe_cols).agg(
         F.array_sort(F.collect_list(F.struct(
