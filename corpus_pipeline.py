@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.llm import byte_bpe, decontamination, minhash_dedup, secret_scan, toxicity
 from sparkfold.llm.text import read_documents
-from sparkfold.session import cut_lineage
+from sparkfold.session import cut_lineage, cut_lineage_of_keys
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    groups = minhash_dedup.duplicate_groups(docs)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    copies = minhash_dedup.duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
+    return docs.join(cut_lineage_of_keys(copies), "doc_id", "left_anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sparkfold.llm.groups import (GOLDEN, candidate_groups, connected_components, lowest_linked,
                                   meets, mix, paired_blocks)
 from sparkfold.llm.text import read_documents, word_hashes
-from sparkfold.session import cut_lineage
+from sparkfold.session import cut_lineage, cut_lineage_of_keys
 
 WORDS = 5
 BANDS, ROWS = 25, 5
@@ -161,9 +161,8 @@ def duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     first = worded.groupBy("print", "check").agg(F.min("node").alias("other"))
     copies = cut_lineage(worded.join(first, ["print", "check"]).select("node", "other")
                          .where(F.col("node") != F.col("other")))
-    # Written first, so that Spark knows its size before it decides how texts meet it.
-    groups = cut_lineage(candidate_groups(worded.join(copies, "node", "left_anti")
-                                          .select("node", F.explode("keys").alias("key"))))
+    groups = cut_lineage_of_keys(candidate_groups(worded.join(copies, "node", "left_anti")
+                                                  .select("node", F.explode("keys").alias("key"))))
     members = cut_lineage(
         texts.join(groups, "node").select("node", "component", word_hashes(F.col("text")).alias("words"))
         .select("node", "component", shingle_set(F.col("words")).alias("shingles"),

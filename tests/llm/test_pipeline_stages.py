@@ -51,6 +51,17 @@ def test_one_document_of_a_group_stays(spark, folder):
     assert ids(pipeline.drop_near_copies(spark, docs, folder)) == [3, 6, 7, 8, 9, None]
 
 
+def test_texts_stay_in_place_while_copies_go(spark, folder):
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = pipeline.drop_near_copies(spark, documents(spark, [(1, "a b c d e f"), (2, "a b c d e f"), (3, "g")]), folder)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert ids(kept) == [1, 3] and "hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
 def test_documents_with_benchmark_passages_go(spark, folder):
     docs = documents(spark, [(1, f"before {PASSAGE} after"), (2, PASSAGE.replace("item9 ", "changed ")), (3, "item1 item2"),
                              (4, None), (5, "")])
