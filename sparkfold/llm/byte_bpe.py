@@ -17,10 +17,11 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm.text import Memo, blocks, pretokens, read_documents
+from sparkfold.llm.text import Memo, blocks, pretokens, read_documents, text_parts
 
 PAIR_LIMIT = 300_000
 
@@ -156,14 +157,16 @@ def encoded_documents(docs: DataFrame, path: str, *keep: str) -> DataFrame:
     """``doc_id``, the columns ``keep``, the ``ids`` of every text and the bytes ``decoded`` from them.
 
     Repeated rows and null ids are kept; other columns are not read. One Python worker does both,
-    in small parts, so that no second one has to hold the ids.
+    and hands its results over in small parts, so that it never holds those of a whole batch.
     """
-    @F.pandas_udf("ids binary, decoded binary")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder, tokens = load(path), token_bytes(path)
         for batch in batches:
-            ids = list(coder.encode(batch.tolist()))
-            yield pd.DataFrame({"ids": ids, "decoded": [joined(one, tokens) for one in ids]}, dtype=object)
+            for texts in text_parts(batch):
+                ids = list(coder.encode(texts))
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(
+                    [joined(one, tokens) for one in ids], pa.binary())], ["ids", "decoded"])
 
     return (docs.select("doc_id", *keep, both(F.coalesce("text", F.lit(""))).alias("found"))
             .select("doc_id", *keep, "found.*"))

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm.text import read_documents
+from sparkfold.llm.text import blocks, read_documents, text_parts
 
 # Patterns of known kinds of secrets, in the order in which equal positions are listed.
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -110,11 +111,12 @@ def train_on(docs: DataFrame) -> SecretModel:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((len(SYMBOLS) + 1, len(SYMBOLS)))
         for batch in batches:
-            ordinary: Counter[str] = Counter()
-            for text in batch["text"]:
-                ordinary.update(WORD.findall(cut(text, base_spans(text), " ")))
-            if ordinary:
-                total += transitions(ordinary)
+            for part in blocks(batch["text"]):
+                ordinary: Counter[str] = Counter()
+                for text in batch["text"].iloc[part]:
+                    ordinary.update(WORD.findall(cut(text, base_spans(text), " ")))
+                if ordinary:
+                    total += transitions(ordinary)
         pair = np.flatnonzero(total)
         yield pd.DataFrame({"pair": pair, "times": total.ravel()[pair].astype(np.int64)})
 
@@ -139,11 +141,13 @@ def secrets(text: Column, model: SecretModel) -> Column:
 
 
 def redacted(text: Column, model: SecretModel, mark: str = "<secret>") -> Column:
-    """The text with every secret replaced by ``mark``; overlapping ones by a single mark."""
-    @F.pandas_udf("string")
-    def without(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield texts.map(lambda one: one and cut(one, model.spans(one), mark))
+    """The text with every secret replaced by ``mark``; overlapping ones by a single mark. Texts are
+    taken from and handed to Spark in small parts, so that a worker never holds those of a whole batch."""
+    @F.arrow_udf("string")
+    def without(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in text_parts(batch):
+                yield pa.array([one and cut(one, model.spans(one), mark) for one in texts], pa.string())
 
     return without(text)
 
