@@ -26,19 +26,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm.text import Memo, blocks, read_documents, words
-from sparkfold.session import cut_lineage
+from sparkfold.session import cut_lineage, cut_lineage_observed
 
 VOCABULARY = 50_000
 # Context words are told apart up to this rank, and by their last two letters beyond it.
 CONTEXT_WORDS, ENDINGS = 4000, 32
 CONTEXT = (-2, -1, 1, 2)
 HIDDEN = 32
-# So many branches from the top are computed for all words at once.
-UPPER = 31
+# So many neighbouring branches near the top are computed at once for all words that pass them.
+CROWN = 31
 # Every text is used in one of the rounds.
 ROUNDS = 3
 # Rows of the weights that travel together.
 ROWS = 1024
+# A task learns from so many words in a round at least, unless that leaves cores idle. Each task sends
+# all weights that it changed, so many small files must not become as many tasks.
+TASK_WORDS = 500_000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -90,17 +93,20 @@ class Vocabulary:
 
 @dataclass
 class Tree:
-    """Branches over leaves in a fixed order, level by level from the top.
+    """Branches over leaves in a fixed order.
 
     For each branch: the first leaf on the right side, the branches on the left and right side
-    (-1 for a leaf), and the log-odds of the right side in the corpus. For each leaf: its side
-    (1 right, -1 left, 0 elsewhere) at every one of the first ``UPPER`` branches, and the first
-    branch below those (or -1).
+    (-1 for a leaf), and the log-odds of the right side in the corpus. The branches near the top
+    form crowns of up to ``CROWN`` branches, numbered in a row: one at the root, and one below each
+    of its ends. For each crown: its first and last leaf, its first and last branch (last ones
+    exclusive), and where its sides begin. For each leaf: its side (1 right, -1 left, 0 elsewhere) at
+    every branch of its crowns, and the first branch below those (or -1).
     """
 
     middle: np.ndarray
     below: np.ndarray
     odds: np.ndarray
+    crowns: np.ndarray
     sides: np.ndarray
     lower: np.ndarray
 
@@ -109,26 +115,44 @@ class Tree:
         """Halve the occurrences at every branch as evenly as the order allows."""
         until, size = np.append(0.0, np.cumsum(times)), len(times) - 1
         tree = cls(np.zeros(size, np.int64), np.full((size, 2), -1), np.zeros(size, np.float32),
-                   np.zeros((size + 1, min(size, UPPER)), np.int8), np.full(size + 1, -1))
-        parts, made = deque([(0, len(times), -1, 0)]), 0
-        while parts:
-            first, end, above, side = parts.popleft()
-            if end - first < 2:
-                continue
-            half = (until[first] + until[end]) / 2
-            cut = int(np.searchsorted(until, half))
-            cut -= int(half - until[cut - 1] < until[cut] - half)
-            cut = min(max(cut, first + 1), end - 1)
-            tree.middle[made] = cut
-            tree.odds[made] = np.log((until[end] - until[cut]) / (until[cut] - until[first]))
-            if above >= 0:
-                tree.below[above, side] = made
-            if made < UPPER:
-                tree.sides[first:cut, made], tree.sides[cut:end, made] = -1, 1
-            elif above < UPPER:
-                tree.lower[first:end] = made
-            parts += [(first, cut, made, 0), (cut, end, made, 1)]
-            made += 1
+                   np.zeros((0, 5), np.int64), np.zeros((size + 1, 2 * CROWN), np.int8), np.full(size + 1, -1))
+        made, crowns = 0, []
+
+        def grow(parts: deque, most: int) -> Iterator[tuple[int, int, int]]:
+            """Make up to ``most`` branches, level by level; ``parts`` keeps what lies below them."""
+            nonlocal made
+            last = made + most
+            while parts and made < last:
+                first, end, above, side = parts.popleft()
+                if end - first < 2:
+                    continue
+                half = (until[first] + until[end]) / 2
+                cut = int(np.searchsorted(until, half))
+                cut -= int(half - until[cut - 1] < until[cut] - half)
+                cut = min(max(cut, first + 1), end - 1)
+                tree.middle[made] = cut
+                tree.odds[made] = np.log((until[end] - until[cut]) / (until[cut] - until[first]))
+                if above >= 0:
+                    tree.below[above, side] = made
+                yield first, cut, end
+                parts += [(first, cut, made, 0), (cut, end, made, 1)]
+                made += 1
+
+        tops = [(0, len(times), -1, 0)]
+        for column in (0, CROWN):
+            ends: list[tuple[int, int, int, int]] = []
+            for top in tops:
+                parts, start = deque([top]), made
+                for first, cut, end in grow(parts, CROWN):
+                    tree.sides[first:cut, column + made - start], tree.sides[cut:end, column + made - start] = -1, 1
+                crowns.append((*top[:2], start, made, column))
+                ends += parts
+            tops = ends
+        for top in tops:
+            tree.lower[top[0]:top[1]] = made if top[1] - top[0] > 1 else -1
+            for _ in grow(deque([top]), size):
+                pass
+        tree.crowns = np.array([crown for crown in crowns if crown[2] < crown[3]], np.int64).reshape(-1, 5)
         return tree
 
 
@@ -175,31 +199,36 @@ class Network:
         return self.leaf[number], around, np.append(0, np.cumsum(lengths))
 
     def layer(self, around: np.ndarray) -> np.ndarray:
-        layer = np.tanh(sum(self.weights[rows] for rows in around))
+        layer = np.tanh(sum(np.take(self.weights, rows, axis=0) for rows in around))
         # A constant, by which branches learn what holds in any context.
         layer[:, 0] = 1
         return layer
 
-    def upper(self, leaf: np.ndarray, layer: np.ndarray) -> tuple[slice, np.ndarray, np.ndarray]:
-        """Rows of weights of the upper branches, each word's side there, and the log-odds of
-        that side."""
-        first = len(self.weights) - len(self.tree.middle)
-        side = self.tree.sides[leaf].astype(np.float32)
-        rows = slice(first, first + side.shape[1])
-        return rows, side, (layer @ self.weights[rows].T + self.tree.odds[:side.shape[1]]) * side
+    def upper(self, leaf: np.ndarray, layer: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
+        """Crown by crown: the words that pass it, the rows of weights of its branches, each word's
+        side there, and the log-odds of that side. ``leaf`` is in ascending order, so that the words
+        of a crown are neighbours."""
+        first, sides = len(self.weights) - len(self.tree.middle), np.take(self.tree.sides, leaf, axis=0)
+        ranges = np.searchsorted(leaf, self.tree.crowns[:, :2])
+        for (begin, end), (start, stop, column) in zip(ranges.tolist(), self.tree.crowns[:, 2:].tolist()):
+            if begin < end:
+                own, rows = slice(begin, end), slice(first + start, first + stop)
+                side = sides[own, column:column + stop - start].astype(np.float32)
+                yield own, rows, side, (layer[own] @ self.weights[rows].T + self.tree.odds[start:stop]) * side
 
     def lower(self, leaf: np.ndarray, layer: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Level by level below the upper branches: the words that have a branch there, their
-        part of ``layer``, the branch's row of weights, the word's side, and its log-odds."""
+        """Level by level below the crowns: the words that have a branch there, their part of
+        ``layer``, the branch's row of weights and what it holds, the word's side, and its log-odds."""
         first = len(self.weights) - len(self.tree.middle)
         branch = self.tree.lower[leaf]
         left = np.flatnonzero(branch >= 0)
         branch = branch[left]
         while len(left):
             right = (leaf[left] >= self.tree.middle[branch]).astype(np.int64)
-            side, part = (2 * right - 1).astype(np.float32), layer[left]
-            odds = np.einsum("ij,ij->i", part, self.weights[first + branch]) + self.tree.odds[branch]
-            yield left, part, first + branch, side, odds * side
+            side, part = (2 * right - 1).astype(np.float32), np.take(layer, left, axis=0)
+            held = np.take(self.weights, first + branch, axis=0)
+            odds = np.einsum("ij,ij->i", part, held) + self.tree.odds[branch]
+            yield left, part, first + branch, held, side, odds * side
             branch = self.tree.below[branch, right]
             goes_on = np.flatnonzero(branch >= 0)
             left, branch = left[goes_on], branch[goes_on]
@@ -210,13 +239,17 @@ class Network:
             return np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds)))
 
         totals = [np.zeros(0)]
-        for part in blocks(texts, 20_000):
+        for part in blocks(texts, 40_000):
             leaf, around, offsets = self.windows(texts[part])
-            layer = self.layer(around)
-            _, side, odds = self.upper(leaf, layer)
-            chosen = np.einsum("ij,ij->i", log_share(odds), np.abs(side)).astype(np.float64)
-            for own, _, _, _, odds in self.lower(leaf, layer):
-                chosen[own] += log_share(odds)
+            order = np.argsort(leaf)
+            leaf, layer = leaf[order], self.layer(around[:, order])
+            found = np.zeros(len(leaf))
+            for own, _, side, odds in self.upper(leaf, layer):
+                found[own] += np.einsum("ij,ij->i", log_share(odds), np.abs(side))
+            for own, _, _, _, _, odds in self.lower(leaf, layer):
+                found[own] += log_share(odds)
+            chosen = np.empty(len(leaf))
+            chosen[order] = found
             totals.append(np.diff(np.append(0, np.cumsum(chosen))[offsets]))
         return np.concatenate(totals)
 
@@ -243,28 +276,37 @@ class Training:
 
     def step(self, leaf: np.ndarray, around: np.ndarray) -> None:
         layer = self.network.layer(around)
-        rows, side, odds = self.network.upper(leaf, layer)
-        wrong = side / (1 + np.exp(np.minimum(odds, 80)))
-        back = wrong @ self.network.weights[rows]
-        self.move(rows, wrong.T @ layer, np.abs(side).sum(axis=0))
-        for own, part, rows, side, odds in self.network.lower(leaf, layer):
+        back = np.zeros_like(layer)
+        for own, rows, side, odds in self.network.upper(leaf, layer):
+            wrong = side / (1 + np.exp(np.minimum(odds, 80)))
+            back[own] += wrong @ self.network.weights[rows]
+            self.used[rows] += np.abs(side).sum(axis=0)
+            slope, squares = wrong.T @ layer[own], self.squares[rows]
+            squares += slope ** 2
+            self.network.weights[rows] += 0.1 * slope / np.sqrt(squares)
+        for own, part, rows, held, side, odds in self.network.lower(leaf, layer):
             wrong = (side / (1 + np.exp(np.minimum(odds, 80))))[:, None]
-            back[own] += wrong * self.network.weights[rows]
+            back[own] = np.take(back, own, axis=0) + wrong * held
             self.gather(rows, wrong * part)
         back *= 1 - layer ** 2
         for rows in around:
             order = np.argsort(rows)
-            self.gather(rows[order], back[order])
+            self.gather(rows[order], np.take(back, order, axis=0))
 
     def gather(self, rows: np.ndarray, slopes: np.ndarray) -> None:
         """Add up the slopes of equal ``rows``, which are neighbours, and move the weights."""
         starts = np.append(0, np.flatnonzero(rows[1:] != rows[:-1]) + 1)
-        self.move(rows[starts], np.add.reduceat(slopes, starts, axis=0), np.diff(np.append(starts, len(rows))))
-
-    def move(self, rows: np.ndarray | slice, slope: np.ndarray, times: np.ndarray) -> None:
-        self.squares[rows] += slope ** 2
-        self.network.weights[rows] += 0.1 * slope / np.sqrt(self.squares[rows])
+        # Two neighbouring columns are added at once, as one complex number.
+        slope = np.add.reduceat(slopes.view(np.complex64), starts, axis=0).view(np.float32)
+        rows, times = rows[starts], np.diff(np.append(starts, len(rows)))
         self.used[rows] += times
+        squares = np.take(self.squares, rows, axis=0)
+        squares += slope ** 2
+        self.squares[rows] = squares
+        slope *= 0.1
+        slope /= np.sqrt(squares, out=squares)
+        slope += np.take(self.network.weights, rows, axis=0)
+        self.network.weights[rows] = slope
 
 
 def trained_round(encoded: DataFrame, network: Network, passes: int) -> Network:
@@ -332,8 +374,10 @@ def encoded_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.select("doc_id", encoded(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "found.*")
 
 
-def train_on(encoded: DataFrame, network: Network, passes: int) -> Network:
-    """Fit the network on all texts, each ``passes`` times in one of the rounds."""
+def train_on(encoded: DataFrame, network: Network, passes: int, n_words: int) -> Network:
+    """Fit the network on all texts, ``n_words`` long in all, each ``passes`` times in one of the rounds."""
+    tasks = max(encoded.sparkSession.sparkContext.defaultParallelism, n_words // (TASK_WORDS * ROUNDS))
+    encoded = encoded.coalesce(tasks)
     own_round = F.pmod(F.xxhash64("doc_id", "words"), F.lit(ROUNDS))
     for i in range(ROUNDS):
         network = trained_round(encoded.where(own_round == i), network, passes)
@@ -349,8 +393,8 @@ def scored_documents(docs: DataFrame, passes: int = 1) -> DataFrame:
     a null score. Columns other than ``doc_id`` and ``text`` are not read.
     """
     vocabulary, network = count_vocabulary(docs)
-    encoded = cut_lineage(encoded_documents(docs, vocabulary))
-    network = train_on(encoded, network, passes)
+    encoded, seen = cut_lineage_observed(encoded_documents(docs, vocabulary), bytes=F.sum(F.length("words")))
+    network = train_on(encoded, network, passes, (seen["bytes"] or 0) // 4)
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
