narrow_text_export: test frequent characters first

Symptom: The export spent most of its CPU time looking for characters that the target cannot store.
Evidence: The pattern was one class of 29 ranges, and Java calls every range for each character; on one core, replacing in 2,000 posts took 1.6 s, reading them 0.1 s.
Fix: The first range (ASCII for Windows-1252) has a class of its own, so most characters are settled before the other ranges are looked at; the same characters are replaced.
Effect: at 1 GB of input CPU 1000 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 29 -> 3 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 5237 -> 484 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 77 -> 7 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 976 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -43,7 +43,8 @@ def flag_rejected(raw: Column | str) -> Column:
     return (text.isNotNull() & ~low.isin("true", "false") & ~text.rlike(_NUMERIC_FLAG))
 
 
-# Characters that single-byte systems can store, as (first, last) code points.
+# Characters that single-byte systems can store, as (first, last) code points. The first range is
+# tested first, so it should be the one that most text consists of.
 LATIN_1 = ((0x00, 0xFF),)
 WINDOWS_1252 = ((0x00, 0x7F), (0xA0, 0xFF),
                 *((ord(c), ord(c)) for c in "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"))
@@ -51,8 +52,13 @@ CharacterSet = tuple[tuple[int, int], ...]
 
 
 def _outside(characters: CharacterSet) -> str:
-    """Pattern of one code point that is not in ``characters``."""
-    return "[^" + "".join(f"\\x{{{first:X}}}-\\x{{{last:X}}}" for first, last in characters) + "]"
+    """Pattern of one code point that is not in ``characters``.
+
+    A class of many ranges costs a call for each range and character of the text. The first range
+    has a class of its own, which settles most characters before the others are looked at.
+    """
+    first, *others = [f"\\x{{{first:X}}}-\\x{{{last:X}}}" for first, last in characters]
+    return f"[[^{first}]&&[^{''.join(others)}]]" if others else f"[^{first}]"
 
 
 def narrow_text(text: Column | str, characters: CharacterSet = LATIN_1) -> Column:

@@ -8,7 +8,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from sparkfold.functions.text import LATIN_1, WINDOWS_1252, narrow_text
+from sparkfold.functions.text import LATIN_1, WINDOWS_1252, lost_characters, narrow_text
 from sparkfold.operators.join_audit import Join, audit_joins
 from sparkfold.operators.neighbours import SearchSpec, search_effort
 from sparkfold.plans import (blog, blog_sql, classify, classify_sql, pricing, pricing_sql, sales_audit,
@@ -74,6 +74,24 @@ def test_character_sets(spark):
     assert text.select(narrow_text("t", LATIN_1)).first()[0] == "a??\x80??é"
 
 
+@pytest.mark.parametrize("characters", [LATIN_1, WINDOWS_1252, WINDOWS_1252[::-1]])
+def test_each_code_point_is_kept_or_lost(spark, characters):
+    # Every code point of the first three planes but surrogates, which no text holds.
+    every = "".join(chr(code) for code in range(0x30000) if not 0xD800 <= code < 0xE000)
+    stored = {chr(code) for first, last in characters for code in range(first, last + 1)}
+    texts = spark.createDataFrame([(every,), ("",), (None,)], "t string").coalesce(1)
+    rows = texts.select(narrow_text("t", characters), lost_characters("t", characters)).collect()
+    assert rows[0][0] == "".join(one if one in stored else "?" for one in every)
+    assert rows[0][1] == [one for one in every if one not in stored]
+    assert [tuple(row) for row in rows[1:]] == [("", []), (None, None)]
+
+
+def test_frequent_characters_are_tested_before_the_others(spark):
+    plan = spark.createDataFrame([("a",)], "t string").select(
+        narrow_text("t", WINDOWS_1252))._jdf.queryExecution().analyzed().toString()
+    assert r"[^\x{0}-\x{7F}]&&[^\x{A0}-\x{FF}" in plan
+
+
 def test_prediction_function_in_sql(spark, sf0001):
     samples = read_table(spark, sf0001, "flower_samples")
     classify.register_prediction_function(samples, "guess")
