op6_decontamination: place seeds in compiled code

Symptom: Looking for benchmark passages took most of its CPU time in the one step that hashes the words of each document.
Evidence: That step used 355 of the JVM's CPU seconds on 0.51 GB; it built every seed in functions on array elements, which Spark interprets one by one.
Fix: Positions become rows first, and their seeds are hashed and looked up in compiled code; masks, seeds and results are the same. The pipeline's decontamination stage uses the same code.
Effect: at 0.6 GB of input CPU 594 -> 255 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 55 -> 15 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4554 -> 1207 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 111 -> 30 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 285 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -27,15 +27,28 @@ TOLERANT_FROM = 8
 BROADCAST_SEEDS = 1_000_000
 
 
-def seeds(words: Column, short: Column) -> Column:
-    """Position and hash of every placement of every mask in an array of word hashes; the mask for
-    short items only where ``short``."""
+def seeds(words: Column, position: Column, short: Column) -> Column:
+    """Hash of every mask placed at a word of an array of word hashes, null where the mask reaches
+    beyond the last word; the mask for short items only where ``short``."""
     def placed(mask: tuple[int, ...]) -> Column:
-        last = F.size(words) - 1 - mask[-1]
-        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda at: F.struct(
-            at.alias("position"), F.xxhash64(*[F.get(words, at + i) for i in mask],
-                                             F.lit(mask[-1])).alias("seed"))))
-    return F.flatten(F.array_compact(F.array(*map(placed, MASKS), F.when(short, placed(SHORT_MASK)))))
+        return F.when(position + mask[-1] < F.size(words), F.xxhash64(
+            *[F.get(words, position + i) for i in mask], F.lit(mask[-1])))
+    return F.array(*map(placed, MASKS), F.when(short, placed(SHORT_MASK)))
+
+
+def placed_seeds(rows: DataFrame, key: str, words: str, short: Column) -> DataFrame:
+    """``key``, position and hash of all :func:`seeds` of the rows.
+
+    Positions become rows before they are hashed, since Spark compiles expressions on rows but
+    interprets functions that are applied to the elements of an array.
+    """
+    # Where the shortest mask still fits. Exploding the words themselves would compute them twice,
+    # as Spark first looks for empty arrays.
+    last = F.size(words) - 1 - SHORT_MASK[-1]
+    places = F.when(last >= 0, F.sequence(F.lit(0), last))
+    return (rows.select(key, words, F.explode(places).alias("position"))
+            .select(key, "position", F.explode(seeds(F.col(words), F.col("position"), short)).alias("seed"))
+            .where(F.col("seed").isNotNull()))
 
 
 def equal_words(item: Column, words: Column, shift: Column) -> Column:
@@ -70,12 +83,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) ->
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(
         F.col("item_id").isNotNull())
     item_seeds, seen = cut_lineage_observed(
-        items.select("item_id", F.inline(seeds(F.col("item"), F.size("item") < WINDOW)))
+        placed_seeds(items, "item_id", "item", F.size("item") < WINDOW)
         .withColumnRenamed("position", "item_position"), rows=F.count(F.lit(1)))
     if seen["rows"] <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
-    doc_seeds = (texts.select("doc_id", word_hashes(F.col("text")).alias("words"))
-                 .select("doc_id", F.inline(seeds(F.col("words"), F.lit(True)))))
+    doc_seeds = placed_seeds(texts.select("doc_id", word_hashes(F.col("text")).alias("words")),
+                             "doc_id", "words", F.lit(True))
     hits = cut_lineage(doc_seeds.join(item_seeds, "seed").select(
         "doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).distinct())
     laid = cut_lineage(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from sparkfold.llm.decontamination import contaminated
+from sparkfold.llm.decontamination import MASKS, SHORT_MASK, contaminated, placed_seeds
 from sparkfold.llm.embedding_dedup import linked_vectors
 from sparkfold.llm.groups import connected_components
 from sparkfold.llm.minhash_dedup import duplicate_groups
@@ -85,6 +86,27 @@ def test_passages_with_replaced_words_are_found(spark):
     assert contaminated(docs.limit(0), items).count() == 0 == contaminated(docs, items.limit(0)).count()
 
 
+def test_seeds_are_placed_wherever_their_mask_fits(spark):
+    # Rows without words, with fewer than some or all masks need, and one that comes twice.
+    rows = [(i, list(range(100, 100 + n))) for i, n in enumerate([0, 1, 2, 3, 8, 9, 30, 30])] + [(7, list(range(100, 130)))]
+    for short in (True, False):
+        placed = placed_seeds(spark.createDataFrame(rows, "doc_id long, words array<long>"), "doc_id", "words", F.lit(short))
+        want = [(i, at) for i, words in rows for mask in [*MASKS, *[SHORT_MASK] * short] for at in range(len(words) - mask[-1])]
+        found = placed.collect()
+        assert sorted((row.doc_id, row.position) for row in found) == sorted(want)
+        assert len({row.seed for row in found if row.doc_id == 6}) == sum(i == 6 for i, _ in want)
+        # Functions on the elements of an array are not compiled.
+        assert "lambda" not in placed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_passages_in_rows_that_repeat_an_id_or_lack_one(spark):
+    item = " ".join(f"term{i}" for i in range(30))
+    docs = [(1, "other words"), (1, item), (1, item), (2, None), (2, ""), (None, item), (3, "term1 term2 term3")]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                         spark.createDataFrame([(9, item), (9, item), (9, "x"), (None, item)], "item_id long, text string"))
+    assert [tuple(row) for row in found.collect()] == [(1, 9, 0, 1.0)]
+
+
 def best_overlap(item, words):
     """Largest share of equal words in a window of the item, at any place of the document."""
     best = 0
